@@ -40,9 +40,13 @@ def logins_per_minute(sessions: DataFrame) -> DataFrame:
 
     A null time is its own row with a null minute, listed first.
     """
+    return finish_logins_per_minute(minute_counts(sessions))
+
+
+def minute_counts(sessions: DataFrame) -> DataFrame:
+    """Unfinished counts per minute of the day (also maintained by the streaming job)."""
     minute = minute_from_time_text(F.col("login_time")).alias("minute_of_day")
-    counts = sessions.groupBy(minute).agg(*_success_counts())
-    return finish_logins_per_minute(counts)
+    return sessions.groupBy(minute).agg(*_success_counts())
 
 
 def finish_logins_per_minute(counts: DataFrame) -> DataFrame:
@@ -55,8 +59,13 @@ def logins_per_day(sessions: DataFrame) -> DataFrame:
 
     Rows without a date form one group shown as day 0, listed first.
     """
+    return finish_logins_per_day(day_counts(sessions))
+
+
+def day_counts(sessions: DataFrame) -> DataFrame:
+    """Unfinished counts per day of the year; null for rows without a date."""
     day = day_of_year(F.col("login_date")).alias("day_of_year")
-    return finish_logins_per_day(sessions.groupBy(day).agg(*_success_counts()))
+    return sessions.groupBy(day).agg(*_success_counts())
 
 
 def finish_logins_per_day(counts: DataFrame) -> DataFrame:
@@ -71,8 +80,11 @@ def top_countries(sessions: DataFrame, k: int = 10) -> DataFrame:
     A null country competes like any other; ties go to the smaller country
     text, null last.  Shares are of the kept rows' total, unrounded.
     """
-    counts = sessions.groupBy("country").agg(F.count("*").alias("login_count"))
-    return finish_top_countries(counts, k)
+    return finish_top_countries(country_counts(sessions), k)
+
+
+def country_counts(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy("country").agg(F.count("*").alias("login_count"))
 
 
 def finish_top_countries(counts: DataFrame, k: int = 10) -> DataFrame:
