@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from loginlens.plans import inputs
+from loginlens.plans import network_jobs as _network, session_jobs as _session
+from loginlens.plans import staging_jobs as _staging, word_jobs as _words
 from loginlens.plans.model_jobs import fit_and_score
 from loginlens.session import job_folder
 from loginlens.sources import table_path
@@ -105,3 +107,17 @@ def stream_takeover_scoring(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
     streams.run_to_end(streams.start_takeover_scoring(spark, _logins(folder), model_path, out, ckpt))
     return spark.read.parquet(out)
+
+
+# After a stream has caught up, its result equals the batch job's over the
+# whole table, so the batch statements are its reference.
+
+STREAM_LOGINS_PER_MINUTE_SQL = _session.LOGINS_PER_MINUTE_SQL
+STREAM_LOGINS_PER_DAY_SQL = _session.LOGINS_PER_DAY_SQL
+STREAM_TOP_COUNTRIES_SQL = _session.TOP_COUNTRIES_SQL
+STREAM_TOP_ORGS_BY_ATTACKS_SQL = _network.TOP_ORGS_BY_ATTACKS_SQL
+STREAM_TAKEOVERS_BY_OS_SQL = _network.TAKEOVERS_BY_OS_SQL
+STREAM_ATTACKS_BY_OS_SQL = _network.ATTACKS_BY_OS_SQL
+STREAM_NORMALIZE_SESSIONS_SQL = _staging.NORMALIZE_SESSION_SQL
+STREAM_DEDUPE_LOGINS_SQL = _staging.DEDUPE_LOGINS_SQL
+STREAM_WORD_COUNT_SQL = _words.WORD_COUNT_SQL
