@@ -87,7 +87,12 @@ def export_single_csv(df: DataFrame, folder: str, name: str) -> str:
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
     target_path = jvm.org.apache.hadoop.fs.Path(target)
-    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, parts[0], fs, target_path, True, True, conf)
+    # Only the report file itself lands in tables/, no checksum side file.
+    fs.setWriteChecksum(False)
+    try:
+        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, parts[0], fs, target_path, True, True, conf)
+    finally:
+        fs.setWriteChecksum(True)
     fs.delete(staging_path, True)
     return target
 
