@@ -8,7 +8,7 @@ the sketch still lists its hashed values and the estimate is exact.
 
 Heavy hitters use ``approx_top_k``, a frequent-items sketch whose count error
 is at most a small fraction of the row count (far below 0.1% with the default
-10,000 tracked items) and zero while fewer items than that are seen.
+10,000 tracked items) and zero while fewer distinct items than that are seen.
 """
 
 from __future__ import annotations
@@ -34,15 +34,10 @@ def approx_top_values(df: DataFrame, column: str, k: int = 10,
                       alias: str = "count_estimate") -> DataFrame:
     """The ``k`` most frequent values of ``column`` and their estimated counts, in one pass.
 
-    Null counts as a value: the frequent-items sketch skips nulls, so they are
-    counted exactly beside it and compete for a place afterwards.
+    One global aggregation merges per-task frequent-items sketches; null is
+    tracked as an item like any other value.  Ties are broken by value, null last.
     """
-    col = F.col(column)
-    summary = df.agg(
-        F.expr(f"approx_top_k(`{column}`, {k}, {tracked})").alias("items"),
-        F.count_if(col.isNull()).alias("nulls"))
-    items = summary.select(F.explode("items").alias("item")).select(
-        F.col("item.item").alias(column), F.col("item.count").cast("bigint").alias(alias))
-    nulls = summary.where(F.col("nulls") > 0).select(
-        F.lit(None).cast("string").alias(column), F.col("nulls").alias(alias))
-    return items.unionByName(nulls).orderBy(*ranked(alias, column)).limit(k)
+    summary = df.agg(F.expr(f"approx_top_k(`{column}`, {k}, {tracked})").alias("items"))
+    return (summary.select(F.explode("items").alias("c"))
+            .select(F.col("c.item").alias(column), F.col("c.count").cast("bigint").alias(alias))
+            .orderBy(*ranked(alias, column)).limit(k))
