@@ -1,7 +1,11 @@
 """Reports on login activity by time of day, day, country and device.
 
 Each report takes session rows (``normalize.normalize_session``) or cleaned
-logins and returns a small ordered DataFrame.  All counts are conditional
+logins and returns a small ordered DataFrame.  With cleaned logins the time
+keys come straight from ``login_ts`` (``hour``, ``minute``, ``dayofyear``);
+with stored session rows they are read from the date and the time-of-day
+text.  Both give the same keys; the first avoids formatting every timestamp
+as text.  All counts are conditional
 aggregates evaluated in a single hash aggregation with a map-side partial
 step, so a report costs one scan of the columns it needs and one small
 shuffle, whatever the skew of the keys.
@@ -31,6 +35,30 @@ def _device_counts(devices=REPORT_DEVICES):
     return [F.count_if(F.col("device_type") == d).alias(d) for d in devices]
 
 
+def _minute_key(df: DataFrame):
+    if "login_ts" in df.columns:
+        return F.hour("login_ts") * 60 + F.minute("login_ts")
+    return minute_from_time_text(F.col("login_time"))
+
+
+def _hour_key(df: DataFrame):
+    if "login_ts" in df.columns:
+        return F.hour("login_ts")
+    return hour_from_time_text(F.col("login_time"))
+
+
+def _day_key(df: DataFrame):
+    if "login_ts" in df.columns:
+        return F.dayofyear("login_ts")
+    return day_of_year(F.col("login_date"))
+
+
+def _date_key(df: DataFrame):
+    if "login_ts" in df.columns:
+        return F.to_date("login_ts")
+    return F.col("login_date")
+
+
 def _zero_as_null(c: str):
     return F.nullif(F.col(c), F.lit(0)).alias(c)
 
@@ -45,8 +73,7 @@ def logins_per_minute(sessions: DataFrame) -> DataFrame:
 
 def minute_counts(sessions: DataFrame) -> DataFrame:
     """Unfinished counts per minute of the day (also maintained by the streaming job)."""
-    minute = minute_from_time_text(F.col("login_time")).alias("minute_of_day")
-    return sessions.groupBy(minute).agg(*_success_counts())
+    return sessions.groupBy(_minute_key(sessions).alias("minute_of_day")).agg(*_success_counts())
 
 
 def finish_logins_per_minute(counts: DataFrame) -> DataFrame:
@@ -64,8 +91,7 @@ def logins_per_day(sessions: DataFrame) -> DataFrame:
 
 def day_counts(sessions: DataFrame) -> DataFrame:
     """Unfinished counts per day of the year; null for rows without a date."""
-    day = day_of_year(F.col("login_date")).alias("day_of_year")
-    return sessions.groupBy(day).agg(*_success_counts())
+    return sessions.groupBy(_day_key(sessions).alias("day_of_year")).agg(*_success_counts())
 
 
 def finish_logins_per_day(counts: DataFrame) -> DataFrame:
@@ -101,7 +127,7 @@ def device_usage_by_hour(sessions: DataFrame, devices=REPORT_DEVICES) -> DataFra
     without a time form one group, listed first and then shown as hour 0, so
     two rows can have hour 0.
     """
-    hour = hour_from_time_text(F.col("login_time")).alias("hour_of_day")
+    hour = _hour_key(sessions).alias("hour_of_day")
     return finish_device_usage(sessions.groupBy(hour).agg(*_device_counts(devices)), devices)
 
 
@@ -117,10 +143,10 @@ def session_report_counts(sessions: DataFrame, devices=REPORT_DEVICES) -> DataFr
     shuffle feed every report; ``grouping_id`` tells the sets apart.
     """
     keyed = sessions.select(
-        minute_from_time_text(F.col("login_time")).alias("minute_of_day"),
-        day_of_year(F.col("login_date")).alias("day_of_year"),
+        _minute_key(sessions).alias("minute_of_day"),
+        _day_key(sessions).alias("day_of_year"),
         F.col("country"),
-        hour_from_time_text(F.col("login_time")).alias("hour_of_day"),
+        _hour_key(sessions).alias("hour_of_day"),
         "login_successful", "device_type")
     keys = ["minute_of_day", "day_of_year", "country", "hour_of_day"]
     return keyed.groupingSets([[k] for k in keys], *keys).agg(
@@ -150,7 +176,7 @@ def session_reports_from_counts(counts: DataFrame, k: int = 10,
 
 def logins_per_date(sessions: DataFrame) -> DataFrame:
     """Successful and failed logins per calendar date, years apart; null date first."""
-    return (sessions.groupBy("login_date").agg(*_success_counts())
+    return (sessions.groupBy(_date_key(sessions).alias("login_date")).agg(*_success_counts())
             .orderBy(F.col("login_date").asc_nulls_first()))
 
 

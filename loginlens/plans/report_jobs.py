@@ -54,7 +54,8 @@ def _read_exported(spark: SparkSession, files: dict[str, str], schemas: dict[str
 
 
 def session_report_tables(sessions: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The four finished session reports over one aggregation of ``sessions``.
+    """The four finished session reports over one aggregation of ``sessions``
+    (session rows or cleaned logins).
 
     The grouping-set counts are small (one row per minute, day, country and
     hour) and are kept in memory while the four reports are written.
@@ -81,9 +82,8 @@ def _schemas(reports: dict[str, DataFrame]) -> dict[str, T.StructType]:
 
 def run_session_reports(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Command-line job: raw logins in, four report files out."""
-    sessions = normalize.normalize_session(
-        staging.clean_logins(read_login_attempts(spark, input_path)))
-    return _session_reports_to(sessions, output_path)
+    logins = staging.clean_logins(read_login_attempts(spark, input_path))
+    return _session_reports_to(logins, output_path)
 
 
 def _session_reports_to(sessions: DataFrame, output_path: str) -> DataFrame:
@@ -130,7 +130,7 @@ def run_full(spark: SparkSession, logins_path: str, asn_path: str, output_path:
         for name, table in (("sessions", sessions), ("sources", sources),
                             ("asn_details", details), ("classification", classification)):
             write_csv_folder(table, os.path.join(output_path, name))
-    session_cells = _session_reports_to(sessions, output_path)
+    session_cells = _session_reports_to(logins, output_path)
     network_cells = _network_reports_to(sources, normalize.named_asn_details(details), output_path)
     metrics = takeover_report(classification)
     metric_cells = _long("takeover_model", metrics.select(F.lit(None).cast("string").alias("row"),

@@ -10,23 +10,23 @@ from loginlens.plans.sql import CLEAN_LOGINS_SQL, SESSIONS_SQL
 
 
 def logins_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.logins_per_minute(inputs.sessions(spark, folder))
+    return reports.logins_per_minute(inputs.logins(spark, folder))
 
 
 def logins_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.logins_per_day(inputs.sessions(spark, folder))
+    return reports.logins_per_day(inputs.logins(spark, folder))
 
 
 def top_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_countries(inputs.sessions(spark, folder))
+    return reports.top_countries(inputs.logins(spark, folder))
 
 
 def device_usage_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.device_usage_by_hour(inputs.sessions(spark, folder))
+    return reports.device_usage_by_hour(inputs.logins(spark, folder))
 
 
 def logins_per_date(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.logins_per_date(inputs.sessions(spark, folder))
+    return reports.logins_per_date(inputs.logins(spark, folder))
 
 
 def country_share_of_all(spark: SparkSession, folder: str) -> DataFrame:

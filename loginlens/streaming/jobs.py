@@ -61,7 +61,7 @@ def _enriched_stream(spark, logins_path, registry_path, max_files):
 
 def start_logins_per_minute(spark, logins_path, output, checkpoint, trigger=None,
                             max_files_per_trigger=None) -> StreamingQuery:
-    sessions = normalize.normalize_session(_clean_stream(spark, logins_path, max_files_per_trigger))
+    sessions = _clean_stream(spark, logins_path, max_files_per_trigger)
     log = UpsertLog(output, ["minute_of_day"])
     return _start(session_reports.minute_counts(sessions), "update", checkpoint, trigger, log.write)
 
@@ -73,7 +73,7 @@ def logins_per_minute_result(spark: SparkSession, output: str) -> DataFrame:
 
 def start_logins_per_day(spark, logins_path, output, checkpoint, trigger=None,
                          max_files_per_trigger=None) -> StreamingQuery:
-    sessions = normalize.normalize_session(_clean_stream(spark, logins_path, max_files_per_trigger))
+    sessions = _clean_stream(spark, logins_path, max_files_per_trigger)
     log = UpsertLog(output, ["day_of_year"])
     return _start(session_reports.day_counts(sessions), "update", checkpoint, trigger, log.write)
 
