@@ -23,6 +23,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loginlens.functions import label_of
+
 INDEXED_COLUMNS = ("country", "device_type")
 FEATURE_COLUMNS = ("asn", "login_successful", "is_attack_ip", "country_index", "device_type_index")
 # Names of the fitted terms, intercept first, in feature order.
@@ -86,7 +88,7 @@ def checked(rows: DataFrame, required=REQUIRED_FOR_MODEL) -> DataFrame:
 
 def with_label(rows: DataFrame) -> DataFrame:
     """Checked rows with ``label``, the takeover flag as 0/1."""
-    return checked(rows).withColumn("label", F.col("is_account_takeover").cast("int"))
+    return checked(rows).withColumn("label", label_of(F.col("is_account_takeover")))
 
 
 def is_training(login_id: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginlens.functions import day_of_year, hour_from_time_text, minute_from_time_text
+from loginlens.operators.aggregates import flag_breakdown, group_count, pivot_counts
 from loginlens.operators.ranking import ranked, share_of_rows, top_k
 
 # Devices counted by the device-usage report, in column order.
@@ -27,6 +28,10 @@ def _ok():
     return F.col("login_successful")
 
 
+# Values of the success flag and the count column each one feeds.
+SUCCESS_COLUMNS = ((True, "successful"), (False, "unsuccessful"))
+
+
 def _success_counts():
     return [F.count_if(_ok()).alias("successful"), F.count_if(~_ok()).alias("unsuccessful")]
 
@@ -35,6 +40,10 @@ def _device_counts(devices=REPORT_DEVICES):
     return [F.count_if(F.col("device_type") == d).alias(d) for d in devices]
 
 
+def _by_success(df: DataFrame, key) -> DataFrame:
+    return pivot_counts(df, key, "login_successful", SUCCESS_COLUMNS)
+
+
 def _minute_key(df: DataFrame):
     if "login_ts" in df.columns:
         return F.hour("login_ts") * 60 + F.minute("login_ts")
@@ -73,7 +82,7 @@ def logins_per_minute(sessions: DataFrame) -> DataFrame:
 
 def minute_counts(sessions: DataFrame) -> DataFrame:
     """Unfinished counts per minute of the day (also maintained by the streaming job)."""
-    return sessions.groupBy(_minute_key(sessions).alias("minute_of_day")).agg(*_success_counts())
+    return _by_success(sessions, _minute_key(sessions).alias("minute_of_day"))
 
 
 def finish_logins_per_minute(counts: DataFrame) -> DataFrame:
@@ -91,7 +100,7 @@ def logins_per_day(sessions: DataFrame) -> DataFrame:
 
 def day_counts(sessions: DataFrame) -> DataFrame:
     """Unfinished counts per day of the year; null for rows without a date."""
-    return sessions.groupBy(_day_key(sessions).alias("day_of_year")).agg(*_success_counts())
+    return _by_success(sessions, _day_key(sessions).alias("day_of_year"))
 
 
 def finish_logins_per_day(counts: DataFrame) -> DataFrame:
@@ -110,7 +119,7 @@ def top_countries(sessions: DataFrame, k: int = 10) -> DataFrame:
 
 
 def country_counts(sessions: DataFrame) -> DataFrame:
-    return sessions.groupBy("country").agg(F.count("*").alias("login_count"))
+    return group_count(sessions, "country", alias="login_count")
 
 
 def finish_top_countries(counts: DataFrame, k: int = 10) -> DataFrame:
@@ -128,7 +137,8 @@ def device_usage_by_hour(sessions: DataFrame, devices=REPORT_DEVICES) -> DataFra
     two rows can have hour 0.
     """
     hour = _hour_key(sessions).alias("hour_of_day")
-    return finish_device_usage(sessions.groupBy(hour).agg(*_device_counts(devices)), devices)
+    counts = pivot_counts(sessions, hour, "device_type", [(d, d) for d in devices])
+    return finish_device_usage(counts, devices)
 
 
 def finish_device_usage(counts: DataFrame, devices=REPORT_DEVICES) -> DataFrame:
@@ -176,13 +186,13 @@ def session_reports_from_counts(counts: DataFrame, k: int = 10,
 
 def logins_per_date(sessions: DataFrame) -> DataFrame:
     """Successful and failed logins per calendar date, years apart; null date first."""
-    return (sessions.groupBy(_date_key(sessions).alias("login_date")).agg(*_success_counts())
+    return (_by_success(sessions, _date_key(sessions).alias("login_date"))
             .orderBy(F.col("login_date").asc_nulls_first()))
 
 
 def country_share_of_all(logins: DataFrame) -> DataFrame:
     """Every country's logins and its percentage of all logins, largest first."""
-    counts = logins.groupBy("country").agg(F.count("*").alias("login_count"))
+    counts = group_count(logins, "country", alias="login_count")
     return (counts.select("country", "login_count",
                           share_of_rows("login_count").alias("percentage"))
             .orderBy(*ranked("login_count", "country")))
@@ -198,15 +208,13 @@ def takeover_rate_by_country(logins: DataFrame) -> DataFrame:
 
 def attack_breakdown_by_country(logins: DataFrame) -> DataFrame:
     """All logins, attack-address logins and the rest per country (null flag is rest)."""
-    return (logins.groupBy("country")
-            .agg(F.count("*").alias("total_logins"),
-                 F.count_if(F.col("is_attack_ip")).alias("attack_logins"))
-            .withColumn("other_logins", F.col("total_logins") - F.col("attack_logins")))
+    return flag_breakdown(logins, "country", "is_attack_ip", "total_logins", "attack_logins",
+                          "other_logins")
 
 
 def logins_by_country_device(logins: DataFrame) -> DataFrame:
     """Logins per (country, device type) pair."""
-    return logins.groupBy("country", "device_type").agg(F.count("*").alias("logins"))
+    return group_count(logins, "country", "device_type", alias="logins")
 
 
 def hourly_attack_share(logins: DataFrame) -> DataFrame:
@@ -228,4 +236,4 @@ def users_with_most_failures(logins: DataFrame, k: int = 10) -> DataFrame:
 
 def browser_os_name_counts(sources: DataFrame) -> DataFrame:
     """Logins per (browser name, OS name) pair, versions stripped."""
-    return sources.groupBy("browser_name", "os_name").agg(F.count("*").alias("logins"))
+    return group_count(sources, "browser_name", "os_name", alias="logins")
