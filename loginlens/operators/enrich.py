@@ -13,8 +13,11 @@ network) can carry a third of them.  Two shapes are offered:
   an ASN multiplies that ASN's count exactly as it would multiply its logins.
 
 The registry side is broadcast only after its row count has been checked
-against ``broadcast_rows``; above that bound the join is left to a shuffle
-join, where adaptive execution splits a skewed login partition.
+against ``broadcast_rows``.  Above that bound the row-level join is salted:
+every login draws one of ``salts`` buckets from a hash of its row, and each
+registry row is repeated once per bucket, so the logins of a hot ASN are
+spread over ``salts`` tasks instead of one.  The aggregated form joins one
+row per ASN and needs no salt.
 """
 
 from __future__ import annotations
@@ -30,16 +33,34 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 ENRICHED_COLUMNS = SOURCE_COLUMNS + ("name", "domain")
 
+# Buckets a hot ASN's logins are spread over when the registry is not broadcast.
+DEFAULT_SALTS = 32
 
-def bounded_broadcast(lookup: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``lookup`` marked for broadcast when it holds at most ``broadcast_rows`` rows.
+
+def fits_broadcast(lookup: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``lookup`` holds at most ``broadcast_rows`` rows.
 
     Counting runs one small job over the lookup table only; it is what makes
-    the broadcast safe when the registry is larger than expected.
+    a broadcast safe when the registry is larger than expected.
+    """
+    return broadcast_rows > 0 and lookup.count() <= broadcast_rows
+
+
+def bounded_broadcast(lookup: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when it holds at most ``broadcast_rows`` rows."""
+    return F.broadcast(lookup) if fits_broadcast(lookup, broadcast_rows) else lookup
+
+
+def salted_left_join(facts: DataFrame, lookup: DataFrame, key: str, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Left outer equi-join on ``key`` with every key spread over ``salts`` buckets.
+
+    A fact row's bucket is a hash of all its columns, so retried tasks put it
+    in the same bucket; lookup rows are repeated once per bucket.  Matches and
+    multiplicities equal those of the plain join.
     """
-    if broadcast_rows > 0 and lookup.count() <= broadcast_rows:
-        return F.broadcast(lookup)
-    return lookup
+    salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salts)))
+    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_facts.join(salted_lookup, [key, "_salt"], "left").drop("_salt")
 
 
 def registry_lookup(named: DataFrame, columns=("name", "domain")) -> DataFrame:
@@ -48,20 +69,26 @@ def registry_lookup(named: DataFrame, columns=("name", "domain")) -> DataFrame:
 
 
 def enrich_with_asn(sources: DataFrame, named: DataFrame,
-                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                    salts: int = DEFAULT_SALTS) -> DataFrame:
     """Left outer join of source rows to named registry rows on ASN.
 
     Each source row pairs with every registry row of equal ASN; a row without
     a partner appears once with null name and domain.  Repeats multiply.
     """
-    lookup = bounded_broadcast(registry_lookup(named), broadcast_rows)
-    return sources.join(lookup, "asn", "left").select(*ENRICHED_COLUMNS)
+    lookup = registry_lookup(named)
+    if fits_broadcast(lookup, broadcast_rows):
+        joined = sources.join(F.broadcast(lookup), "asn", "left")
+    else:
+        joined = salted_left_join(sources, lookup, "asn", salts)
+    return joined.select(*ENRICHED_COLUMNS)
 
 
 def enrich_with_asn_unique(sources: DataFrame, unique_registry: DataFrame,
-                           broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                           broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                           salts: int = DEFAULT_SALTS) -> DataFrame:
     """Like ``enrich_with_asn`` over a registry with one row per ASN: never multiplies rows."""
-    return enrich_with_asn(sources, unique_registry, broadcast_rows)
+    return enrich_with_asn(sources, unique_registry, broadcast_rows, salts)
 
 
 def asn_activity(sources: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:

@@ -98,3 +98,16 @@ def test_word_count_rules(spark, edge):
 def test_validate_names_first_missing_column(spark, edge):
     rows = sorted(tuple(r) for r in staging_jobs.validate_logins(spark, edge).collect())
     assert rows == [(5, "login_ts"), (6, "login_successful")]
+
+
+def test_salted_join_equals_broadcast_join(spark, data_root):
+    from loginlens.operators import enrich
+    from loginlens.plans import inputs
+    from tests.conftest import folder, rows_of
+    path = folder(data_root, "odd")
+    sources, named = inputs.sources(spark, path), inputs.named_registry(spark, path)
+    broadcast = enrich.enrich_with_asn(sources, named)
+    salted = enrich.enrich_with_asn(sources, named, broadcast_rows=0, salts=7)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan or "_salt" in plan
+    assert rows_of(salted) == rows_of(broadcast)
