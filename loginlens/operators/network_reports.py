@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loginlens.operators.enrich import bounded_broadcast, registry_lookup
 from loginlens.operators.ranking import top_k
 
 # How a login without an organisation is labelled once rankings are made.
@@ -97,3 +98,35 @@ def distinct_attack_ips_by_os(logins: DataFrame) -> DataFrame:
     return (logins.where(F.col("is_attack_ip"))
             .groupBy("os_name").agg(F.count_distinct("ip_address").alias("attack_ips"))
             .orderBy(F.col("attack_ips").desc(), F.col("os_name").asc_nulls_last()))
+
+
+def failed_logins_per_ip(logins: DataFrame) -> DataFrame:
+    """Per client address: attempts, failed attempts and distinct accounts tried.
+
+    Many failures over many accounts from one address is the usual trace of
+    password guessing.  The distinct count is planned keyed by (address,
+    account) first, so an address with a large share of the rows is still
+    spread over many tasks.  Largest failure counts first.
+    """
+    return (logins.groupBy("ip_address")
+            .agg(F.count("*").alias("attempts"),
+                 F.count_if(~F.col("login_successful")).alias("failed_logins"),
+                 F.count_distinct("user_id").alias("accounts_tried"))
+            .orderBy(F.col("failed_logins").desc(), F.col("ip_address").asc_nulls_last()))
+
+
+def takeover_rate_by_asn(sources: DataFrame, unique_registry: DataFrame) -> DataFrame:
+    """Per login ASN: its organisation (one registry row per ASN), logins,
+    takeovers and takeover rate, to rank networks by risk rather than volume.
+
+    Logins are aggregated per ASN before the registry is joined, so the join
+    sees one row per ASN.
+    """
+    per_asn = sources.groupBy("asn").agg(
+        F.count("*").alias("logins"),
+        F.count_if(F.col("is_account_takeover")).alias("takeovers"))
+    lookup = bounded_broadcast(registry_lookup(unique_registry, ("name",)))
+    return (per_asn.join(lookup, "asn", "left")
+            .select("asn", "name", "logins", "takeovers",
+                    (F.col("takeovers") / F.col("logins")).alias("takeover_rate"))
+            .orderBy(F.col("takeover_rate").desc(), F.col("asn").asc()))

@@ -79,6 +79,15 @@ def approx_distinct_attack_ips_by_os(spark: SparkSession, folder: str) -> DataFr
     return sketches.approx_distinct(attacks, "os_name", "ip_address", "attack_ips_estimate")
 
 
+def failed_logins_per_ip(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.failed_logins_per_ip(inputs.logins(spark, folder))
+
+
+def takeover_rate_by_asn(spark: SparkSession, folder: str) -> DataFrame:
+    unique = normalize.asn_registry_unique(inputs.named_registry(spark, folder))
+    return reports.takeover_rate_by_asn(inputs.sources(spark, folder), unique)
+
+
 def browser_os_name_counts(spark: SparkSession, folder: str) -> DataFrame:
     return session_reports.browser_os_name_counts(inputs.sources(spark, folder))
 
@@ -135,3 +144,18 @@ FROM ({CLEAN_LOGINS_SQL}) l WHERE is_attack_ip GROUP BY 1
 BROWSER_OS_NAME_COUNTS_SQL = f"""
 SELECT browser_name, os_name, count(*) AS logins FROM ({SOURCES_SQL}) s GROUP BY 1, 2
 """
+
+FAILED_LOGINS_PER_IP_SQL = f"""
+SELECT ip_address, count(*) AS attempts, count(*) FILTER (WHERE NOT login_successful) AS failed_logins,
+       count(DISTINCT user_id) AS accounts_tried
+FROM ({CLEAN_LOGINS_SQL}) l GROUP BY 1
+"""
+
+TAKEOVER_RATE_BY_ASN_SQL = f"""
+SELECT l.asn, u.name, count(*) AS logins, count(*) FILTER (WHERE is_account_takeover) AS takeovers,
+       (count(*) FILTER (WHERE is_account_takeover)) / count(*) AS takeover_rate
+FROM login_attempts l
+LEFT JOIN (SELECT asn, min(name) AS name FROM ({NAMED_ASN_SQL}) a WHERE asn IS NOT NULL GROUP BY 1) u
+  ON l.asn = u.asn
+GROUP BY 1, 2
+"""

@@ -43,6 +43,8 @@ CASES = [
     (network_jobs.unmatched_asn_logins, network_jobs.UNMATCHED_ASN_LOGINS_SQL),
     (network_jobs.distinct_attack_ips_by_os, network_jobs.DISTINCT_ATTACK_IPS_BY_OS_SQL),
     (network_jobs.browser_os_name_counts, network_jobs.BROWSER_OS_NAME_COUNTS_SQL),
+    (network_jobs.failed_logins_per_ip, network_jobs.FAILED_LOGINS_PER_IP_SQL),
+    (network_jobs.takeover_rate_by_asn, network_jobs.TAKEOVER_RATE_BY_ASN_SQL),
     (word_jobs.word_count, word_jobs.WORD_COUNT_SQL),
     (word_jobs.word_count_top_words, word_jobs.WORD_COUNT_TOP_WORDS_SQL),
     (word_jobs.word_count_per_line_stats, word_jobs.WORD_COUNT_PER_LINE_STATS_SQL),
