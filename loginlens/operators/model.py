@@ -40,6 +40,11 @@ SPLIT_BOUND = "cccccccd"
 
 DEFAULT_MAX_ITER = 200
 DEFAULT_TOL = 1e-10
+# Most partitions the weighted training rows are spread over.  Their number is
+# bounded by the distinct feature combinations, not by the logins, so a few
+# dozen tasks per iteration keep every core busy without per-task overhead
+# dominating each of the optimiser's passes.
+MAX_FIT_PARTITIONS = 64
 
 
 # --- category indexes ---------------------------------------------------------
@@ -118,30 +123,60 @@ def features_as_array(assembled: DataFrame) -> DataFrame:
 
 # --- fitting and scoring ------------------------------------------------------
 
-def require_both_classes(train: DataFrame) -> tuple[int, int]:
+def class_counts(rows: DataFrame, weight: str | None = None) -> tuple[int, int]:
+    """Rows (or total weight) with label 1 and with label 0."""
+    w = F.col(weight) if weight else F.lit(1)
+    row = rows.agg(F.sum(F.when(F.col("label") == 1, w).otherwise(0)).alias("pos"),
+                   F.sum(F.when(F.col("label") == 0, w).otherwise(0)).alias("neg")).first()
+    return int(row["pos"] or 0), int(row["neg"] or 0)
+
+
+def require_both_classes(train: DataFrame, weight: str | None = None) -> tuple[int, int]:
     """Count training rows per class; fail clearly when one class is missing."""
-    row = train.agg(F.count_if(F.col("label") == 1).alias("pos"),
-                    F.count_if(F.col("label") == 0).alias("neg")).first()
-    if row["pos"] == 0 or row["neg"] == 0:
+    pos, neg = class_counts(train, weight)
+    if pos == 0 or neg == 0:
         raise ValueError(
-            f"training rows hold one class only ({row['pos']} takeovers, "
-            f"{row['neg']} others); a logistic regression cannot be fitted")
-    return row["pos"], row["neg"]
+            f"training rows hold one class only ({pos} takeovers, {neg} others); "
+            "a logistic regression cannot be fitted")
+    return pos, neg
 
 
 def logistic_regression(features: str = "features", max_iter: int = DEFAULT_MAX_ITER,
-                        tol: float = DEFAULT_TOL) -> LogisticRegression:
+                        tol: float = DEFAULT_TOL, weight: str | None = None) -> LogisticRegression:
     """Unpenalised binomial regression with intercept, no class weights."""
-    return LogisticRegression(featuresCol=features, labelCol="label", regParam=0.0,
-                              elasticNetParam=0.0, fitIntercept=True, standardization=True,
-                              family="binomial", maxIter=max_iter, tol=tol)
+    regression = LogisticRegression(featuresCol=features, labelCol="label", regParam=0.0,
+                                    elasticNetParam=0.0, fitIntercept=True, standardization=True,
+                                    family="binomial", maxIter=max_iter, tol=tol)
+    return regression.setWeightCol(weight) if weight else regression
+
+
+def weighted_rows(rows: DataFrame, inputs=FEATURE_COLUMNS) -> DataFrame:
+    """Identical (features, label) rows merged into one row with their count as ``weight``.
+
+    The features are discrete (an ASN, two flags, two small indexes), so the
+    training set shrinks to its distinct combinations; the weighted
+    log-likelihood equals the row-by-row one, so the fit is the same.  The
+    merge is a hash aggregation with a map-side partial step, so a hot ASN
+    collapses inside each task.
+    """
+    return rows.groupBy(*inputs, "label").agg(F.count("*").cast("double").alias("weight"))
 
 
 def fit_takeover_model(train: DataFrame, indexer: StringIndexerModel,
                        max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL) -> PipelineModel:
-    """Fit on assembled training rows; returns indexes + assembler + regression."""
-    require_both_classes(train)
-    regression = logistic_regression(max_iter=max_iter, tol=tol).fit(train)
+    """Fit on indexed (or assembled) training rows; returns indexes + assembler + regression.
+
+    The regression iterates over the weighted distinct rows, kept in memory
+    for the iterations and released afterwards.
+    """
+    spark = train.sparkSession
+    parts = max(1, min(spark.sparkContext.defaultParallelism, MAX_FIT_PARTITIONS))
+    weighted = assembler().transform(weighted_rows(train)).repartition(parts).persist()
+    try:
+        require_both_classes(weighted, "weight")
+        regression = logistic_regression(max_iter=max_iter, tol=tol, weight="weight").fit(weighted)
+    finally:
+        weighted.unpersist()
     return PipelineModel(stages=[indexer, assembler(), regression])
 
 

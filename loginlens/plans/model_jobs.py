@@ -33,8 +33,8 @@ def fit_and_score(rows: DataFrame):
 def takeover_report(rows: DataFrame) -> DataFrame:
     """One row: split sizes, confusion counts on the test rows and the five metrics."""
     indexer, train, test = prepare(rows)
-    positives, negatives = model.require_both_classes(train)
     fitted = model.fit_takeover_model(train, indexer)
+    positives, negatives = model.class_counts(train)
     predictions = model.scored(fitted, test).persist()
     try:
         auc = model.area_under_roc(predictions)
@@ -133,9 +133,13 @@ def takeover_rate_model_attack_only(spark: SparkSession, folder: str) -> DataFra
     equals the training takeover rate of that value."""
     rows = model.with_label(inputs.classification(spark, folder))
     train = rows.where(model.is_training(F.col("login_id"))).select("is_attack_ip", "label")
-    model.require_both_classes(train)
     flag = VectorAssembler(inputCols=["is_attack_ip"], outputCol="features")
-    fitted = model.logistic_regression(tol=1e-12).fit(flag.transform(train))
+    weighted = flag.transform(model.weighted_rows(train, ("is_attack_ip",))).persist()
+    try:
+        model.require_both_classes(weighted, "weight")
+        fitted = model.logistic_regression(tol=1e-12, weight="weight").fit(weighted)
+    finally:
+        weighted.unpersist()
     groups = train.groupBy("is_attack_ip").agg(
         F.count("*").alias("train_rows"), F.avg("label").alias("takeover_rate"))
     return (fitted.transform(flag.transform(groups))
