@@ -14,8 +14,18 @@ Jobs:
   takeover_model INPUT                     train, evaluate and print five metrics
   word_count INPUT                         print (word, count) pairs
   full_run INPUT ASN OUTPUT                intermediate tables, nine reports, metrics
+  stream JOB INPUT OUTPUT CHECKPOINT       run a streaming job (see below)
 
 INPUT is a Parquet file or folder, or a CSV file with a header.
+
+Streaming jobs read Parquet files added to the INPUT folder in arrival order
+and keep their progress in CHECKPOINT; rerunning with the same CHECKPOINT
+resumes where the last run stopped.  JOB is one of logins_per_minute,
+logins_per_day, top_countries, top_orgs_by_attacks (needs --asn),
+takeovers_by_os (--asn), attacks_by_os (--asn), hourly_org_attacks (--asn),
+normalize_sessions, dedupe_logins, takeover_scoring (needs --model, a saved
+pipeline model) and word_count (INPUT holds text lines).  By default a job
+processes what is available and stops; --every "1 minute" keeps it running.
 """
 
 from __future__ import annotations
@@ -48,6 +58,15 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("asn_path")
         p.add_argument("output_path")
     jobs.add_parser("takeover_model").add_argument("input_path")
+    stream = jobs.add_parser("stream")
+    stream.add_argument("stream_job")
+    stream.add_argument("input_path")
+    stream.add_argument("output_path")
+    stream.add_argument("checkpoint_path")
+    stream.add_argument("--asn", dest="asn_path")
+    stream.add_argument("--model", dest="model_path")
+    stream.add_argument("--every", help="processing-time trigger, e.g. '1 minute'")
+    stream.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
     jobs.add_parser("word_count").add_argument("input_path")
     return parser
 
@@ -95,6 +114,35 @@ def _run(spark, args) -> int:
             print(f"({row['word']},{row['n']})")
     elif job == "full_run":
         report_jobs.run_full(spark, args.input_path, args.asn_path, args.output_path).show()
+    elif job == "stream":
+        return _run_stream(spark, args)
+    return 0
+
+
+def _run_stream(spark, args) -> int:
+    from loginlens.streaming import jobs as streams
+
+    trigger = {"processingTime": args.every} if args.every else None
+    common = dict(trigger=trigger, max_files_per_trigger=args.max_files)
+    paths = (args.input_path, args.output_path, args.checkpoint_path)
+    with_registry = {"top_orgs_by_attacks", "takeovers_by_os", "attacks_by_os", "hourly_org_attacks"}
+    name = args.stream_job
+    if name in with_registry:
+        if not args.asn_path:
+            raise SystemExit(f"stream {name} needs --asn")
+        start = getattr(streams, f"start_{name}")
+        query = start(spark, args.input_path, args.asn_path, args.output_path,
+                      args.checkpoint_path, **common)
+    elif name == "takeover_scoring":
+        if not args.model_path:
+            raise SystemExit("stream takeover_scoring needs --model")
+        query = streams.start_takeover_scoring(spark, args.input_path, args.model_path,
+                                               args.output_path, args.checkpoint_path, **common)
+    elif hasattr(streams, f"start_{name}"):
+        query = getattr(streams, f"start_{name}")(spark, *paths, **common)
+    else:
+        raise SystemExit(f"unknown streaming job {name!r}")
+    streams.run_to_end(query)
     return 0
 
 

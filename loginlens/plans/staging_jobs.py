@@ -18,7 +18,7 @@ from loginlens.plans import inputs
 from loginlens.plans.sql import ASN_DETAILS_SQL, CLEAN_LOGINS_SQL, SESSIONS_SQL, SOURCES_SQL
 from loginlens.session import job_folder
 from loginlens.sources import (
-    ASN_REGISTRY_SCHEMA, LOGIN_ATTEMPTS_SCHEMA, check_columns, export_single_csv,
+    LOGIN_ATTEMPTS_SCHEMA, check_columns, export_single_csv,
     read_asn_registry, read_csv_folder, read_login_attempts, read_single_csv, table_path,
     write_csv_folder, write_spread,
 )

@@ -3,6 +3,7 @@ equal the batch jobs over all rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -10,9 +11,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from loginlens.operators import session_reports
-from loginlens.plans import network_jobs, session_jobs, staging_jobs, word_jobs
-from loginlens.sources.tables import LOGIN_ATTEMPTS_SCHEMA
+from loginlens.plans import network_jobs, session_jobs, staging_jobs
 from loginlens.streaming import jobs as streams
 from tests.conftest import folder, rows_of
 
@@ -140,3 +139,28 @@ def test_hourly_windows_close_after_lateness(spark, data_root):
     assert windows.where("attack_logins <= 0").count() == 0
     assert windows.where("window_end <= window_start").count() == 0
     assert windows.count() > 0
+
+
+def test_hourly_windows_equal_batch_counts_of_closed_windows(spark, data_root):
+    from loginlens.operators import enrich
+    from loginlens.plans import inputs
+    odd = folder(data_root, "odd")
+    work = tempfile.mkdtemp(prefix="loginlens-stream-")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    streams.run_to_end(streams.start_hourly_org_attacks(
+        spark, os.path.join(odd, "login_attempts.parquet"),
+        os.path.join(odd, "asn_registry.parquet"), out, ckpt, lateness="1 hour"))
+    emitted = spark.read.parquet(out)
+    logins = inputs.logins(spark, odd).where("is_attack_ip AND login_ts IS NOT NULL")
+    named = inputs.named_registry(spark, odd)
+    batch = (logins.select("login_ts", "asn")
+             .join(enrich.registry_lookup(named, ("name",)), "asn", "left")
+             .groupBy(F.window("login_ts", "1 hour").alias("w"), "name")
+             .agg(F.count("*").alias("attack_logins"))
+             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                     "name", "attack_logins"))
+    # A single micro-batch admits every row; the windows written are those
+    # ending at or before the last event time minus the allowance.
+    last = logins.agg(F.max("login_ts")).first()[0]
+    closed = batch.where(F.col("window_end") <= F.lit(last - dt.timedelta(hours=1)))
+    assert rows_of(emitted) == rows_of(closed)
