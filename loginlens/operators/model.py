@@ -107,6 +107,15 @@ def split_of(rows: DataFrame) -> DataFrame:
                        .otherwise("test").alias("split"))
 
 
+def random_split(rows: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> list[DataFrame]:
+    """Unkeyed random split, as ``DataFrame.randomSplit``.
+
+    The assignment depends on how the input is partitioned, so the same seed
+    can split differently on another cluster; ``is_training`` does not.
+    """
+    return rows.randomSplit(list(weights), seed)
+
+
 def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features",
                            handleInvalid="error")
