@@ -31,11 +31,11 @@ def data_root() -> str:
 
 
 def folder(data_root: str, name: str) -> str:
-    """A table folder: ``sf0.001``, ``sf0.01`` and ``sf0.1`` lie in TEST_DATA_DIR; the
-    small copy with nulls and repeats lies beside it as ``odd``."""
+    """A table folder in TEST_DATA_DIR: ``sf0.001``, ``sf0.01``, ``sf0.1``, or ``odd``,
+    the small copy with nulls, repeated rows and repeated keys."""
     path = os.path.join(data_root, name)
     if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_root.rstrip("/")), name)
+        pytest.skip(f"no table folder {path}")
     return path
 
 
