@@ -22,7 +22,7 @@ from loginlens.operators import (
     enrich, model, network_reports, normalize, session_reports, staging, words,
 )
 from loginlens.sources import read_asn_registry
-from loginlens.streaming.sinks import SnapshotLog, UpsertLog
+from loginlens.streaming.sinks import DEFAULT_COMPACT_EVERY, SnapshotLog, UpsertLog
 from loginlens.streaming.sources import login_stream, text_stream
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -60,9 +60,10 @@ def _enriched_stream(spark, logins_path, registry_path, max_files):
 # --- session counts -----------------------------------------------------------
 
 def start_logins_per_minute(spark, logins_path, output, checkpoint, trigger=None,
-                            max_files_per_trigger=None) -> StreamingQuery:
+                            max_files_per_trigger=None,
+                            compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     sessions = _clean_stream(spark, logins_path, max_files_per_trigger)
-    log = UpsertLog(output, ["minute_of_day"])
+    log = UpsertLog(output, ["minute_of_day"], compact_every)
     return _start(session_reports.minute_counts(sessions), "update", checkpoint, trigger, log.write)
 
 

@@ -3,7 +3,10 @@
 ``UpsertLog`` keeps the rows an ``update``-mode aggregation emits: every
 batch writes the keys it changed, with their new totals, to its own
 ``batch_id=<n>`` folder, replacing that folder if the batch is replayed.  The
-current table is the latest row per key, computed by Spark over the log.
+current table is the latest row per key.  Every ``compact_every`` batches the
+current table is also written whole as a compacted snapshot, so a reader
+needs only the newest snapshot and the batches after it, however long the
+stream has run.
 
 ``SnapshotLog`` keeps finished results of a ``complete``-mode aggregation
 whose key set is bounded (countries, organisations): every batch publishes
@@ -19,24 +22,72 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DEFAULT_COMPACT_EVERY = 50
+
+
+def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the ``<prefix>=<n>`` folders directly under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    numbers = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            value = name.split("=", 1)[1]
+            if value.isdigit():
+                numbers.append(int(value))
+    return sorted(numbers)
+
+
+def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("latest")
+    return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
+
 
 class UpsertLog:
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], compact_every: int = DEFAULT_COMPACT_EVERY):
         self.path = path
         self.keys = list(keys)
+        self.compact_every = compact_every
+
+    @property
+    def _log(self) -> str:
+        return os.path.join(self.path, "log")
+
+    @property
+    def _compacted(self) -> str:
+        return os.path.join(self.path, "compacted")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(self._log, f"batch_id={batch_id}"))
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            spark = batch.sparkSession
+            current = self._current_up_to(spark, batch_id)
+            current.write.mode("overwrite").parquet(os.path.join(self._compacted, f"upto={batch_id}"))
+
+    def _current_up_to(self, spark: SparkSession, last: int | None) -> DataFrame:
+        snapshots = [s for s in _numbered_folders(spark, self._compacted, "upto")
+                     if last is None or s < last]
+        log = spark.read.parquet(self._log)
+        if last is not None:
+            log = log.where(F.col("batch_id") <= last)
+        if snapshots:
+            base = snapshots[-1]
+            snapshot = (spark.read.parquet(os.path.join(self._compacted, f"upto={base}"))
+                        .withColumn("batch_id", F.lit(base)))
+            log = snapshot.unionByName(log.where(F.col("batch_id") > base))
+        return _latest_per_key(log, self.keys)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
-        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
-        latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("latest")
-        return log.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+        return self._current_up_to(spark, None)
 
 
 class SnapshotLog:
-    def __init__(self, path: str, finish: Callable[[DataFrame], DataFrame]):
+    def __init__(self, path: str, finish: Callable[[DataFrame], DataFrame] | None):
         self.path = path
         self.finish = finish
 
@@ -45,6 +96,5 @@ class SnapshotLog:
          .parquet(os.path.join(self.path, f"batch_id={batch_id}")))
 
     def current(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
-        last = log.agg(F.max("batch_id")).first()[0]
-        return log.where(F.col("batch_id") == last).drop("batch_id")
+        last = _numbered_folders(spark, self.path, "batch_id")[-1]
+        return spark.read.parquet(os.path.join(self.path, f"batch_id={last}"))

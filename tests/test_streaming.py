@@ -71,10 +71,12 @@ def _forget_last_commit(ckpt: str) -> None:
 def test_minute_counts_survive_restart_and_replay(spark, data_root, parts):
     _, files = parts
     work = tempfile.mkdtemp(prefix="loginlens-stream-")
-    start = lambda i, o, c, **kw: streams.start_logins_per_minute(spark, i, o, c, **kw)
+    # compact after every second batch so that reads combine a snapshot and later batches
+    start = lambda i, o, c, **kw: streams.start_logins_per_minute(spark, i, o, c, compact_every=2, **kw)
     inbox, out, ckpt = _run_in_two_goes(start, files, work)
     expected = rows_of(session_jobs.logins_per_minute(spark, folder(data_root, "odd")))
     assert rows_of(streams.logins_per_minute_result(spark, out)) == expected
+    assert os.listdir(os.path.join(out, "compacted"))
     _forget_last_commit(ckpt)
     streams.run_to_end(start(inbox, out, ckpt, max_files_per_trigger=1))
     assert rows_of(streams.logins_per_minute_result(spark, out)) == expected
