@@ -80,6 +80,11 @@ def main(argv: list[str] | None = None) -> int:
         spark.stop()
 
 
+def run(spark, argv: list[str]) -> int:
+    """Run one job in an existing session (the session is left open)."""
+    return _run(spark, _parser().parse_args(argv))
+
+
 def _run(spark, args) -> int:
     from loginlens.operators import words
     from loginlens.plans import model_jobs, report_jobs, staging_jobs
