@@ -173,3 +173,14 @@ SELECT is_attack_ip, count(*) AS train_rows, avg(CAST(is_account_takeover AS INT
 FROM login_attempts WHERE substr(md5('42:' || CAST(login_id AS VARCHAR)), 1, 8) < 'cccccccd'
 GROUP BY 1
 """
+
+# Feature vectors: ASN, flags as 0/1, and the category indexes as plain numbers.
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT l.login_id,
+       [CAST(l.asn AS DOUBLE), CAST(l.login_successful AS INT)::DOUBLE,
+        CAST(l.is_attack_ip AS INT)::DOUBLE, c.idx, d.idx] AS features,
+       CAST(l.is_account_takeover AS INT) AS label
+FROM ({_LABELLED_SQL}) l
+JOIN ({STRING_INDEX_SQL}) c ON c.column_name = 'country' AND c.value = l.country
+JOIN ({STRING_INDEX_SQL}) d ON d.column_name = 'device_type' AND d.value = l.device_type
+"""

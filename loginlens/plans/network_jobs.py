@@ -94,7 +94,20 @@ def browser_os_name_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 NAMED_ASN_DETAILS_SQL = NAMED_ASN_SQL
 
-ASN_REGISTRY_UNIQUE_KEYS_SQL = f"SELECT DISTINCT asn FROM ({NAMED_ASN_SQL}) a WHERE asn IS NOT NULL"
+# One registry row per ASN: the smallest (name, domain) pair, a null domain first.
+ASN_REGISTRY_UNIQUE_SQL = f"""
+SELECT asn, name, domain FROM (
+  SELECT asn, name, domain,
+         row_number() OVER (PARTITION BY asn ORDER BY name, domain NULLS FIRST) AS pick
+  FROM ({NAMED_ASN_SQL}) a WHERE asn IS NOT NULL) r
+WHERE pick = 1
+"""
+
+ENRICH_WITH_ASN_UNIQUE_SQL = f"""
+SELECT s.login_id, s.asn, s.is_attack_ip, s.is_account_takeover, s.device_type,
+       s.browser_name, s.os_name, u.name, u.domain
+FROM ({SOURCES_SQL}) s LEFT JOIN ({ASN_REGISTRY_UNIQUE_SQL}) u ON s.asn = u.asn
+"""
 
 ENRICH_WITH_ASN_SQL = ENRICHED_SQL
 

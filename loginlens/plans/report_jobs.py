@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loginlens.operators import enrich, network_reports, normalize, session_reports, staging
-from loginlens.plans import inputs
+from loginlens.plans import inputs, network_jobs, session_jobs
 from loginlens.plans.model_jobs import takeover_report
 from loginlens.session import job_folder
 from loginlens.sources import (
@@ -154,3 +154,43 @@ def network_reports_job(spark: SparkSession, folder: str) -> DataFrame:
 def risk_full_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_full(spark, table_path(folder, inputs.LOGINS_TABLE),
                     table_path(folder, inputs.REGISTRY_TABLE), job_folder(spark, "risk_full_run"))
+
+
+def _cells_sql(report: str, sql: str, key: str, measures: tuple[str, ...], value_type: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{report}' AS report, CAST({key} AS VARCHAR) AS row_key, '{m}' AS measure, "
+        f"CAST({m} AS {value_type}) AS value FROM ({sql}) r" for m in measures)
+
+
+def _session_reports_sql() -> str:
+    s = session_jobs
+    parts = [
+        _cells_sql("logins_per_minute", s.LOGINS_PER_MINUTE_SQL, "minute_of_day",
+                   ("successful", "unsuccessful"), "DOUBLE"),
+        _cells_sql("logins_per_day", s.LOGINS_PER_DAY_SQL, "day_of_year",
+                   ("successful", "unsuccessful"), "DOUBLE"),
+        _cells_sql("top_countries", s.TOP_COUNTRIES_SQL, "country",
+                   ("login_count", "percentage"), "DOUBLE"),
+        _cells_sql("device_usage_by_hour", s.DEVICE_USAGE_BY_HOUR_SQL, "hour_of_day",
+                   ("mobile", "desktop", "tablet"), "DOUBLE"),
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _network_reports_sql() -> str:
+    n = network_jobs
+    parts = [
+        _cells_sql("top_orgs_by_logins", n.TOP_ORGS_BY_LOGINS_SQL, "name", ("logins",), "BIGINT"),
+        _cells_sql("top_orgs_by_attacks", n.TOP_ORGS_BY_ATTACKS_SQL, "name",
+                   ("total_logins", "attack_logins", "normal_logins"), "BIGINT"),
+        _cells_sql("top_orgs_by_takeovers", n.TOP_ORGS_BY_TAKEOVERS_SQL, "name",
+                   ("takeover_count",), "BIGINT"),
+        _cells_sql("takeovers_by_os", n.TAKEOVERS_BY_OS_SQL, "os_name", ("takeover_count",), "BIGINT"),
+        _cells_sql("attacks_by_os", n.ATTACKS_BY_OS_SQL, "os_name", ("attack_ip_count",), "BIGINT"),
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Every cell of the four session reports, and of the five network reports.
+SESSION_REPORTS_SQL = _session_reports_sql()
+NETWORK_REPORTS_SQL = _network_reports_sql()

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from loginlens.operators import normalize, session_reports, sketches, staging
 from loginlens.plans import inputs
+from loginlens.plans.session_jobs import TOP_COUNTRIES_SQL
 from loginlens.plans.sql import ASN_DETAILS_SQL, CLEAN_LOGINS_SQL, SESSIONS_SQL, SOURCES_SQL
 from loginlens.session import job_folder
 from loginlens.sources import (
@@ -224,3 +225,10 @@ FROM login_attempts
 WHERE login_ts IS NULL OR asn IS NULL OR login_successful IS NULL OR is_attack_ip IS NULL
    OR is_account_takeover IS NULL
 """
+
+# The exported top-countries file, numbered in report order.
+EXPORT_REPORT_CSV_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY login_count DESC, country NULLS LAST) AS INT) AS line_no,
+       country, login_count, percentage
+FROM ({TOP_COUNTRIES_SQL}) t
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from loginlens.plans import (
-    model_jobs, network_jobs, session_jobs, staging_jobs, stream_jobs, word_jobs,
+    model_jobs, network_jobs, report_jobs, session_jobs, staging_jobs, stream_jobs, word_jobs,
 )
 from tests.conftest import assert_same, duck, folder
 
@@ -50,8 +50,16 @@ CASES = [
     (word_jobs.word_count_per_line_stats, word_jobs.WORD_COUNT_PER_LINE_STATS_SQL),
     (model_jobs.string_index, model_jobs.STRING_INDEX_SQL),
     (model_jobs.train_test_split, model_jobs.TRAIN_TEST_SPLIT_SQL),
+    (network_jobs.asn_registry_unique, network_jobs.ASN_REGISTRY_UNIQUE_SQL),
+    (network_jobs.enrich_with_asn_unique, network_jobs.ENRICH_WITH_ASN_UNIQUE_SQL),
+    (staging_jobs.export_report_csv, staging_jobs.EXPORT_REPORT_CSV_SQL),
+    (report_jobs.session_reports_job, report_jobs.SESSION_REPORTS_SQL),
+    (report_jobs.network_reports_job, report_jobs.NETWORK_REPORTS_SQL),
 ]
 
+# Rows with a null flag cannot be assembled, so only complete tables are used.
+FEATURE_CASES = [(model_jobs.assemble_features, model_jobs.ASSEMBLE_FEATURES_SQL)]
+
 STREAM_CASES = [
     (stream_jobs.stream_logins_per_minute, stream_jobs.STREAM_LOGINS_PER_MINUTE_SQL),
     (stream_jobs.stream_logins_per_day, stream_jobs.STREAM_LOGINS_PER_DAY_SQL),
@@ -72,6 +80,12 @@ def test_job_matches_sql(spark, data_root, tables, job, sql):
     assert_same(job(spark, path), duck(path), sql)
 
 
+@pytest.mark.parametrize("job,sql", FEATURE_CASES, ids=["assemble_features"])
+def test_features_match_sql(spark, data_root, job, sql):
+    path = folder(data_root, "sf0.01")
+    assert_same(job(spark, path), duck(path), sql)
+
+
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
 def test_stream_matches_batch_sql(spark, data_root, job, sql):
     path = folder(data_root, "odd")
