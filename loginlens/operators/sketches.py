@@ -20,6 +20,8 @@ from loginlens.operators.ranking import ranked
 
 DEFAULT_LG_K = 14
 DEFAULT_TRACKED_ITEMS = 10_000
+# Groups of tasks whose sketches are merged before the final merge.
+DEFAULT_MERGE_BUCKETS = 64
 
 
 def approx_distinct(df: DataFrame, key: str, value: str, alias: str,
@@ -31,13 +33,21 @@ def approx_distinct(df: DataFrame, key: str, value: str, alias: str,
 
 def approx_top_values(df: DataFrame, column: str, k: int = 10,
                       tracked: int = DEFAULT_TRACKED_ITEMS,
-                      alias: str = "count_estimate") -> DataFrame:
+                      alias: str = "count_estimate",
+                      merge_buckets: int = DEFAULT_MERGE_BUCKETS) -> DataFrame:
     """The ``k`` most frequent values of ``column`` and their estimated counts, in one pass.
 
-    One global aggregation merges per-task frequent-items sketches; null is
-    tracked as an item like any other value.  Ties are broken by value, null last.
+    Every task builds a frequent-items sketch of its rows; the sketches are
+    merged in two levels (first within ``merge_buckets`` groups of tasks,
+    then once), so no single task receives one sketch per input split.  Null
+    is tracked as an item like any other value.  Ties are broken by value,
+    null last.
     """
-    summary = df.agg(F.expr(f"approx_top_k(`{column}`, {k}, {tracked})").alias("items"))
+    bucket = F.pmod(F.spark_partition_id(), F.lit(merge_buckets)).alias("_bucket")
+    partial = df.groupBy(bucket).agg(
+        F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch"))
+    summary = partial.agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {k})").alias("items"))
     return (summary.select(F.explode("items").alias("c"))
             .select(F.col("c.item").alias(column), F.col("c.count").cast("bigint").alias(alias))
             .orderBy(*ranked(alias, column)).limit(k))
