@@ -258,14 +258,19 @@ def with_metrics(confusion: DataFrame) -> DataFrame:
 def area_under_roc(predictions: DataFrame) -> float:
     """Exact area under the ROC curve of ``probability``; ties count one half.
 
-    Fails clearly when the rows hold one class only.
+    Scores are a function of the discrete features, so the curve has one
+    point per distinct score and needs no down-sampling.  Fails clearly when
+    the rows hold one class only.
     """
-    row = predictions.agg(F.count_if(F.col("label") == 1).alias("pos"),
-                          F.count_if(F.col("label") == 0).alias("neg")).first()
-    if row["pos"] == 0 or row["neg"] == 0:
-        raise ValueError(
-            f"the scored rows hold one class only ({row['pos']} takeovers, {row['neg']} "
-            "others); the area under the ROC curve is undefined")
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
-                                              metricName="areaUnderROC", numBins=0)
-    return float(evaluator.evaluate(predictions.withColumn("label", F.col("label").cast("double"))))
+    scores = predictions.select("probability", F.col("label").cast("double").alias("label")).persist()
+    try:
+        pos, neg = class_counts(scores)
+        if pos == 0 or neg == 0:
+            raise ValueError(
+                f"the scored rows hold one class only ({pos} takeovers, {neg} "
+                "others); the area under the ROC curve is undefined")
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
+                                                  metricName="areaUnderROC", numBins=0)
+        return float(evaluator.evaluate(scores))
+    finally:
+        scores.unpersist()
