@@ -92,8 +92,7 @@ def start_top_countries(spark, logins_path, output, checkpoint, trigger=None,
 
 
 def top_countries_result(spark: SparkSession, output: str) -> DataFrame:
-    from loginlens.operators.ranking import ranked
-    return SnapshotLog(output, None).current(spark).orderBy(*ranked("login_count", "country"))
+    return SnapshotLog(output, None).current(spark)
 
 
 # --- organisations and operating systems ----------------------------------------
@@ -109,8 +108,7 @@ def start_top_orgs_by_attacks(spark, logins_path, registry_path, output, checkpo
 
 
 def top_orgs_by_attacks_result(spark: SparkSession, output: str) -> DataFrame:
-    return (SnapshotLog(output, None).current(spark)
-            .orderBy(F.col("attack_logins").desc(), F.col("name").asc_nulls_last()))
+    return SnapshotLog(output, None).current(spark)
 
 
 def _start_os_counts(spark, logins_path, registry_path, output, checkpoint, trigger,

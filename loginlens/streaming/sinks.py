@@ -92,9 +92,13 @@ class SnapshotLog:
         self.finish = finish
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        (self.finish(batch).write.mode("overwrite")
-         .parquet(os.path.join(self.path, f"batch_id={batch_id}")))
+        # The finished report is ordered; its position is stored with each row
+        # because Parquet files do not keep row order.
+        finished = self.finish(batch).withColumn("_position", F.monotonically_increasing_id())
+        finished.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
 
     def current(self, spark: SparkSession) -> DataFrame:
+        """The report published by the latest batch, in its published order."""
         last = _numbered_folders(spark, self.path, "batch_id")[-1]
-        return spark.read.parquet(os.path.join(self.path, f"batch_id={last}"))
+        published = spark.read.parquet(os.path.join(self.path, f"batch_id={last}"))
+        return published.orderBy("_position").drop("_position")

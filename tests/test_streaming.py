@@ -166,3 +166,15 @@ def test_hourly_windows_equal_batch_counts_of_closed_windows(spark, data_root):
     last = logins.agg(F.max("login_ts")).first()[0]
     closed = batch.where(F.col("window_end") <= F.lit(last - dt.timedelta(hours=1)))
     assert rows_of(emitted) == rows_of(closed)
+
+
+def test_ranking_stream_keeps_published_order(spark, data_root):
+    odd = folder(data_root, "odd")
+    work = tempfile.mkdtemp(prefix="loginlens-stream-")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    streams.run_to_end(streams.start_top_orgs_by_attacks(
+        spark, os.path.join(odd, "login_attempts.parquet"),
+        os.path.join(odd, "asn_registry.parquet"), out, ckpt))
+    got = [tuple(r) for r in streams.top_orgs_by_attacks_result(spark, out).collect()]
+    want = [tuple(r) for r in network_jobs.top_orgs_by_attacks(spark, odd).collect()]
+    assert got == want
