@@ -28,6 +28,12 @@ from loginlens.streaming.sources import login_stream, text_stream
 DEFAULT_TRIGGER = {"availableNow": True}
 # Event-time lateness after which an hourly window is closed and written.
 DEFAULT_LATENESS = "3 days"
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def _wall_clock(instant: str):
+    """A timestamp read back as UTC wall-clock time without a zone."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH_NTZ})")
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, trigger: dict | None,
@@ -148,17 +154,20 @@ def start_hourly_org_attacks(spark, logins_path, registry_path, output, checkpoi
     window are not counted.  Rows without a time belong to no window.
     """
     logins = _clean_stream(spark, logins_path, max_files_per_trigger)
-    # Watermarks need a zoned timestamp; the wall-clock time is read in the
-    # session time zone and the window bounds are turned back into it.
-    attacks = (logins.withColumn("event_ts", F.col("login_ts").cast("timestamp"))
+    # Watermarks need a zoned timestamp.  The wall-clock time is read as UTC,
+    # whatever the session time zone, so windows follow wall-clock hours even
+    # in zones with daylight saving or half-hour offsets; the window bounds
+    # are turned back into wall-clock time the same way.
+    wall_micros = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH_NTZ}, login_ts)")
+    attacks = (logins.withColumn("event_ts", F.timestamp_micros(wall_micros))
                .withWatermark("event_ts", lateness).where(F.col("is_attack_ip"))
                .select("event_ts", "asn"))
     lookup = _fixed_registry(spark, registry_path).select("asn", "name")
     joined = attacks.join(enrich.bounded_broadcast(lookup), "asn", "left")
     counts = (joined.groupBy(F.window("event_ts", "1 hour").alias("w"), "name")
               .agg(F.count("*").alias("attack_logins"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                      F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+              .select(_wall_clock("w.start").alias("window_start"),
+                      _wall_clock("w.end").alias("window_end"),
                       "name", "attack_logins"))
     return _start(counts, "append", checkpoint, trigger, path=output)
 

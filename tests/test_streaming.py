@@ -178,3 +178,20 @@ def test_ranking_stream_keeps_published_order(spark, data_root):
     got = [tuple(r) for r in streams.top_orgs_by_attacks_result(spark, out).collect()]
     want = [tuple(r) for r in network_jobs.top_orgs_by_attacks(spark, odd).collect()]
     assert got == want
+
+
+def test_hourly_windows_follow_wall_clock_in_any_session_zone(spark, data_root):
+    odd = folder(data_root, "odd")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        work = tempfile.mkdtemp(prefix="loginlens-stream-")
+        out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+        streams.run_to_end(streams.start_hourly_org_attacks(
+            spark, os.path.join(odd, "login_attempts.parquet"),
+            os.path.join(odd, "asn_registry.parquet"), out, ckpt))
+        windows = spark.read.parquet(out)
+        misaligned = windows.where((F.minute("window_start") != 0) | (F.second("window_start") != 0))
+        assert windows.count() > 0 and misaligned.count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
