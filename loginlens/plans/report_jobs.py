@@ -11,6 +11,7 @@ measure, value)``.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,30 +115,48 @@ def _network_reports_to(sources: DataFrame, named: DataFrame, output_path: str)
 
 
 def run_full(spark: SparkSession, logins_path: str, asn_path: str, output_path: str,
-             write_intermediates: bool = True) -> DataFrame:
+             write_intermediates: bool = True, concurrent_jobs: int = 4) -> DataFrame:
     """Both raw tables to the intermediate tables, nine report files and the model metrics.
 
     Intermediate tables go to ``<output>/sessions``, ``sources``, ``asn_details``
     and ``classification`` as CSV folders with headers.  Returns the nine
     reports' cells followed by the metrics (report ``takeover_model``).
+
+    The parts do not depend on each other, so up to ``concurrent_jobs`` of
+    them are submitted at once from separate threads; Spark schedules their
+    tasks side by side, which keeps the cluster busy while any one part is
+    in a narrow stage.
     """
     logins = staging.clean_logins(read_login_attempts(spark, logins_path))
     sessions = normalize.normalize_session(logins)
     sources = normalize.normalize_source(logins)
     details = normalize.normalize_asn(read_asn_registry(spark, asn_path))
     classification = normalize.ml_preprocess(logins)
+
+    def write(name, table):
+        return lambda: write_csv_folder(table, os.path.join(output_path, name))
+
+    def metric_cells():
+        metrics = takeover_report(classification)
+        return _long("takeover_model", metrics.select(F.lit(None).cast("string").alias("row"),
+                                                      *metrics.columns), "double")
+
+    parts = {
+        "session": lambda: _session_reports_to(logins, output_path),
+        "network": lambda: _network_reports_to(sources, normalize.named_asn_details(details),
+                                               output_path),
+        "model": metric_cells,
+    }
     if write_intermediates:
         for name, table in (("sessions", sessions), ("sources", sources),
                             ("asn_details", details), ("classification", classification)):
-            write_csv_folder(table, os.path.join(output_path, name))
-    session_cells = _session_reports_to(logins, output_path)
-    network_cells = _network_reports_to(sources, normalize.named_asn_details(details), output_path)
-    metrics = takeover_report(classification)
-    metric_cells = _long("takeover_model", metrics.select(F.lit(None).cast("string").alias("row"),
-                                                          *metrics.columns), "double")
-    return (session_cells
-            .unionByName(network_cells.withColumn("value", F.col("value").cast("double")))
-            .unionByName(metric_cells))
+            parts[name] = write(name, table)
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        futures = {name: pool.submit(part) for name, part in parts.items()}
+        done = {name: future.result() for name, future in futures.items()}
+    return (done["session"]
+            .unionByName(done["network"].withColumn("value", F.col("value").cast("double")))
+            .unionByName(done["model"]))
 
 
 def session_reports_job(spark: SparkSession, folder: str) -> DataFrame:
