@@ -40,8 +40,12 @@ def _long(report: str, table: DataFrame, value_type: str) -> DataFrame:
             .select(F.lit(report).alias("report"), "row_key", "measure", "value"))
 
 
-def _export_all(reports: dict[str, DataFrame], output: str) -> dict[str, str]:
-    return {name: export_single_csv(df, output, name) for name, df in reports.items()}
+def _export_all(reports: dict[str, DataFrame], output: str, concurrent_jobs: int = 4) -> dict[str, str]:
+    """Export every report as its own file; the small export jobs run side by side."""
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        futures = {name: pool.submit(export_single_csv, df, output, name)
+                   for name, df in reports.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def _read_exported(spark: SparkSession, files: dict[str, str], schemas: dict[str, T.StructType],
