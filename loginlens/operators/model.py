@@ -49,17 +49,19 @@ MAX_FIT_PARTITIONS = 64
 
 # --- category indexes ---------------------------------------------------------
 
-def category_index(rows: DataFrame, columns=INDEXED_COLUMNS) -> DataFrame:
+def category_index(rows: DataFrame, columns=INDEXED_COLUMNS, weight: str | None = None) -> DataFrame:
     """``column_name, value, idx``: values numbered from 0 by descending frequency.
 
     Equal counts are ordered by value in code-point order.  The columns are
     stacked so that one scan and one aggregation count them all; the ranking
-    window then runs per column over its distinct values only.
+    window then runs per column over its distinct values only.  With
+    ``weight``, each row counts as that many rows (a compacted table).
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
                       for c in columns])
-    counts = (rows.select(F.explode(pairs).alias("p")).select("p.*")
-              .groupBy("column_name", "value").agg(F.count("*").alias("n")))
+    w = F.col(weight) if weight else F.lit(1)
+    counts = (rows.select(F.explode(pairs).alias("p"), w.alias("_w")).select("p.*", "_w")
+              .groupBy("column_name", "value").agg(F.sum("_w").alias("n")))
     order = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
     return counts.select("column_name", "value",
                          (F.row_number().over(order) - 1).cast("double").alias("idx"))
@@ -116,6 +118,19 @@ def random_split(rows: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> list[Da
     return rows.randomSplit(list(weights), seed)
 
 
+def compact_rows(rows: DataFrame) -> DataFrame:
+    """Classification rows reduced to distinct (inputs, label, split) with a ``weight``.
+
+    One pass over the logins; every later step of fitting and evaluating
+    works on this table, whose size is bounded by the distinct combinations of
+    ASN, flags, country and device rather than by the number of logins.
+    Nulls in model inputs fail here, naming the column and login.
+    """
+    labelled = with_label(rows).withColumn("train", is_training(F.col("login_id")))
+    return labelled.groupBy(*INDEXED_COLUMNS, *REQUIRED_FOR_MODEL[:3], "label", "train").agg(
+        F.count("*").cast("double").alias("weight"))
+
+
 def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features",
                            handleInvalid="error")
@@ -172,15 +187,19 @@ def weighted_rows(rows: DataFrame, inputs=FEATURE_COLUMNS) -> DataFrame:
 
 
 def fit_takeover_model(train: DataFrame, indexer: StringIndexerModel,
-                       max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL) -> PipelineModel:
-    """Fit on indexed (or assembled) training rows; returns indexes + assembler + regression.
+                       max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL,
+                       weight: str | None = None) -> PipelineModel:
+    """Fit on indexed training rows; returns indexes + assembler + regression.
 
-    The regression iterates over the weighted distinct rows, kept in memory
-    for the iterations and released afterwards.
+    Rows are first merged into weighted distinct rows (already done when
+    ``weight`` names their count column), kept in memory for the optimiser's
+    iterations and released afterwards.
     """
     spark = train.sparkSession
     parts = max(1, min(spark.sparkContext.defaultParallelism, MAX_FIT_PARTITIONS))
-    weighted = assembler().transform(weighted_rows(train)).repartition(parts).persist()
+    distinct = (weighted_rows(train) if weight is None
+                else train.select(*FEATURE_COLUMNS, "label", F.col(weight).alias("weight")))
+    weighted = assembler().transform(distinct).repartition(parts).persist()
     try:
         require_both_classes(weighted, "weight")
         regression = logistic_regression(max_iter=max_iter, tol=tol, weight="weight").fit(weighted)
@@ -205,6 +224,12 @@ def scored(model: PipelineModel, assembled: DataFrame) -> DataFrame:
         "prediction")
 
 
+def score_compact(model: PipelineModel, compact: DataFrame) -> DataFrame:
+    """``label, probability, prediction, weight`` for compacted rows."""
+    return model.transform(compact).select(
+        "label", vector_to_array("probability")[1].alias("probability"), "prediction", "weight")
+
+
 def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Score classification rows (not yet indexed) with a complete pipeline model.
 
@@ -222,14 +247,20 @@ def confusion_counts(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("label", "prediction").agg(F.count("*").alias("n"))
 
 
-def confusion_row(predictions: DataFrame) -> DataFrame:
-    """One row: ``tp, fp, fn, tn`` from a single aggregation."""
+def confusion_row(predictions: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row: ``tp, fp, fn, tn`` from a single aggregation (weighted rows count
+    as many rows as their weight)."""
     label, pred = F.col("label"), F.col("prediction")
+    w = F.col(weight) if weight else F.lit(1)
+
+    def cell(condition):
+        return F.coalesce(F.sum(F.when(condition, w).otherwise(0)), F.lit(0)).cast("bigint")
+
     return predictions.agg(
-        F.count_if((label == 1) & (pred == 1.0)).alias("tp"),
-        F.count_if((label == 0) & (pred == 1.0)).alias("fp"),
-        F.count_if((label == 1) & (pred == 0.0)).alias("fn"),
-        F.count_if((label == 0) & (pred == 0.0)).alias("tn"))
+        cell((label == 1) & (pred == 1.0)).alias("tp"),
+        cell((label == 0) & (pred == 1.0)).alias("fp"),
+        cell((label == 1) & (pred == 0.0)).alias("fn"),
+        cell((label == 0) & (pred == 0.0)).alias("tn"))
 
 
 def with_metrics(confusion: DataFrame) -> DataFrame:
@@ -255,22 +286,26 @@ def with_metrics(confusion: DataFrame) -> DataFrame:
         weighted(lambda n, p, t: F.when(n > 0, t / n).otherwise(0.0)).alias("weighted_recall"))
 
 
-def area_under_roc(predictions: DataFrame) -> float:
+def area_under_roc(predictions: DataFrame, weight: str | None = None) -> float:
     """Exact area under the ROC curve of ``probability``; ties count one half.
 
     Scores are a function of the discrete features, so the curve has one
-    point per distinct score and needs no down-sampling.  Fails clearly when
-    the rows hold one class only.
+    point per distinct score and needs no down-sampling.  Weighted rows count
+    as many rows as their weight.  Fails clearly when the rows hold one class
+    only.
     """
-    scores = predictions.select("probability", F.col("label").cast("double").alias("label")).persist()
+    w = F.col(weight) if weight else F.lit(1.0)
+    scores = predictions.select("probability", F.col("label").cast("double").alias("label"),
+                                w.cast("double").alias("weight")).persist()
     try:
-        pos, neg = class_counts(scores)
+        pos, neg = class_counts(scores, "weight")
         if pos == 0 or neg == 0:
             raise ValueError(
                 f"the scored rows hold one class only ({pos} takeovers, {neg} "
                 "others); the area under the ROC curve is undefined")
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
-                                                  metricName="areaUnderROC", numBins=0)
+                                                  weightCol="weight", metricName="areaUnderROC",
+                                                  numBins=0)
         return float(evaluator.evaluate(scores))
     finally:
         scores.unpersist()

@@ -23,28 +23,46 @@ def prepare(rows: DataFrame):
     return indexer, assembled.where(train_flag), assembled.where(~train_flag)
 
 
+def fit_compact(rows: DataFrame):
+    """Fit from one pass over the logins: ``(pipeline model, compact table)``.
+
+    The compact table (distinct inputs, label and split with a weight) is
+    kept in memory for the caller, who releases it; the indexes are counted
+    on all of its rows and the regression is fitted on its training rows.
+    """
+    compact = model.compact_rows(rows).persist()
+    indexer = model.indexer_from(model.category_index(compact, weight="weight"))
+    train = indexer.transform(compact.where(F.col("train")))
+    return model.fit_takeover_model(train, indexer, weight="weight"), compact
+
+
 def fit_and_score(rows: DataFrame):
-    """Fit on the training rows and score the test rows: ``(pipeline model, predictions)``."""
-    indexer, train, test = prepare(rows)
-    fitted = model.fit_takeover_model(train, indexer)
-    return fitted, model.scored(fitted, test)
+    """Fit, then score every test login: ``(pipeline model, predictions)``."""
+    fitted, compact = fit_compact(rows)
+    compact.unpersist()
+    test = rows.where(~model.is_training(F.col("login_id")))
+    return fitted, model.scored(fitted, model.assemble(test, fitted.stages[0]))
+
+
+def _test_scores(fitted, compact: DataFrame) -> DataFrame:
+    return model.score_compact(fitted, compact.where(~F.col("train")))
 
 
 def takeover_report(rows: DataFrame) -> DataFrame:
     """One row: split sizes, confusion counts on the test rows and the five metrics."""
-    indexer, train, test = prepare(rows)
-    fitted = model.fit_takeover_model(train, indexer)
-    positives, negatives = model.class_counts(train)
-    predictions = model.scored(fitted, test).persist()
+    fitted, compact = fit_compact(rows)
+    scores = _test_scores(fitted, compact).persist()
     try:
-        auc = model.area_under_roc(predictions)
-        metrics = model.with_metrics(model.confusion_row(predictions)).first()
+        sizes = compact.agg(
+            F.sum(F.when(F.col("train"), F.col("weight")).otherwise(0)).alias("train_rows"),
+            F.sum(F.when(~F.col("train"), F.col("weight")).otherwise(0)).alias("test_rows")).first()
+        auc = model.area_under_roc(scores, "weight")
+        values = model.with_metrics(model.confusion_row(scores, "weight")).first().asDict()
     finally:
-        predictions.unpersist()
-    values = metrics.asDict()
-    spark = rows.sparkSession
-    return spark.createDataFrame(
-        [(positives + negatives, values["tp"] + values["fp"] + values["fn"] + values["tn"],
+        scores.unpersist()
+        compact.unpersist()
+    return rows.sparkSession.createDataFrame(
+        [(int(sizes["train_rows"]), int(sizes["test_rows"]),
           values["tp"], values["fp"], values["fn"], values["tn"], auc, values["accuracy"],
           values["f1"], values["weighted_precision"], values["weighted_recall"])],
         "train_rows bigint, test_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
@@ -66,8 +84,12 @@ def run_takeover_model(spark: SparkSession, input_path: str) -> DataFrame:
 
 
 def _metric(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    _, predictions = fit_and_score(inputs.classification(spark, folder))
-    return model.with_metrics(model.confusion_row(predictions)).select(name)
+    fitted, compact = fit_compact(inputs.classification(spark, folder))
+    try:
+        value = model.with_metrics(model.confusion_row(_test_scores(fitted, compact), "weight")).first()[name]
+    finally:
+        compact.unpersist()
+    return spark.createDataFrame([(value,)], f"{name} double")
 
 
 # --- jobs over a folder -------------------------------------------------------
@@ -87,7 +109,8 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logreg_fit(spark: SparkSession, folder: str) -> DataFrame:
-    fitted, _ = fit_and_score(inputs.classification(spark, folder))
+    fitted, compact = fit_compact(inputs.classification(spark, folder))
+    compact.unpersist()
     return spark.createDataFrame(model.coefficients(fitted), "term string, coefficient double")
 
 
@@ -100,11 +123,21 @@ def actual_takeovers_scored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return model.confusion_counts(logreg_predict(spark, folder))
+    fitted, compact = fit_compact(inputs.classification(spark, folder))
+    try:
+        cells = (_test_scores(fitted, compact).groupBy("label", "prediction")
+                 .agg(F.sum("weight").cast("bigint").alias("n")).collect())
+    finally:
+        compact.unpersist()
+    return spark.createDataFrame([tuple(c) for c in cells], "label int, prediction double, n bigint")
 
 
 def eval_auc(spark: SparkSession, folder: str) -> DataFrame:
-    auc = model.area_under_roc(logreg_predict(spark, folder))
+    fitted, compact = fit_compact(inputs.classification(spark, folder))
+    try:
+        auc = model.area_under_roc(_test_scores(fitted, compact), "weight")
+    finally:
+        compact.unpersist()
     return spark.createDataFrame([(auc,)], "auc double")
 
 

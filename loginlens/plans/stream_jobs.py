@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loginlens.plans import inputs
 from loginlens.plans import network_jobs as _network, session_jobs as _session
 from loginlens.plans import staging_jobs as _staging, word_jobs as _words
-from loginlens.plans.model_jobs import fit_and_score
+from loginlens.plans.model_jobs import fit_compact
 from loginlens.session import job_folder
 from loginlens.sources import table_path
 from loginlens.streaming import jobs as streams
@@ -102,7 +102,8 @@ def stream_takeover_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the takeover model on the table, save it, then score the logins as a stream."""
     base = job_folder(spark, "stream_takeover_scoring")
     model_path = os.path.join(base, "model")
-    fitted, _ = fit_and_score(inputs.classification(spark, folder))
+    fitted, compact = fit_compact(inputs.classification(spark, folder))
+    compact.unpersist()
     fitted.write().overwrite().save(model_path)
     out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
     streams.run_to_end(streams.start_takeover_scoring(spark, _logins(folder), model_path, out, ckpt))

@@ -64,6 +64,10 @@ def test_fit_matches_direct_solver(spark, data_root):
     want = _direct_fit(x, y)
     for g, w in zip(got, want):
         assert abs(g - w) <= max(0.01 * abs(w), 1e-4)
+    # the job fits on the compacted table; it must reach the same optimum
+    job = [r["coefficient"] for r in model_jobs.logreg_fit(spark, folder(data_root, "sf0.01")).collect()]
+    for g, w in zip(job, want):
+        assert abs(g - w) <= max(0.01 * abs(w), 1e-4)
     # At the optimum the fitted probabilities sum to the positive count.
     probs = model.scored(fitted, train).agg(F.sum("probability")).first()[0]
     assert probs == pytest.approx(y.sum(), rel=1e-3)
@@ -113,3 +117,18 @@ def test_stream_scoring_matches_batch_scores(spark, data_root):
               .join(streamed.dropDuplicates(["login_id"]).alias("s"), "login_id"))
     worst = joined.agg(F.max(F.abs(F.col("b.probability") - F.col("s.probability")))).first()[0]
     assert worst < 1e-9
+
+
+def test_compact_evaluation_equals_row_by_row(spark, data_root):
+    path = folder(data_root, "sf0.01")
+    predictions = model_jobs.logreg_predict(spark, path)
+    by_rows = {(r["label"], r["prediction"]): r["n"]
+               for r in model.confusion_counts(predictions).collect()}
+    compact = {(r["label"], r["prediction"]): r["n"]
+               for r in model_jobs.confusion_counts(spark, path).collect()}
+    assert compact == by_rows
+    auc_rows = model.area_under_roc(predictions)
+    assert model_jobs.eval_auc(spark, path).first()["auc"] == pytest.approx(auc_rows, abs=1e-12)
+    report = model_jobs.takeover_model(spark, path).first()
+    assert report["auc"] == pytest.approx(auc_rows, abs=1e-12)
+    assert report["test_rows"] == predictions.count()
