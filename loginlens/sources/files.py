@@ -62,10 +62,12 @@ def write_spread(df: DataFrame, path: str, n: int, fmt: str = "parquet") -> None
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
+    """A private (not shared) Hadoop file system for ``path``; the caller closes it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return jvm, hpath.getFileSystem(conf), hpath, conf
+    fs = jvm.org.apache.hadoop.fs.FileSystem.newInstance(hpath.toUri(), conf)
+    return jvm, fs, hpath, conf
 
 
 def export_single_csv(df: DataFrame, folder: str, name: str) -> str:
@@ -74,7 +76,8 @@ def export_single_csv(df: DataFrame, folder: str, name: str) -> str:
     The report is written by one task, in its own row order, to a new staging
     folder beside the target; the part file is then moved into place and the
     staging folder removed.  Reports are bounded (a few thousand rows at most),
-    so one writer task is the right shape for them.
+    so one writer task is the right shape for them.  Several reports may be
+    exported at once from different threads.
     """
     spark = df.sparkSession
     tables = os.path.join(folder, "tables")
@@ -82,18 +85,19 @@ def export_single_csv(df: DataFrame, folder: str, name: str) -> str:
     target = os.path.join(tables, f"{name}.csv")
     df.coalesce(1).write.options(**CSV_WRITE_OPTIONS).csv(staging)
     jvm, fs, staging_path, conf = _hadoop_fs(spark, staging)
-    parts = [s.getPath() for s in fs.listStatus(staging_path)
-             if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    target_path = jvm.org.apache.hadoop.fs.Path(target)
-    # Only the report file itself lands in tables/, no checksum side file.
-    fs.setWriteChecksum(False)
     try:
+        parts = [s.getPath() for s in fs.listStatus(staging_path)
+                 if s.getPath().getName().startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+        # Only the report file itself lands in tables/, no checksum side file;
+        # the setting belongs to this private file system instance.
+        fs.setWriteChecksum(False)
+        target_path = jvm.org.apache.hadoop.fs.Path(target)
         jvm.org.apache.hadoop.fs.FileUtil.copy(fs, parts[0], fs, target_path, True, True, conf)
+        fs.delete(staging_path, True)
     finally:
-        fs.setWriteChecksum(True)
-    fs.delete(staging_path, True)
+        fs.close()
     return target
 
 

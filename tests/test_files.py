@@ -121,3 +121,12 @@ def test_csv_input_with_spreadsheet_headers(spark):
     assert rows[0]["login_ts"] == dt.datetime(2020, 2, 3, 12, 43, 30, 772000)
     assert rows[0]["user_agent"] == "Mozilla/5.0, like Gecko"
     assert rows[1]["is_account_takeover"] is True
+
+
+def test_concurrent_exports_leave_only_report_files(spark):
+    from concurrent.futures import ThreadPoolExecutor
+    out = tempfile.mkdtemp(prefix="loginlens-report-")
+    reports = {f"r{i}": spark.range(0, 50 + i).withColumnRenamed("id", "n") for i in range(12)}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        list(pool.map(lambda item: export_single_csv(item[1], out, item[0]), reports.items()))
+    assert sorted(os.listdir(os.path.join(out, "tables"))) == sorted(f"{n}.csv" for n in reports)
