@@ -70,6 +70,8 @@ class UpsertLog:
             current.write.mode("overwrite").parquet(os.path.join(self._compacted, f"upto={batch_id}"))
 
     def _current_up_to(self, spark: SparkSession, last: int | None) -> DataFrame:
+        if not _numbered_folders(spark, self._log, "batch_id"):
+            raise RuntimeError(f"no micro-batch has been written to {self.path} yet")
         snapshots = [s for s in _numbered_folders(spark, self._compacted, "upto")
                      if last is None or s < last]
         log = spark.read.parquet(self._log)
@@ -99,6 +101,9 @@ class SnapshotLog:
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The report published by the latest batch, in its published order."""
-        last = _numbered_folders(spark, self.path, "batch_id")[-1]
+        batches = _numbered_folders(spark, self.path, "batch_id")
+        if not batches:
+            raise RuntimeError(f"no micro-batch has been written to {self.path} yet")
+        last = batches[-1]
         published = spark.read.parquet(os.path.join(self.path, f"batch_id={last}"))
         return published.orderBy("_position").drop("_position")

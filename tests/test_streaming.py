@@ -195,3 +195,12 @@ def test_hourly_windows_follow_wall_clock_in_any_session_zone(spark, data_root):
         assert windows.count() > 0 and misaligned.count() == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_result_before_any_batch_fails_clearly(spark):
+    from loginlens.streaming.sinks import SnapshotLog, UpsertLog
+    empty = tempfile.mkdtemp(prefix="loginlens-stream-")
+    with pytest.raises(RuntimeError, match="no micro-batch"):
+        UpsertLog(empty, ["k"]).current(spark)
+    with pytest.raises(RuntimeError, match="no micro-batch"):
+        SnapshotLog(empty, None).current(spark)
