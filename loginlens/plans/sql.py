@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference statements of the jobs.
+"""SQL building blocks shared by the expected-result statements of the jobs.
 
 The statements are written for DuckDB over views named like the raw tables;
 they restate what each job returns and serve as its test oracle.

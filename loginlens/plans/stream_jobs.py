@@ -111,7 +111,7 @@ def stream_takeover_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # After a stream has caught up, its result equals the batch job's over the
-# whole table, so the batch statements are its reference.
+# whole table, so the batch statements state its expected result.
 
 STREAM_LOGINS_PER_MINUTE_SQL = _session.LOGINS_PER_MINUTE_SQL
 STREAM_LOGINS_PER_DAY_SQL = _session.LOGINS_PER_DAY_SQL
