@@ -25,10 +25,18 @@ DEFAULT_MERGE_BUCKETS = 64
 
 
 def approx_distinct(df: DataFrame, key: str, value: str, alias: str,
-                    lg_k: int = DEFAULT_LG_K) -> DataFrame:
-    """Estimated number of distinct non-null ``value`` per ``key`` (null key is a group)."""
-    sketch = F.hll_sketch_agg(F.col(value), lg_k)
-    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).alias(alias))
+                    lg_k: int = DEFAULT_LG_K,
+                    merge_buckets: int = DEFAULT_MERGE_BUCKETS) -> DataFrame:
+    """Estimated number of distinct non-null ``value`` per ``key`` (null key is a group).
+
+    Sketches are built per task and merged in two levels, first per key and
+    group of tasks, then per key, so a key holding a large share of the rows
+    never has one sketch per input split merged in a single task.
+    """
+    bucket = F.pmod(F.spark_partition_id(), F.lit(merge_buckets)).alias("_bucket")
+    partial = df.groupBy(key, bucket).agg(F.hll_sketch_agg(F.col(value), lg_k).alias("sketch"))
+    return partial.groupBy(key).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(alias))
 
 
 def approx_top_values(df: DataFrame, column: str, k: int = 10,
