@@ -79,11 +79,12 @@ def attack_rate_by_org(activity: DataFrame) -> DataFrame:
 def unmatched_asn_logins(logins: DataFrame, named: DataFrame) -> DataFrame:
     """Login ASNs no parsed, named registry row covers, with their login counts.
 
-    Logins are counted per ASN first; the anti join then runs on one row per
-    ASN, so a hot ASN never reaches the join as millions of rows.
+    The registry side is broadcast after its size is checked, so the anti
+    join is a filter inside each scan task and a hot ASN never moves as raw
+    rows; logins are then counted per ASN with a map-side partial step.
     """
     per_asn = logins.groupBy("asn").agg(F.count("*").alias("logins"))
-    covered = named.where(F.col("asn").isNotNull()).select("asn")
+    covered = bounded_broadcast(registry_lookup(named, ()).distinct())
     return (per_asn.join(covered, "asn", "left_anti")
             .orderBy(F.col("logins").desc(), F.col("asn").asc()))
 
