@@ -25,7 +25,7 @@ from loginlens.sources import (
     write_csv_folder, write_spread,
 )
 from loginlens.sources.tables import (
-    ASN_DETAILS_SCHEMA, CLASSIFICATION_SCHEMA, SESSION_SCHEMA, SOURCE_SCHEMA,
+    ASN_DETAILS_SCHEMA, CLASSIFICATION_SCHEMA, CSV_READ_OPTIONS, SESSION_SCHEMA, SOURCE_SCHEMA,
 )
 
 SESSION_VIEW = "session"
@@ -35,11 +35,19 @@ SPREAD_FILES = 10
 
 # --- command-line jobs ------------------------------------------------------
 
+def _is_csv(path: str) -> bool:
+    return path.rstrip("/").lower().endswith(".csv")
+
+
 def run_health_check(spark: SparkSession, input_path: str, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Check the 16 login columns and their types, then return a preview of ``rows`` rows."""
-    fmt = "csv" if input_path.lower().endswith(".csv") else "parquet"
-    if fmt == "csv":
-        table = read_login_attempts(spark, input_path, fmt)
+    """Check the 16 login columns and their types, then return a preview of ``rows`` rows.
+
+    A Parquet table is checked against its stored types.  A CSV file has no
+    types, so only its header is checked; it is then read with the declared
+    types.
+    """
+    if _is_csv(input_path):
+        table = read_login_attempts(spark, input_path, "csv")
     else:
         table = spark.read.parquet(input_path)
     check_columns(table, LOGIN_ATTEMPTS_SCHEMA)
@@ -48,9 +56,15 @@ def run_health_check(spark: SparkSession, input_path: str, rows: int = PREVIEW_R
 
 def run_repartition(spark: SparkSession, n: int, input_path: str, output_path: str,
                     fmt: str = "parquet") -> None:
-    """Spread a table over ``n`` files with no key, replacing ``output_path``."""
-    write_spread(spark.read.parquet(input_path) if not input_path.lower().endswith(".csv")
-                 else spark.read.options(header=True).csv(input_path), output_path, n, fmt)
+    """Spread a table over ``n`` files with no key, replacing ``output_path``.
+
+    Every column is copied as stored (CSV input as text).
+    """
+    if _is_csv(input_path):
+        source = spark.read.options(**CSV_READ_OPTIONS).csv(input_path)
+    else:
+        source = spark.read.parquet(input_path)
+    write_spread(source, output_path, n, fmt)
 
 
 def run_normalize_session(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
