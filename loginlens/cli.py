@@ -11,7 +11,7 @@ Jobs:
   validate INPUT OUTPUT                    split into valid rows and a quarantine
   session_reports INPUT OUTPUT             four report files under OUTPUT/tables
   network_reports INPUT ASN OUTPUT         five report files under OUTPUT/tables
-  takeover_model INPUT                     train, evaluate and print five metrics
+  takeover_model INPUT [--save MODEL]      train, evaluate and print five metrics
   word_count INPUT                         print (word, count) pairs
   full_run INPUT ASN OUTPUT                intermediate tables, nine reports, metrics
   stream JOB INPUT OUTPUT CHECKPOINT       run a streaming job (see below)
@@ -57,7 +57,9 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("input_path")
         p.add_argument("asn_path")
         p.add_argument("output_path")
-    jobs.add_parser("takeover_model").add_argument("input_path")
+    model = jobs.add_parser("takeover_model")
+    model.add_argument("input_path")
+    model.add_argument("--save", dest="model_path", help="save the fitted pipeline here")
     stream = jobs.add_parser("stream")
     stream.add_argument("stream_job")
     stream.add_argument("input_path")
@@ -113,7 +115,7 @@ def _run(spark, args) -> int:
     elif job == "network_reports":
         report_jobs.run_network_reports(spark, args.input_path, args.asn_path, args.output_path)
     elif job == "takeover_model":
-        model_jobs.run_takeover_model(spark, args.input_path)
+        model_jobs.run_takeover_model(spark, args.input_path, args.model_path)
     elif job == "word_count":
         for row in words.word_count(read_text_lines(spark, args.input_path)).toLocalIterator():
             print(f"({row['word']},{row['n']})")

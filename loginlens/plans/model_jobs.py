@@ -48,9 +48,15 @@ def _test_scores(fitted, compact: DataFrame) -> DataFrame:
     return model.score_compact(fitted, compact.where(~F.col("train")))
 
 
-def takeover_report(rows: DataFrame) -> DataFrame:
-    """One row: split sizes, confusion counts on the test rows and the five metrics."""
+def takeover_report(rows: DataFrame, save_to: str | None = None) -> DataFrame:
+    """One row: split sizes, confusion counts on the test rows and the five metrics.
+
+    With ``save_to`` the fitted pipeline (indexes, assembler, regression) is
+    saved there, replacing what is there, for scoring streams to load.
+    """
     fitted, compact = fit_compact(rows)
+    if save_to:
+        fitted.write().overwrite().save(save_to)
     scores = _test_scores(fitted, compact).persist()
     try:
         sizes = compact.agg(
@@ -70,10 +76,12 @@ def takeover_report(rows: DataFrame) -> DataFrame:
         "weighted_recall double")
 
 
-def run_takeover_model(spark: SparkSession, input_path: str) -> DataFrame:
-    """Train and evaluate from a raw login table, printing the five metrics."""
+def run_takeover_model(spark: SparkSession, input_path: str,
+                       model_path: str | None = None) -> DataFrame:
+    """Train and evaluate from a raw login table, printing the five metrics;
+    optionally save the fitted pipeline to ``model_path``."""
     rows = normalize.ml_preprocess(staging.clean_logins(read_login_attempts(spark, input_path)))
-    report = takeover_report(rows)
+    report = takeover_report(rows, save_to=model_path)
     row = report.first()
     print(f"AUC: {row['auc']}")
     print(f"ACC: {row['accuracy']}")

@@ -59,3 +59,18 @@ def test_stream_resumes_from_checkpoint(spark, data_root):
     cli.run(spark, args)
     commits = os.listdir(os.path.join(work, "ckpt", "commits"))
     assert sorted(c for c in commits if c.isdigit()) == ["0", "1"]
+
+
+def test_saved_model_scores_a_stream(spark, data_root, capsys):
+    src = os.path.join(folder(data_root, "sf0.01"), "login_attempts.parquet")
+    work = tempfile.mkdtemp(prefix="loginlens-cli-")
+    model_path = os.path.join(work, "model")
+    cli.run(spark, ["takeover_model", src, "--save", model_path])
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    os.link(src, os.path.join(inbox, "a.parquet"))
+    cli.run(spark, ["stream", "takeover_scoring", inbox, os.path.join(work, "scores"),
+                    os.path.join(work, "ckpt"), "--model", model_path])
+    scores = spark.read.parquet(os.path.join(work, "scores"))
+    assert scores.count() == spark.read.parquet(src).count()
+    assert scores.where("probability <= 0 OR probability >= 1").count() == 0
