@@ -111,3 +111,40 @@ def test_salted_join_equals_broadcast_join(spark, data_root):
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan or "_salt" in plan
     assert rows_of(salted) == rows_of(broadcast)
+
+
+def test_salting_spreads_a_hot_asn_over_tasks(spark):
+    from pyspark.sql import functions as F
+    from loginlens.operators import enrich
+    from tests.conftest import rows_of
+    # Made-up skew: one ASN carries a third of 3,000 rows.
+    sources = spark.range(0, 3000).select(
+        F.col("id").alias("login_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(64512)).otherwise(F.col("id") % 50 + 64513).alias("asn"),
+        (F.col("id") % 10 == 0).alias("is_attack_ip"), F.lit(False).alias("is_account_takeover"),
+        F.lit("mobile").alias("device_type"), F.lit("Chrome").alias("browser_name"),
+        F.lit("Android").alias("os_name"))
+    named = spark.createDataFrame([(64512, "Hosting", "h.example"), (64513, "Telco", "t.example")],
+                                  "asn bigint, name string, domain string")
+    plain = enrich.enrich_with_asn(sources, named)
+    # Keep the shuffle layout visible: no run-time coalescing or broadcast.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        salted = enrich.enrich_with_asn(sources, named, broadcast_rows=0, salts=8)
+        assert rows_of(salted) == rows_of(plain)
+        tasks = (salted.where(F.col("asn") == 64512)
+                 .select(F.spark_partition_id().alias("task")).distinct().count())
+        unsalted = (sources.join(named, "asn", "left").where(F.col("asn") == 64512)
+                    .select(F.spark_partition_id().alias("task")).distinct().count())
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert unsalted == 1 and tasks > 1
