@@ -58,3 +58,14 @@ def test_session_reports_share_one_aggregation(spark, data_root):
     counts = session_reports.session_report_counts(inputs.sessions(spark, folder(data_root, "sf0.001")))
     plan = plan_of(counts)
     assert plan.count("FileScan") == 1 and "Expand" in plan
+
+
+def test_classifier_compaction_is_one_scan_and_one_aggregation(spark, data_root):
+    from loginlens.operators import model
+    from loginlens.plans import inputs
+    compact = model.compact_rows(inputs.classification(spark, folder(data_root, "sf0.001")))
+    plan = plan_of(compact)
+    assert plan.count("FileScan") == 1
+    assert "HashAggregate" in plan and "EvalPython" not in plan
+    scan = plan[plan.index("ReadSchema"):].split("\n")[0]
+    assert "user_agent" not in scan and "ip_address" not in scan
