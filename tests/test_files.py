@@ -111,10 +111,10 @@ def test_csv_input_with_spreadsheet_headers(spark):
         fh.write("index,Login Timestamp,User ID,Round-Trip Time [ms],IP Address,Country,Region,"
                  "City,ASN,User Agent String,Browser Name and Version,OS Name and Version,"
                  "Device Type,Login Successful,Is Attack IP,Is Account Takeover\n")
-        fh.write('0,2020-02-03 12:43:30.772,-4324475583306591935,,10.0.65.171,NO,-,-,29695,'
+        fh.write('0,2020-02-03 12:43:30.772,1001,,192.0.2.10,NO,-,-,64512,'
                  '"Mozilla/5.0, like Gecko",Firefox 20.0.0.1618,Android 2.3.3.2672,mobile,'
                  'False,False,False\n')
-        fh.write("1,2020-02-03 12:43:43.549,-4324475583306591935,,194.87.207.6,AU,-,-,60117,"
+        fh.write("1,2020-02-03 12:43:43.549,1001,,198.51.100.6,AU,-,-,64513,"
                  "agent,Chrome Mobile 46.0.2490,iOS 9.3.1,mobile,True,False,True\n")
     rows = read_login_attempts(spark, path).orderBy("login_id").collect()
     assert [r["login_id"] for r in rows] == [0, 1]
