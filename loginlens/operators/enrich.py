@@ -28,36 +28,51 @@ from pyspark.sql import functions as F
 from loginlens.operators.normalize import SOURCE_COLUMNS
 
 # Largest lookup broadcast to every executor: a million ASN rows of
-# (asn, name, domain) stay well under a hundred megabytes.
+# (asn, name, domain) stay well under a hundred megabytes.  A session can
+# override it with the setting below.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS_SETTING = "loginlens.join.broadcastRows"
 
 ENRICHED_COLUMNS = SOURCE_COLUMNS + ("name", "domain")
 
-# Buckets a hot ASN's logins are spread over when the registry is not broadcast.
+# Buckets a hot ASN's logins are spread over when the registry is not broadcast;
+# a session can override it with the setting below.
 DEFAULT_SALTS = 32
+SALTS_SETTING = "loginlens.join.salts"
 
 
-def fits_broadcast(lookup: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """Whether ``lookup`` holds at most ``broadcast_rows`` rows.
+def _setting(df: DataFrame, key: str, default: int) -> int:
+    return int(df.sparkSession.conf.get(key, str(default)))
+
+
+def fits_broadcast(lookup: DataFrame, broadcast_rows: int | None = None) -> bool:
+    """Whether ``lookup`` holds at most ``broadcast_rows`` rows (default: the
+    session's ``loginlens.join.broadcastRows``, else a million).
 
     Counting runs one small job over the lookup table only; it is what makes
     a broadcast safe when the registry is larger than expected.
     """
+    if broadcast_rows is None:
+        broadcast_rows = _setting(lookup, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS)
     return broadcast_rows > 0 and lookup.count() <= broadcast_rows
 
 
-def bounded_broadcast(lookup: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(lookup: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
     """``lookup`` marked for broadcast when it holds at most ``broadcast_rows`` rows."""
     return F.broadcast(lookup) if fits_broadcast(lookup, broadcast_rows) else lookup
 
 
-def salted_left_join(facts: DataFrame, lookup: DataFrame, key: str, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Left outer equi-join on ``key`` with every key spread over ``salts`` buckets.
+def salted_left_join(facts: DataFrame, lookup: DataFrame, key: str,
+                     salts: int | None = None) -> DataFrame:
+    """Left outer equi-join on ``key`` with every key spread over ``salts`` buckets
+    (default: the session's ``loginlens.join.salts``, else 32).
 
     A fact row's bucket is a hash of all its columns, so retried tasks put it
     in the same bucket; lookup rows are repeated once per bucket.  Matches and
     multiplicities equal those of the plain join.
     """
+    if salts is None:
+        salts = _setting(facts, SALTS_SETTING, DEFAULT_SALTS)
     salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salts)))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_facts.join(salted_lookup, [key, "_salt"], "left").drop("_salt")
@@ -69,8 +84,7 @@ def registry_lookup(named: DataFrame, columns=("name", "domain")) -> DataFrame:
 
 
 def enrich_with_asn(sources: DataFrame, named: DataFrame,
-                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                    salts: int = DEFAULT_SALTS) -> DataFrame:
+                    broadcast_rows: int | None = None, salts: int | None = None) -> DataFrame:
     """Left outer join of source rows to named registry rows on ASN.
 
     Each source row pairs with every registry row of equal ASN; a row without
@@ -85,8 +99,8 @@ def enrich_with_asn(sources: DataFrame, named: DataFrame,
 
 
 def enrich_with_asn_unique(sources: DataFrame, unique_registry: DataFrame,
-                           broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                           salts: int = DEFAULT_SALTS) -> DataFrame:
+                           broadcast_rows: int | None = None,
+                           salts: int | None = None) -> DataFrame:
     """Like ``enrich_with_asn`` over a registry with one row per ASN: never multiplies rows."""
     return enrich_with_asn(sources, unique_registry, broadcast_rows, salts)
 
@@ -100,7 +114,7 @@ def asn_activity(sources: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 
 
 def org_activity(sources: DataFrame, named: DataFrame, keys: tuple[str, ...] = (),
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 broadcast_rows: int | None = None) -> DataFrame:
     """Per-ASN activity joined to organisation names: ``asn, *keys, name`` and counts.
 
     Equivalent, for every count grouped by name or by ``keys``, to counting

@@ -148,3 +148,17 @@ def test_salting_spreads_a_hot_asn_over_tasks(spark):
             else:
                 spark.conf.set(k, v)
     assert unsalted == 1 and tasks > 1
+
+
+def test_join_settings_come_from_the_session(spark, data_root):
+    from loginlens.operators import enrich
+    from loginlens.plans import inputs
+    from tests.conftest import folder
+    path = folder(data_root, "sf0.001")
+    sources, named = inputs.sources(spark, path), inputs.named_registry(spark, path)
+    spark.conf.set(enrich.BROADCAST_ROWS_SETTING, "0")
+    try:
+        plan = enrich.enrich_with_asn(sources, named)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(enrich.BROADCAST_ROWS_SETTING)
+    assert "_salt" in plan
