@@ -5,10 +5,11 @@ logins and returns a small ordered DataFrame.  With cleaned logins the time
 keys come straight from ``login_ts`` (``hour``, ``minute``, ``dayofyear``);
 with stored session rows they are read from the date and the time-of-day
 text.  Both give the same keys; the first avoids formatting every timestamp
-as text.  All counts are conditional
-aggregates evaluated in a single hash aggregation with a map-side partial
-step, so a report costs one scan of the columns it needs and one small
-shuffle, whatever the skew of the keys.
+as text.
+
+All counts are conditional aggregates evaluated in a single hash aggregation
+with a map-side partial step, so a report costs one scan of the columns it
+needs and one small shuffle, whatever the skew of the keys.
 """
 
 from __future__ import annotations
@@ -24,14 +25,14 @@ from loginlens.operators.ranking import ranked, share_of_rows, top_k
 REPORT_DEVICES = ("mobile", "desktop", "tablet")
 
 
-def _ok():
-    return F.col("login_successful")
-
-
 # Values of the success flag and the count column each one feeds.
 SUCCESS_COLUMNS = ((True, "successful"), (False, "unsuccessful"))
 
 
+def _ok():
+    return F.col("login_successful")
+
+
 def _success_counts():
     return [F.count_if(_ok()).alias("successful"), F.count_if(~_ok()).alias("unsuccessful")]
 
