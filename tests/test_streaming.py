@@ -204,3 +204,58 @@ def test_result_before_any_batch_fails_clearly(spark):
         UpsertLog(empty, ["k"]).current(spark)
     with pytest.raises(RuntimeError, match="no micro-batch"):
         SnapshotLog(empty, None).current(spark)
+
+
+def _batch_equivalents(spark, odd):
+    from loginlens.plans import word_jobs
+    return {
+        "logins_per_day": (lambda i, o, c, **kw: streams.start_logins_per_day(spark, i, o, c, **kw),
+                           lambda o: streams.logins_per_day_result(spark, o),
+                           lambda: session_jobs.logins_per_day(spark, odd)),
+        "attacks_by_os": (lambda i, o, c, **kw: streams.start_attacks_by_os(
+                              spark, i, os.path.join(odd, "asn_registry.parquet"), o, c, **kw),
+                          lambda o: streams.attacks_by_os_result(spark, o),
+                          lambda: network_jobs.attacks_by_os(spark, odd)),
+        "top_orgs_by_attacks": (lambda i, o, c, **kw: streams.start_top_orgs_by_attacks(
+                                    spark, i, os.path.join(odd, "asn_registry.parquet"), o, c, **kw),
+                                lambda o: streams.top_orgs_by_attacks_result(spark, o),
+                                lambda: network_jobs.top_orgs_by_attacks(spark, odd)),
+        "word_count": (lambda i, o, c, **kw: streams.start_word_count(spark, i, o, c, **kw),
+                       lambda o: streams.word_count_result(spark, o),
+                       lambda: word_jobs.word_count(spark, odd)),
+    }
+
+
+@pytest.mark.parametrize("name", ["logins_per_day", "attacks_by_os", "top_orgs_by_attacks",
+                                  "word_count"])
+def test_every_count_stream_survives_restart_and_replay(spark, data_root, parts, name):
+    odd = folder(data_root, "odd")
+    start, result, batch = _batch_equivalents(spark, odd)[name]
+    if name == "word_count":
+        base = tempfile.mkdtemp(prefix="loginlens-stream-lines-")
+        files = _split_into_files(spark, odd, base, "text_lines", PARTS)
+    else:
+        files = parts[1]
+    work = tempfile.mkdtemp(prefix="loginlens-stream-")
+    inbox, out, ckpt = _run_in_two_goes(start, files, work)
+    _forget_last_commit(ckpt)
+    streams.run_to_end(start(inbox, out, ckpt, max_files_per_trigger=1))
+    assert rows_of(result(out)) == rows_of(batch())
+
+
+def test_scoring_stream_writes_each_delivery_once(spark, data_root, parts):
+    from loginlens.plans import inputs
+    from loginlens.plans.model_jobs import fit_compact
+    odd = folder(data_root, "odd")
+    fitted, compact = fit_compact(inputs.classification(spark, odd))
+    compact.unpersist()
+    work = tempfile.mkdtemp(prefix="loginlens-stream-")
+    model_path = os.path.join(work, "model")
+    fitted.write().overwrite().save(model_path)
+    start = lambda i, o, c, **kw: streams.start_takeover_scoring(spark, i, model_path, o, c, **kw)
+    inbox, out, ckpt = _run_in_two_goes(start, parts[1], os.path.join(work, "run"))
+    _forget_last_commit(ckpt)
+    streams.run_to_end(start(inbox, out, ckpt, max_files_per_trigger=1))
+    scored = spark.read.parquet(out)
+    raw = inputs.raw_logins(spark, odd)
+    assert rows_of(scored.select("login_id")) == rows_of(raw.select("login_id"))
