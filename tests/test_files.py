@@ -130,3 +130,13 @@ def test_concurrent_exports_leave_only_report_files(spark):
     with ThreadPoolExecutor(max_workers=6) as pool:
         list(pool.map(lambda item: export_single_csv(item[1], out, item[0]), reports.items()))
     assert sorted(os.listdir(os.path.join(out, "tables"))) == sorted(f"{n}.csv" for n in reports)
+
+
+def test_csv_text_quotes_and_fraction_digits(spark):
+    out = tempfile.mkdtemp(prefix="loginlens-csv-")
+    write_csv_folder(_awkward_logins(spark).coalesce(1), out)
+    text = "".join(open(os.path.join(out, f), encoding="utf-8").read()
+                   for f in sorted(os.listdir(out)) if f.startswith("part-"))
+    assert '"say ""hi"""' in text
+    assert '"a,b"' in text and '"two\nlines"' in text
+    assert "2020-02-29 01:02:03.123456" in text and "2020-02-29 01:02:03.000000" in text
