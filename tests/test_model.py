@@ -132,3 +132,13 @@ def test_compact_evaluation_equals_row_by_row(spark, data_root):
     report = model_jobs.takeover_model(spark, path).first()
     assert report["auc"] == pytest.approx(auc_rows, abs=1e-12)
     assert report["test_rows"] == predictions.count()
+
+
+def test_auc_equals_rank_statistic(spark, data_root):
+    path = folder(data_root, "sf0.01")
+    scores = model_jobs.logreg_predict(spark, path).select("label", "probability").toPandas()
+    ranks = scores["probability"].rank(method="average")
+    pos = int((scores["label"] == 1).sum())
+    neg = len(scores) - pos
+    expected = (ranks[scores["label"] == 1].sum() - pos * (pos + 1) / 2) / (pos * neg)
+    assert model_jobs.eval_auc(spark, path).first()["auc"] == pytest.approx(expected, abs=1e-9)
