@@ -15,6 +15,11 @@ Jobs:
   word_count INPUT                         print (word, count) pairs
   full_run INPUT ASN OUTPUT                intermediate tables, nine reports, metrics
   stream JOB INPUT OUTPUT CHECKPOINT       run a streaming job (see below)
+  query NAME FOLDER [--rows N | --output PATH]
+                                           run any named job over a folder holding
+                                           login_attempts.parquet, asn_registry.parquet
+                                           and text_lines.parquet; show N rows or write
+                                           the whole result as Parquet
 
 INPUT is a Parquet file or folder, or a CSV file with a header.
 
@@ -31,6 +36,7 @@ processes what is available and stops; --every "1 minute" keeps it running.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from loginlens.session import build_session
@@ -70,9 +76,32 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="processing-time trigger, e.g. '1 minute'")
     stream.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
     jobs.add_parser("word_count").add_argument("input_path")
+    query = jobs.add_parser("query")
+    query.add_argument("name")
+    query.add_argument("folder")
+    query.add_argument("--rows", type=int, default=20)
+    query.add_argument("--output", dest="output_path")
     return parser
 
 
+def find_job(name: str):
+    """The job ``name(spark, folder)`` from the plan modules."""
+    from loginlens.plans import (
+        model_jobs, network_jobs, report_jobs, session_jobs, staging_jobs, stream_jobs, word_jobs,
+    )
+    candidates = {"session_reports": report_jobs.session_reports_job,
+                  "network_reports": report_jobs.network_reports_job}
+    if name in candidates:
+        return candidates[name]
+    for module in (session_jobs, network_jobs, staging_jobs, model_jobs, word_jobs,
+                   report_jobs, stream_jobs):
+        job = getattr(module, name, None)
+        if (callable(job) and not name.startswith("_")
+                and list(inspect.signature(job).parameters) == ["spark", "folder"]):
+            return job
+    raise SystemExit(f"unknown job {name!r}")
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"loginlens-{args.job}", master=args.master)
@@ -123,6 +152,12 @@ def _run(spark, args) -> int:
         report_jobs.run_full(spark, args.input_path, args.asn_path, args.output_path).show()
     elif job == "stream":
         return _run_stream(spark, args)
+    elif job == "query":
+        result = find_job(args.name)(spark, args.folder)
+        if args.output_path:
+            result.write.mode("overwrite").parquet(args.output_path)
+        else:
+            result.show(args.rows, truncate=False)
     return 0
 
 

@@ -74,3 +74,13 @@ def test_saved_model_scores_a_stream(spark, data_root, capsys):
     scores = spark.read.parquet(os.path.join(work, "scores"))
     assert scores.count() == spark.read.parquet(src).count()
     assert scores.where("probability <= 0 OR probability >= 1").count() == 0
+
+
+def test_query_runs_named_jobs(spark, data_root, capsys):
+    path = folder(data_root, "sf0.001")
+    cli.run(spark, ["query", "top_orgs_by_attacks", path])
+    out = capsys.readouterr().out
+    assert "attack_logins" in out and len([l for l in out.splitlines() if l.startswith("|")]) == 6
+    target = os.path.join(tempfile.mkdtemp(prefix="loginlens-cli-"), "countries")
+    cli.run(spark, ["query", "session_reports", path, "--output", target])
+    assert spark.read.parquet(target).select("report").distinct().count() == 4
