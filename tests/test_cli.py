@@ -84,3 +84,27 @@ def test_query_runs_named_jobs(spark, data_root, capsys):
     target = os.path.join(tempfile.mkdtemp(prefix="loginlens-cli-"), "countries")
     cli.run(spark, ["query", "session_reports", path, "--output", target])
     assert spark.read.parquet(target).select("report").distinct().count() == 4
+
+
+def test_every_writing_command(spark, data_root):
+    base = folder(data_root, "sf0.001")
+    logins = os.path.join(base, "login_attempts.parquet")
+    registry = os.path.join(base, "asn_registry.parquet")
+    work = tempfile.mkdtemp(prefix="loginlens-cli-")
+    runs = {
+        "normalize_source": ["normalize_source", logins],
+        "normalize_asn": ["normalize_asn", registry],
+        "ml_preprocess": ["ml_preprocess", logins],
+        "validate": ["validate", logins],
+        "session_reports": ["session_reports", logins],
+        "network_reports": ["network_reports", logins, registry],
+        "full_run": ["full_run", logins, registry],
+    }
+    for name, args in runs.items():
+        out = os.path.join(work, name)
+        assert cli.run(spark, args + [out]) == 0
+        assert os.listdir(out), name
+    assert sorted(os.listdir(os.path.join(work, "network_reports", "tables"))) == sorted(
+        f"{n}.csv" for n in ("top_orgs_by_logins", "top_orgs_by_attacks", "top_orgs_by_takeovers",
+                             "takeovers_by_os", "attacks_by_os"))
+    assert len(os.listdir(os.path.join(work, "full_run", "tables"))) == 9
