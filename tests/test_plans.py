@@ -69,3 +69,29 @@ def test_classifier_compaction_is_one_scan_and_one_aggregation(spark, data_root)
     assert "HashAggregate" in plan and "EvalPython" not in plan
     scan = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "user_agent" not in scan and "ip_address" not in scan
+
+
+def _all_jobs():
+    import inspect
+    from loginlens.plans import (
+        model_jobs, network_jobs, report_jobs, session_jobs, staging_jobs, stream_jobs, word_jobs,
+    )
+    jobs = {}
+    for module in (session_jobs, network_jobs, staging_jobs, model_jobs, word_jobs,
+                   report_jobs, stream_jobs):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if (fn.__module__ == module.__name__ and not name.startswith("_")
+                    and list(inspect.signature(fn).parameters) == ["spark", "folder"]):
+                jobs[name] = fn
+    return jobs
+
+
+ALL_JOBS = _all_jobs()
+
+
+@pytest.mark.parametrize("name", sorted(ALL_JOBS))
+def test_no_cross_join_or_python_anywhere(spark, data_root, name):
+    df = ALL_JOBS[name](spark, folder(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "PythonUDF"):
+        assert forbidden not in plan
