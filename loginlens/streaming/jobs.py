@@ -3,8 +3,9 @@
 Each ``start_*`` function starts a query reading logins (or text lines) from
 ``input_path`` and returns the ``StreamingQuery``; ``trigger`` defaults to
 processing everything available and stopping (``availableNow``), and a
-``processingTime`` trigger keeps the job running.  The matching ``*_result``
-function reads the current result from the output folder.
+``processingTime`` trigger keeps the job running (call ``release`` after
+stopping it).  The matching ``*_result`` function reads the current result
+from the output folder.
 
 Aggregations keep their state in the checkpoint folder (RocksDB state store
 when the session uses the library's settings), without a watermark, so a
@@ -36,13 +37,27 @@ def _wall_clock(instant: str):
     return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH_NTZ})")
 
 
+# Tables a running query keeps in memory (the fixed registry), by query id.
+_HELD: dict[str, list[DataFrame]] = {}
+
+
 def _start(df: DataFrame, mode: str, checkpoint: str, trigger: dict | None,
-           batch_writer=None, path: str | None = None) -> StreamingQuery:
+           batch_writer=None, path: str | None = None, held=()) -> StreamingQuery:
     writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or DEFAULT_TRIGGER)))
     if batch_writer is not None:
-        return writer.foreachBatch(batch_writer).start()
-    return writer.format("parquet").option("path", path).start()
+        query = writer.foreachBatch(batch_writer).start()
+    else:
+        query = writer.format("parquet").option("path", path).start()
+    if held:
+        _HELD[query.id] = list(held)
+    return query
+
+
+def release(query: StreamingQuery) -> None:
+    """Drop the tables a stopped query kept in memory (its fixed registry)."""
+    for table in _HELD.pop(query.id, []):
+        table.unpersist()
 
 
 def _clean_stream(spark, path, max_files):
@@ -59,8 +74,10 @@ def _fixed_registry(spark: SparkSession, registry_path: str) -> DataFrame:
 
 
 def _enriched_stream(spark, logins_path, registry_path, max_files):
+    """Enriched source rows and the fixed registry table they are joined to."""
     sources = normalize.normalize_source(_clean_stream(spark, logins_path, max_files))
-    return enrich.enrich_with_asn(sources, _fixed_registry(spark, registry_path))
+    registry = _fixed_registry(spark, registry_path)
+    return enrich.enrich_with_asn(sources, registry), registry
 
 
 # --- session counts -----------------------------------------------------------
@@ -107,10 +124,10 @@ def start_top_orgs_by_attacks(spark, logins_path, registry_path, output, checkpo
                               trigger=None, max_files_per_trigger=None, k: int = 5) -> StreamingQuery:
     """Activity per organisation in complete mode (one row per name, a bounded set);
     every batch publishes the finished top ``k``."""
-    enriched = _enriched_stream(spark, logins_path, registry_path, max_files_per_trigger)
+    enriched, registry = _enriched_stream(spark, logins_path, registry_path, max_files_per_trigger)
     activity = enrich.activity_from_enriched(enriched, keys=())
     log = SnapshotLog(output, lambda batch: network_reports.top_orgs_by_attacks(batch, k))
-    return _start(activity, "complete", checkpoint, trigger, log.write)
+    return _start(activity, "complete", checkpoint, trigger, log.write, held=[registry])
 
 
 def top_orgs_by_attacks_result(spark: SparkSession, output: str) -> DataFrame:
@@ -119,9 +136,10 @@ def top_orgs_by_attacks_result(spark: SparkSession, output: str) -> DataFrame:
 
 def _start_os_counts(spark, logins_path, registry_path, output, checkpoint, trigger,
                      max_files, flag, measure) -> StreamingQuery:
-    enriched = _enriched_stream(spark, logins_path, registry_path, max_files)
+    enriched, registry = _enriched_stream(spark, logins_path, registry_path, max_files)
     counts = enriched.where(F.col(flag)).groupBy("os_name").agg(F.count("*").alias(measure))
-    return _start(counts, "update", checkpoint, trigger, UpsertLog(output, ["os_name"]).write)
+    return _start(counts, "update", checkpoint, trigger, UpsertLog(output, ["os_name"]).write,
+                  held=[registry])
 
 
 def start_takeovers_by_os(spark, logins_path, registry_path, output, checkpoint, trigger=None,
@@ -162,14 +180,15 @@ def start_hourly_org_attacks(spark, logins_path, registry_path, output, checkpoi
     attacks = (logins.withColumn("event_ts", F.timestamp_micros(wall_micros))
                .withWatermark("event_ts", lateness).where(F.col("is_attack_ip"))
                .select("event_ts", "asn"))
-    lookup = _fixed_registry(spark, registry_path).select("asn", "name")
+    registry = _fixed_registry(spark, registry_path)
+    lookup = registry.select("asn", "name")
     joined = attacks.join(enrich.bounded_broadcast(lookup), "asn", "left")
     counts = (joined.groupBy(F.window("event_ts", "1 hour").alias("w"), "name")
               .agg(F.count("*").alias("attack_logins"))
               .select(_wall_clock("w.start").alias("window_start"),
                       _wall_clock("w.end").alias("window_end"),
                       "name", "attack_logins"))
-    return _start(counts, "append", checkpoint, trigger, path=output)
+    return _start(counts, "append", checkpoint, trigger, path=output, held=[registry])
 
 
 def hourly_org_attacks_result(spark: SparkSession, output: str) -> DataFrame:
@@ -217,7 +236,11 @@ def word_count_result(spark: SparkSession, output: str) -> DataFrame:
 
 
 def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to finish; re-raise its failure."""
-    query.awaitTermination()
+    """Wait for an ``availableNow`` query to finish, release what it held in
+    memory, and re-raise its failure."""
+    try:
+        query.awaitTermination()
+    finally:
+        release(query)
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")

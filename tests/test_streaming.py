@@ -259,3 +259,16 @@ def test_scoring_stream_writes_each_delivery_once(spark, data_root, parts):
     scored = spark.read.parquet(out)
     raw = inputs.raw_logins(spark, odd)
     assert rows_of(scored.select("login_id")) == rows_of(raw.select("login_id"))
+
+
+def test_finished_stream_releases_its_fixed_registry(spark, data_root):
+    odd = folder(data_root, "odd")
+    work = tempfile.mkdtemp(prefix="loginlens-stream-")
+    query = streams.start_attacks_by_os(spark, os.path.join(odd, "login_attempts.parquet"),
+                                        os.path.join(odd, "asn_registry.parquet"),
+                                        os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    held = list(streams._HELD.get(query.id, []))
+    assert held and held[0].storageLevel.useMemory
+    streams.run_to_end(query)
+    assert query.id not in streams._HELD
+    assert not held[0].storageLevel.useMemory
