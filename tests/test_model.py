@@ -142,3 +142,21 @@ def test_auc_equals_rank_statistic(spark, data_root):
     neg = len(scores) - pos
     expected = (ranks[scores["label"] == 1].sum() - pos * (pos + 1) / 2) / (pos * neg)
     assert model_jobs.eval_auc(spark, path).first()["auc"] == pytest.approx(expected, abs=1e-9)
+
+
+def test_unseen_categories_get_one_extra_index(spark, data_root):
+    rows = inputs.classification(spark, folder(data_root, "sf0.01"))
+    fitted, compact = model_jobs.fit_compact(rows)
+    compact.unpersist()
+    indexer = fitted.stages[0]
+    countries, devices = indexer.labelsArray
+    # A made-up login from a country and device never seen when fitting.
+    fresh = spark.createDataFrame(
+        [(1, "ZZ-unseen", 64512, "holo-lens", True, False, None)],
+        "login_id bigint, country string, asn bigint, device_type string, "
+        "login_successful boolean, is_attack_ip boolean, is_account_takeover boolean")
+    indexed = indexer.transform(fresh).first()
+    assert indexed["country_index"] == float(len(countries))
+    assert indexed["device_type_index"] == float(len(devices))
+    scored = model.score_rows(fitted, fresh).first()
+    assert 0.0 < scored["probability"] < 1.0
