@@ -84,3 +84,25 @@ def test_word_counts_agree_with_python_split(spark, lines):
     assert stats["words"] == sum(expected.values())
     assert stats["empty_words"] == expected.get("", 0)
     assert stats["null_lines"] == sum(1 for line in lines if line is None)
+
+
+def test_reports_do_not_depend_on_partitioning(spark, data_root):
+    from loginlens.operators import model
+    from loginlens.plans import inputs
+    from tests.conftest import folder
+    path = folder(data_root, "odd")
+    logins = inputs.logins(spark, path)
+    named = inputs.named_registry(spark, path)
+    layouts = [logins.coalesce(1), logins.repartition(7), logins.repartition(3, "country")]
+    results = []
+    for layout in layouts:
+        sources = normalize.normalize_source(layout)
+        activity = enrich.org_activity(sources, named, ("os_name",))
+        results.append([
+            rows_of(session_reports.logins_per_minute(layout)),
+            rows_of(session_reports.top_countries(layout)),
+            rows_of(network_reports.top_orgs_by_attacks(activity)),
+            rows_of(network_reports.takeovers_by_os(activity)),
+            rows_of(model.category_index(normalize.ml_preprocess(layout))),
+        ])
+    assert results[0] == results[1] == results[2]
