@@ -59,3 +59,33 @@ def approx_top_values(df: DataFrame, column: str, k: int = 10,
     return (summary.select(F.explode("items").alias("c"))
             .select(F.col("c.item").alias(column), F.col("c.count").cast("bigint").alias(alias))
             .orderBy(*ranked(alias, column)).limit(k))
+
+
+# Items kept by each quantile sketch; the rank error is about 1.65 / k**0.965,
+# a little over 0.2% for k = 1000.
+DEFAULT_QUANTILE_K = 1000
+
+
+def approx_quantiles(df: DataFrame, key: str, value: str, quantiles: dict[str, float],
+                     k: int = DEFAULT_QUANTILE_K,
+                     merge_buckets: int = DEFAULT_MERGE_BUCKETS) -> DataFrame:
+    """Per ``key``: all rows (``rows``), rows with a value (``measured``), and the
+    estimated quantiles of the integer column ``value``, named by ``quantiles``.
+
+    KLL sketches are built per task and merged in two levels like the other
+    sketches, so memory stays bounded whatever the size of a group.  A group
+    without any value gets null quantiles.
+    """
+    bucket = F.pmod(F.spark_partition_id(), F.lit(merge_buckets)).alias("_bucket")
+    number = F.col(value).cast("bigint")
+    partial = df.groupBy(key, bucket).agg(
+        F.count("*").alias("rows"), F.count(number).alias("measured"),
+        F.expr(f"kll_sketch_agg_bigint(CAST(`{value}` AS BIGINT), {k})").alias("sketch"))
+    merged = partial.groupBy(key).agg(
+        F.sum("rows").alias("rows"), F.sum("measured").alias("measured"),
+        F.expr("kll_merge_agg_bigint(sketch)").alias("sketch"))
+    return merged.select(
+        key, "rows", "measured",
+        *[F.when(F.col("measured") > 0,
+                 F.expr(f"kll_sketch_get_quantile_bigint(sketch, {q})")).alias(name)
+          for name, q in quantiles.items()])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loginlens.operators import session_reports as reports
+from loginlens.operators import sketches
 from loginlens.plans import inputs
 from loginlens.plans.sql import CLEAN_LOGINS_SQL, SESSIONS_SQL
 
@@ -53,6 +54,20 @@ def users_with_most_failures(spark: SparkSession, folder: str) -> DataFrame:
     return reports.users_with_most_failures(inputs.raw_logins(spark, folder))
 
 
+# Round-trip quantiles reported per country.
+ROUND_TRIP_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
+
+
+def round_trip_percentiles_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country: logins, logins with a measured round-trip time, and its
+    estimated 50th, 90th and 99th percentiles.  Round-trip times far from a
+    country's usual ones point at proxies and anonymising networks."""
+    quantiles = sketches.approx_quantiles(inputs.logins(spark, folder), "country",
+                                          "round_trip_ms", ROUND_TRIP_QUANTILES)
+    return quantiles.withColumnRenamed("rows", "logins").withColumnRenamed(
+        "measured", "measured_logins")
+
+
 LOGINS_PER_MINUTE_SQL = f"""
 SELECT CAST(CAST(substr(login_time, 1, 2) AS INT) * 60 + CAST(substr(login_time, 4, 2) AS INT) AS INT)
          AS minute_of_day,

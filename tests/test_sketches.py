@@ -56,3 +56,22 @@ def test_approx_top_countries_bounds(spark, data_root):
     for country, count in exact.items():
         if count > tenth + 0.002 * n:
             assert country in got
+
+
+def test_round_trip_percentiles_are_close_in_rank(spark, data_root):
+    from loginlens.plans import session_jobs
+    path = folder(data_root, "sf0.1")
+    got = session_jobs.round_trip_percentiles_by_country(spark, path).collect()
+    logins = inputs.logins(spark, path).select("country", "round_trip_ms").toPandas()
+    assert sum(r["logins"] for r in got) == len(logins)
+    assert len(got) == logins["country"].nunique(dropna=False)
+    for row in got:
+        group = (logins[logins["country"].isna()] if row["country"] is None
+                 else logins[logins["country"] == row["country"]])
+        values = group["round_trip_ms"].dropna().sort_values().to_numpy()
+        assert row["logins"] == len(group) and row["measured_logins"] == len(values)
+        if len(values) < 50:
+            continue
+        for name, q in session_jobs.ROUND_TRIP_QUANTILES.items():
+            rank = (values <= row[name]).mean()
+            assert abs(rank - q) <= 0.02 + 1.0 / len(values), (row["country"], name)
