@@ -54,6 +54,16 @@ def users_with_most_failures(spark: SparkSession, folder: str) -> DataFrame:
     return reports.users_with_most_failures(inputs.raw_logins(spark, folder))
 
 
+def approx_distinct_users_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct(inputs.logins(spark, folder), "country", "user_id",
+                                    "users_estimate")
+
+
+def approx_top_countries(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_values(inputs.logins(spark, folder), "country", 10,
+                                      alias="login_count_estimate")
+
+
 # Round-trip quantiles reported per country.
 ROUND_TRIP_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 

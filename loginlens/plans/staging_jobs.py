@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loginlens.operators import normalize, session_reports, sketches, staging
+from loginlens.operators import normalize, session_reports, staging
 from loginlens.plans import inputs
 from loginlens.plans.session_jobs import TOP_COUNTRIES_SQL
 from loginlens.plans.sql import ASN_DETAILS_SQL, CLEAN_LOGINS_SQL, SESSIONS_SQL, SOURCES_SQL
@@ -203,16 +203,6 @@ def ml_preprocess(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_folder(spark, out, CLASSIFICATION_SCHEMA)
 
 
-def approx_distinct_users_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_distinct(inputs.logins(spark, folder), "country", "user_id",
-                                    "users_estimate")
-
-
-def approx_top_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_top_values(inputs.logins(spark, folder), "country", 10,
-                                      alias="login_count_estimate")
-
-
 READ_LOGINS_TYPED_SQL = CLEAN_LOGINS_SQL
 EXPORT_LOGINS_CSV_SQL = CLEAN_LOGINS_SQL
 SESSIONS_SQL_VIEW_SQL = SESSIONS_SQL

@@ -17,7 +17,7 @@ BATCH_JOBS = [
     session_jobs.device_usage_by_hour, session_jobs.users_with_most_failures,
     network_jobs.enrich_with_asn, network_jobs.top_orgs_by_attacks, network_jobs.attacks_by_os,
     network_jobs.distinct_attack_ips_by_os, network_jobs.unmatched_asn_logins,
-    staging_jobs.dedupe_logins, staging_jobs.approx_top_countries, word_jobs.word_count,
+    staging_jobs.dedupe_logins, session_jobs.approx_top_countries, word_jobs.word_count,
     model_jobs.string_index, model_jobs.train_test_split,
 ]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from loginlens.operators import sketches
-from loginlens.plans import inputs, network_jobs, staging_jobs
+from loginlens.plans import inputs, network_jobs, session_jobs
 from tests.conftest import folder
 
 
@@ -29,7 +29,7 @@ def test_users_by_country_estimate(spark, data_root):
     path = folder(data_root, "odd")
     exact = {r[0]: r[1] for r in inputs.logins(spark, path).groupBy("country")
              .agg(F.count_distinct("user_id")).collect()}
-    est = {r[0]: r[1] for r in staging_jobs.approx_distinct_users_by_country(spark, path).collect()}
+    est = {r[0]: r[1] for r in session_jobs.approx_distinct_users_by_country(spark, path).collect()}
     assert est.keys() == exact.keys()
     assert all(_within(est[c], exact[c]) for c in exact)
 
@@ -48,7 +48,7 @@ def test_approx_top_countries_bounds(spark, data_root):
     n = logins.count()
     exact = {r[0]: r[1] for r in logins.groupBy("country").count().collect()}
     tenth = sorted(exact.values(), reverse=True)[min(9, len(exact) - 1)]
-    got = {r[0]: r[1] for r in staging_jobs.approx_top_countries(spark, path).collect()}
+    got = {r[0]: r[1] for r in session_jobs.approx_top_countries(spark, path).collect()}
     assert len(got) == min(10, len(exact))
     for country, estimate in got.items():
         assert abs(estimate - exact[country]) <= 0.001 * n
@@ -59,7 +59,7 @@ def test_approx_top_countries_bounds(spark, data_root):
 
 
 def test_round_trip_percentiles_are_close_in_rank(spark, data_root):
-    from loginlens.plans import session_jobs
+
     path = folder(data_root, "sf0.1")
     got = session_jobs.round_trip_percentiles_by_country(spark, path).collect()
     logins = inputs.logins(spark, path).select("country", "round_trip_ms").toPandas()
