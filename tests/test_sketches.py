@@ -59,7 +59,6 @@ def test_approx_top_countries_bounds(spark, data_root):
 
 
 def test_round_trip_percentiles_are_close_in_rank(spark, data_root):
-
     path = folder(data_root, "sf0.1")
     got = session_jobs.round_trip_percentiles_by_country(spark, path).collect()
     logins = inputs.logins(spark, path).select("country", "round_trip_ms").toPandas()
