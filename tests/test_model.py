@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loginlens.operators import model
 from loginlens.plans import inputs, model_jobs, stream_jobs
-from tests.conftest import folder
+from tests.conftest import folder, rows_of
 from tests.fixtures import EDGE_LOGINS, write_tables
 
 
@@ -160,3 +160,20 @@ def test_unseen_categories_get_one_extra_index(spark, data_root):
     assert indexed["device_type_index"] == float(len(devices))
     scored = model.score_rows(fitted, fresh).first()
     assert 0.0 < scored["probability"] < 1.0
+
+
+def test_prediction_laws(spark, data_root):
+    path = folder(data_root, "odd")
+    predictions = model_jobs.logreg_predict(spark, path)
+    assert predictions.where(
+        "(prediction = 1.0) != (probability > 0.5) OR probability <= 0 OR probability >= 1"
+    ).count() == 0
+    split = model_jobs.train_test_split(spark, path)
+    tests = split.where("split = 'test'").select("login_id")
+    assert rows_of(predictions.select("login_id")) == rows_of(tests)
+    labels = inputs.raw_logins(spark, path).join(tests.distinct(), "login_id").select(
+        "login_id", F.col("is_account_takeover").cast("int").alias("label"))
+    assert rows_of(predictions.select("login_id", "label")) == rows_of(labels)
+    actual = model_jobs.actual_takeovers_scored(spark, path)
+    assert rows_of(actual.select("login_id")) == rows_of(labels.where("label = 1").select("login_id"))
+    assert actual.columns == predictions.columns
