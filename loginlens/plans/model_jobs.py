@@ -103,34 +103,41 @@ def _metric(spark: SparkSession, folder: str, name: str) -> DataFrame:
 # --- jobs over a folder -------------------------------------------------------
 
 def string_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency indexes of country and device values, fitted on all rows."""
     return model.category_index(inputs.classification(spark, folder))
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each login's five-number feature vector and 0/1 label."""
     rows = inputs.classification(spark, folder)
     indexer = model.indexer_from(model.category_index(rows))
     return model.features_as_array(model.assemble(rows, indexer))
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each login's side of the keyed 80/20 split."""
     return model.split_of(inputs.raw_logins(spark, folder))
 
 
 def logreg_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted coefficients, intercept first, on the original feature scale."""
     fitted, compact = fit_compact(inputs.classification(spark, folder))
     compact.unpersist()
     return spark.createDataFrame(model.coefficients(fitted), "term string, coefficient double")
 
 
 def logreg_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability and prediction for every test login."""
     return fit_and_score(inputs.classification(spark, folder))[1]
 
 
 def actual_takeovers_scored(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions for the test logins that really were takeovers."""
     return logreg_predict(spark, folder).where(F.col("label") == 1)
 
 
 def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows per (label, prediction) pair."""
     fitted, compact = fit_compact(inputs.classification(spark, folder))
     try:
         cells = (_test_scores(fitted, compact).groupBy("label", "prediction")
@@ -141,6 +148,7 @@ def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def eval_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact area under the ROC curve on the test rows."""
     fitted, compact = fit_compact(inputs.classification(spark, folder))
     try:
         auc = model.area_under_roc(_test_scores(fitted, compact), "weight")
@@ -150,22 +158,27 @@ def eval_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def eval_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy on the test rows."""
     return _metric(spark, folder, "accuracy")
 
 
 def eval_f1(spark: SparkSession, folder: str) -> DataFrame:
+    """F1 averaged over both classes, weighted by class size."""
     return _metric(spark, folder, "f1")
 
 
 def eval_weighted_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision averaged over both classes, weighted by class size."""
     return _metric(spark, folder, "weighted_precision")
 
 
 def eval_weighted_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall averaged over both classes, weighted by class size."""
     return _metric(spark, folder, "weighted_recall")
 
 
 def takeover_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Split sizes, confusion counts and the five metrics in one row."""
     return takeover_report(inputs.classification(spark, folder))
 
 

@@ -18,48 +18,59 @@ def _activity(spark: SparkSession, folder: str, keys=()) -> DataFrame:
 
 
 def named_asn_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised registry rows whose organisation name is present."""
     return inputs.named_registry(spark, folder)
 
 
 def asn_registry_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """One named registry row per parsed ASN."""
     return normalize.asn_registry_unique(inputs.named_registry(spark, folder))
 
 
 def enrich_with_asn(spark: SparkSession, folder: str) -> DataFrame:
+    """Source rows joined to every named registry row of their ASN, unmatched kept."""
     return enrich.enrich_with_asn(inputs.sources(spark, folder),
                                   inputs.named_registry(spark, folder))
 
 
 def enrich_with_asn_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Source rows joined to one registry row per ASN; never multiplies logins."""
     unique = normalize.asn_registry_unique(inputs.named_registry(spark, folder))
     return enrich.enrich_with_asn_unique(inputs.sources(spark, folder), unique)
 
 
 def top_orgs_by_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten organisations with most enriched logins."""
     return reports.top_orgs_by_logins(_activity(spark, folder))
 
 
 def top_orgs_by_attacks(spark: SparkSession, folder: str) -> DataFrame:
+    """The five organisations with most attack-address logins, with total and normal logins."""
     return reports.top_orgs_by_attacks(_activity(spark, folder))
 
 
 def top_orgs_by_takeovers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten organisations with most account takeovers."""
     return reports.top_orgs_by_takeovers(_activity(spark, folder))
 
 
 def takeovers_by_os(spark: SparkSession, folder: str) -> DataFrame:
+    """Takeover rows per OS name over the enriched rows, largest first."""
     return reports.takeovers_by_os(_activity(spark, folder, ("os_name",)))
 
 
 def attacks_by_os(spark: SparkSession, folder: str) -> DataFrame:
+    """Attack-address login rows per OS name over the enriched rows, largest first."""
     return reports.attacks_by_os(_activity(spark, folder, ("os_name",)))
 
 
 def attack_rate_by_org(spark: SparkSession, folder: str) -> DataFrame:
+    """Every organisation's logins, attack logins and attack rate."""
     return reports.attack_rate_by_org(_activity(spark, folder))
 
 
 def unmatched_asn_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """Login ASNs that no named registry row covers, with their login counts."""
     return reports.unmatched_asn_logins(inputs.raw_logins(spark, folder),
                                         inputs.named_registry(spark, folder))
 
@@ -71,24 +82,29 @@ def _attack_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_attack_ips_by_os(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct attack addresses per OS name, exact."""
     return reports.distinct_attack_ips_by_os(_attack_addresses(spark, folder))
 
 
 def approx_distinct_attack_ips_by_os(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct attack addresses per OS name, from mergeable HLL sketches."""
     attacks = _attack_addresses(spark, folder).where(F.col("is_attack_ip"))
     return sketches.approx_distinct(attacks, "os_name", "ip_address", "attack_ips_estimate")
 
 
 def failed_logins_per_ip(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts, failures and distinct accounts tried per client address."""
     return reports.failed_logins_per_ip(inputs.logins(spark, folder))
 
 
 def takeover_rate_by_asn(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins, takeovers and takeover rate per login ASN with its organisation."""
     unique = normalize.asn_registry_unique(inputs.named_registry(spark, folder))
     return reports.takeover_rate_by_asn(inputs.sources(spark, folder), unique)
 
 
 def browser_os_name_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins per (browser name, OS name) pair, versions stripped."""
     return session_reports.browser_os_name_counts(inputs.sources(spark, folder))
 
 

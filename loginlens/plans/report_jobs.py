@@ -164,17 +164,20 @@ def run_full(spark: SparkSession, logins_path: str, asn_path: str, output_path:
 
 
 def session_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the four session reports, export them, and return their cells."""
     return run_session_reports(spark, table_path(folder, inputs.LOGINS_TABLE),
                                job_folder(spark, "session_reports"))
 
 
 def network_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the five network reports, export them, and return their cells."""
     return run_network_reports(spark, table_path(folder, inputs.LOGINS_TABLE),
                                table_path(folder, inputs.REGISTRY_TABLE),
                                job_folder(spark, "network_reports"))
 
 
 def risk_full_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run everything from the two raw tables and return all report cells and metrics."""
     return run_full(spark, table_path(folder, inputs.LOGINS_TABLE),
                     table_path(folder, inputs.REGISTRY_TABLE), job_folder(spark, "risk_full_run"))
 

@@ -11,55 +11,68 @@ from loginlens.plans.sql import CLEAN_LOGINS_SQL, SESSIONS_SQL
 
 
 def logins_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful and failed logins per minute of the day (zero cells null), null minute first."""
     return reports.logins_per_minute(inputs.logins(spark, folder))
 
 
 def logins_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful and failed logins per day of the year, years merged, missing times as day 0."""
     return reports.logins_per_day(inputs.logins(spark, folder))
 
 
 def top_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten countries with most logins and each one's share of those ten."""
     return reports.top_countries(inputs.logins(spark, folder))
 
 
 def device_usage_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mobile, desktop and tablet logins per hour of the day, zero-filled."""
     return reports.device_usage_by_hour(inputs.logins(spark, folder))
 
 
 def logins_per_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful and failed logins per calendar date, years kept apart."""
     return reports.logins_per_date(inputs.logins(spark, folder))
 
 
 def country_share_of_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Every country's logins and its percentage of all logins."""
     return reports.country_share_of_all(inputs.logins(spark, folder))
 
 
 def takeover_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins, confirmed takeovers and takeover rate per country."""
     return reports.takeover_rate_by_country(inputs.logins(spark, folder))
 
 
 def attack_breakdown_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """All, attack-address and other logins per country."""
     return reports.attack_breakdown_by_country(inputs.logins(spark, folder))
 
 
 def logins_by_country_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins per (country, device type) pair."""
     return reports.logins_by_country_device(inputs.logins(spark, folder))
 
 
 def hourly_attack_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins, attack-address logins and their share per hour of the day."""
     return reports.hourly_attack_share(inputs.raw_logins(spark, folder))
 
 
 def users_with_most_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten accounts with most failed logins, with their successful logins."""
     return reports.users_with_most_failures(inputs.raw_logins(spark, folder))
 
 
 def approx_distinct_users_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct accounts per country, from mergeable HLL sketches."""
     return sketches.approx_distinct(inputs.logins(spark, folder), "country", "user_id",
                                     "users_estimate")
 
 
 def approx_top_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest countries and their estimated counts, in one bounded-memory pass."""
     return sketches.approx_top_values(inputs.logins(spark, folder), "country", 10,
                                       alias="login_count_estimate")
 

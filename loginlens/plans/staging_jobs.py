@@ -121,28 +121,34 @@ def read_valid(spark: SparkSession, output_path: str) -> DataFrame:
 # --- jobs over a folder of raw tables ---------------------------------------
 
 def read_logins_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw logins with their declared types and every string cleaned."""
     return inputs.logins(spark, folder)
 
 
 def health_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the login columns and types and preview 20 rows."""
     return run_health_check(spark, table_path(folder, inputs.LOGINS_TABLE))
 
 
 def validate_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined logins (login_id, first missing required column); valid rows are written too."""
     out = job_folder(spark, "validate_logins")
     run_validate_logins(spark, table_path(folder, inputs.LOGINS_TABLE), out)
     return read_quarantine(spark, out)
 
 
 def dedupe_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per login_id, repeated deliveries dropped."""
     return staging.dedupe_logins(inputs.raw_logins(spark, folder))
 
 
 def sample_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable Bernoulli sample of about 1% of the logins."""
     return staging.sample_logins(inputs.raw_logins(spark, folder))
 
 
 def export_logins_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned logins as CSV with headers and return them read back."""
     out = job_folder(spark, "export_logins_csv")
     write_csv_folder(inputs.logins(spark, folder), out)
     return read_csv_folder(spark, out, LOGIN_ATTEMPTS_SCHEMA)
@@ -156,6 +162,7 @@ REPORT_FILE_SCHEMA = T.StructType([
 
 
 def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the top-countries report as one ordered CSV file and return its lines."""
     out = job_folder(spark, "export_report_csv")
     report = session_reports.top_countries(inputs.sessions(spark, folder))
     path = export_single_csv(report, out, "top_countries")
@@ -163,41 +170,48 @@ def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sessions_sql_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the sessions as SQL view ``session`` and select them back through SQL."""
     inputs.sessions(spark, folder).createOrReplaceTempView(SESSION_VIEW)
     return spark.sql(f"SELECT * FROM {SESSION_VIEW}")
 
 
 def repartition_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the raw logins into 10 files without a key and return the copy."""
     out = job_folder(spark, "repartition_logins")
     run_repartition(spark, SPREAD_FILES, table_path(folder, inputs.LOGINS_TABLE), out)
     return read_login_attempts(spark, out, "parquet")
 
 
 def repartition_asn_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the raw registry into 10 files without a key and return the copy."""
     out = job_folder(spark, "repartition_asn_registry")
     run_repartition(spark, SPREAD_FILES, table_path(folder, inputs.REGISTRY_TABLE), out)
     return read_asn_registry(spark, out, "parquet")
 
 
 def normalize_session(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the session rows as CSV and return them read back."""
     out = job_folder(spark, "sessions")
     run_normalize_session(spark, table_path(folder, inputs.LOGINS_TABLE), out)
     return read_csv_folder(spark, out, SESSION_SCHEMA)
 
 
 def normalize_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the source rows as CSV and return them read back."""
     out = job_folder(spark, "sources")
     run_normalize_source(spark, table_path(folder, inputs.LOGINS_TABLE), out)
     return read_csv_folder(spark, out, SOURCE_SCHEMA)
 
 
 def normalize_asn(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the parsed registry rows as CSV and return them read back."""
     out = job_folder(spark, "asn_details")
     run_normalize_asn(spark, table_path(folder, inputs.REGISTRY_TABLE), out)
     return read_csv_folder(spark, out, ASN_DETAILS_SCHEMA)
 
 
 def ml_preprocess(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the classification rows as CSV and return them read back."""
     out = job_folder(spark, "classification")
     run_ml_preprocess(spark, table_path(folder, inputs.LOGINS_TABLE), out)
     return read_csv_folder(spark, out, CLASSIFICATION_SCHEMA)

@@ -34,24 +34,28 @@ def _registry(folder: str) -> str:
 
 
 def stream_logins_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-minute success counts kept up to date as logins stream in."""
     out, ckpt = _paths(spark, "stream_logins_per_minute")
     streams.run_to_end(streams.start_logins_per_minute(spark, _logins(folder), out, ckpt))
     return streams.logins_per_minute_result(spark, out)
 
 
 def stream_logins_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-day success counts kept up to date as logins stream in."""
     out, ckpt = _paths(spark, "stream_logins_per_day")
     streams.run_to_end(streams.start_logins_per_day(spark, _logins(folder), out, ckpt))
     return streams.logins_per_day_result(spark, out)
 
 
 def stream_top_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest countries, republished after every micro-batch."""
     out, ckpt = _paths(spark, "stream_top_countries")
     streams.run_to_end(streams.start_top_countries(spark, _logins(folder), out, ckpt))
     return streams.top_countries_result(spark, out)
 
 
 def stream_top_orgs_by_attacks(spark: SparkSession, folder: str) -> DataFrame:
+    """The five organisations with most attack logins, republished after every micro-batch."""
     out, ckpt = _paths(spark, "stream_top_orgs_by_attacks")
     streams.run_to_end(streams.start_top_orgs_by_attacks(
         spark, _logins(folder), _registry(folder), out, ckpt))
@@ -59,6 +63,7 @@ def stream_top_orgs_by_attacks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_takeovers_by_os(spark: SparkSession, folder: str) -> DataFrame:
+    """Takeover counts per OS name kept up to date as logins stream in."""
     out, ckpt = _paths(spark, "stream_takeovers_by_os")
     streams.run_to_end(streams.start_takeovers_by_os(
         spark, _logins(folder), _registry(folder), out, ckpt))
@@ -66,6 +71,7 @@ def stream_takeovers_by_os(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_attacks_by_os(spark: SparkSession, folder: str) -> DataFrame:
+    """Attack-login counts per OS name kept up to date as logins stream in."""
     out, ckpt = _paths(spark, "stream_attacks_by_os")
     streams.run_to_end(streams.start_attacks_by_os(
         spark, _logins(folder), _registry(folder), out, ckpt))
@@ -73,6 +79,7 @@ def stream_attacks_by_os(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_org_attacks(spark: SparkSession, folder: str) -> DataFrame:
+    """Attack logins per organisation and event-time hour, written once a window closes."""
     out, ckpt = _paths(spark, "stream_hourly_org_attacks")
     streams.run_to_end(streams.start_hourly_org_attacks(
         spark, _logins(folder), _registry(folder), out, ckpt))
@@ -80,18 +87,21 @@ def stream_hourly_org_attacks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_normalize_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Session rows appended as logins stream in, each delivery once."""
     out, ckpt = _paths(spark, "stream_normalize_sessions")
     streams.run_to_end(streams.start_normalize_sessions(spark, _logins(folder), out, ckpt))
     return spark.read.parquet(out)
 
 
 def stream_dedupe_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """Each login_id passed on once as logins stream in."""
     out, ckpt = _paths(spark, "stream_dedupe_logins")
     streams.run_to_end(streams.start_dedupe_logins(spark, _logins(folder), out, ckpt))
     return spark.read.parquet(out)
 
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts kept up to date as text lines stream in."""
     out, ckpt = _paths(spark, "stream_word_count")
     streams.run_to_end(streams.start_word_count(
         spark, table_path(folder, inputs.TEXT_TABLE), out, ckpt))

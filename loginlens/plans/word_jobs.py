@@ -9,14 +9,17 @@ from loginlens.plans import inputs
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every word across all text lines."""
     return words.word_count(inputs.text_lines(spark, folder))
 
 
 def word_count_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent words."""
     return words.top_words(word_count(spark, folder))
 
 
 def word_count_per_line_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, null lines, words and empty words."""
     return words.word_split_stats(inputs.text_lines(spark, folder))
 
 
