@@ -30,8 +30,10 @@ FEATURE_COLUMNS = ("asn", "login_successful", "is_attack_ip", "country_index", "
 # Names of the fitted terms, intercept first, in feature order.
 TERMS = ("intercept", "asn", "login_successful", "is_attack_ip", "country_index",
          "device_type_index")
-# Columns that must not be null for a row to be assembled.
-REQUIRED_FOR_MODEL = ("asn", "login_successful", "is_attack_ip", "is_account_takeover")
+# Model inputs taken as they are (the categories are indexed first).
+NUMERIC_INPUTS = ("asn", "login_successful", "is_attack_ip")
+# Columns that must not be null for a row to be assembled and labelled.
+REQUIRED_FOR_MODEL = NUMERIC_INPUTS + ("is_account_takeover",)
 
 # Keyed split: a row trains when the first 8 hex digits of md5("42:" + login_id)
 # are below "cccccccd" (about 80% of ids).
@@ -99,6 +101,8 @@ def with_label(rows: DataFrame) -> DataFrame:
 
 
 def is_training(login_id: Column) -> Column:
+    """True for logins in the training set: the first eight hex digits of
+    md5("42:" + login_id) are below ``cccccccd``, about 80% of ids."""
     digest = F.md5(F.concat(F.lit(SPLIT_SALT), login_id.cast("string")))
     return F.substring(digest, 1, 8) < F.lit(SPLIT_BOUND)
 
@@ -127,7 +131,7 @@ def compact_rows(rows: DataFrame) -> DataFrame:
     Nulls in model inputs fail here, naming the column and login.
     """
     labelled = with_label(rows).withColumn("train", is_training(F.col("login_id")))
-    return labelled.groupBy(*INDEXED_COLUMNS, *REQUIRED_FOR_MODEL[:3], "label", "train").agg(
+    return labelled.groupBy(*INDEXED_COLUMNS, *NUMERIC_INPUTS, "label", "train").agg(
         F.count("*").cast("double").alias("weight"))
 
 
@@ -235,7 +239,7 @@ def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
     Only the feature inputs must be present; the takeover flag is not needed.
     """
-    inputs = checked(rows, ("asn", "login_successful", "is_attack_ip"))
+    inputs = checked(rows, NUMERIC_INPUTS)
     return model.transform(inputs).select(
         "login_id", vector_to_array("probability")[1].alias("probability"), "prediction")
 
