@@ -108,3 +108,26 @@ def test_every_writing_command(spark, data_root):
         f"{n}.csv" for n in ("top_orgs_by_logins", "top_orgs_by_attacks", "top_orgs_by_takeovers",
                              "takeovers_by_os", "attacks_by_os"))
     assert len(os.listdir(os.path.join(work, "full_run", "tables"))) == 9
+
+
+def test_full_run_from_spreadsheet_style_csv(spark, data_root):
+    from pyspark.sql import functions as F
+    from loginlens.sources.tables import LOGIN_CSV_HEADERS
+    base = folder(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="loginlens-cli-")
+    renamed = {ours: header for header, ours in LOGIN_CSV_HEADERS.items()}
+    logins = spark.read.parquet(os.path.join(base, "login_attempts.parquet"))
+    exported = logins.select(*[F.col(c).alias(renamed.get(c, c)) for c in logins.columns])
+    exported.coalesce(1).write.option("header", True).option("escape", '"').csv(
+        os.path.join(work, "logins_csv"))
+    csv_file = [f for f in os.listdir(os.path.join(work, "logins_csv")) if f.endswith(".csv")][0]
+    logins_csv = os.path.join(work, "logins.csv")
+    os.link(os.path.join(work, "logins_csv", csv_file), logins_csv)
+    spark.read.parquet(os.path.join(base, "asn_registry.parquet")).coalesce(1).write.option(
+        "header", True).csv(os.path.join(work, "asn_csv"))
+    asn_file = [f for f in os.listdir(os.path.join(work, "asn_csv")) if f.endswith(".csv")][0]
+    asn_csv = os.path.join(work, "asn.csv")
+    os.link(os.path.join(work, "asn_csv", asn_file), asn_csv)
+    out = os.path.join(work, "out")
+    assert cli.run(spark, ["full_run", logins_csv, asn_csv, out]) == 0
+    assert len(os.listdir(os.path.join(out, "tables"))) == 9
