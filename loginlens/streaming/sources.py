@@ -10,11 +10,11 @@ from pyspark.sql import types as T
 from loginlens.sources.tables import LOGIN_ATTEMPTS_SCHEMA, TEXT_LINES_SCHEMA
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def _is_single_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -27,7 +27,7 @@ def table_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not _is_directory(spark, path):
+    if _is_single_file(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         reader = reader.option("pathGlobFilter", name)
         path = folder
