@@ -13,7 +13,7 @@ Jobs:
   network_reports INPUT ASN OUTPUT         five report files under OUTPUT/tables
   takeover_model INPUT [--save MODEL]      train, evaluate and print five metrics
   word_count INPUT                         print (word, count) pairs
-  full_run INPUT ASN OUTPUT                intermediate tables, nine reports, metrics
+  full_run INPUT ASN OUTPUT [--parquet]    intermediate tables, nine reports, metrics
   stream JOB INPUT OUTPUT CHECKPOINT       run a streaming job (see below)
   query NAME FOLDER [--rows N | --output PATH]
                                            run any named job over a folder holding
@@ -63,6 +63,9 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("input_path")
         p.add_argument("asn_path")
         p.add_argument("output_path")
+        if name == "full_run":
+            p.add_argument("--parquet", action="store_true",
+                           help="write the intermediate tables as Parquet instead of CSV")
     model = jobs.add_parser("takeover_model")
     model.add_argument("input_path")
     model.add_argument("--save", dest="model_path", help="save the fitted pipeline here")
@@ -149,7 +152,9 @@ def _run(spark, args) -> int:
         for row in words.word_count(read_text_lines(spark, args.input_path)).toLocalIterator():
             print(f"({row['word']},{row['n']})")
     elif job == "full_run":
-        report_jobs.run_full(spark, args.input_path, args.asn_path, args.output_path).show()
+        fmt = "parquet" if args.parquet else "csv"
+        report_jobs.run_full(spark, args.input_path, args.asn_path, args.output_path,
+                             intermediate_format=fmt).show()
     elif job == "stream":
         return _run_stream(spark, args)
     elif job == "query":

@@ -119,12 +119,15 @@ def _network_reports_to(sources: DataFrame, named: DataFrame, output_path: str)
 
 
 def run_full(spark: SparkSession, logins_path: str, asn_path: str, output_path: str,
-             write_intermediates: bool = True, concurrent_jobs: int = 4) -> DataFrame:
+             write_intermediates: bool = True, concurrent_jobs: int = 4,
+             intermediate_format: str = "csv") -> DataFrame:
     """Both raw tables to the intermediate tables, nine report files and the model metrics.
 
     Intermediate tables go to ``<output>/sessions``, ``sources``, ``asn_details``
-    and ``classification`` as CSV folders with headers.  Returns the nine
-    reports' cells followed by the metrics (report ``takeover_model``).
+    and ``classification`` as CSV folders with headers, or as Parquet with
+    ``intermediate_format="parquet"`` (columnar and typed, the better choice
+    for large inputs).  Returns the nine reports' cells followed by the
+    metrics (report ``takeover_model``).
 
     The parts do not depend on each other, so up to ``concurrent_jobs`` of
     them are submitted at once from separate threads; Spark schedules their
@@ -138,7 +141,10 @@ def run_full(spark: SparkSession, logins_path: str, asn_path: str, output_path:
     classification = normalize.ml_preprocess(logins)
 
     def write(name, table):
-        return lambda: write_csv_folder(table, os.path.join(output_path, name))
+        target = os.path.join(output_path, name)
+        if intermediate_format == "parquet":
+            return lambda: table.write.mode("overwrite").parquet(target)
+        return lambda: write_csv_folder(table, target)
 
     def metric_cells():
         metrics = takeover_report(classification)

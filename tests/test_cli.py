@@ -100,6 +100,9 @@ def test_every_writing_command(spark, data_root):
         "network_reports": ["network_reports", logins, registry],
         "full_run": ["full_run", logins, registry],
     }
+    cli.run(spark, ["full_run", logins, registry, os.path.join(work, "columnar"), "--parquet"])
+    assert spark.read.parquet(os.path.join(work, "columnar", "sessions")).count() == \
+        spark.read.parquet(logins).count()
     for name, args in runs.items():
         out = os.path.join(work, name)
         assert cli.run(spark, args + [out]) == 0
