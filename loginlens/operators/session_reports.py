@@ -238,3 +238,31 @@ def users_with_most_failures(logins: DataFrame, k: int = 10) -> DataFrame:
 def browser_os_name_counts(sources: DataFrame) -> DataFrame:
     """Logins per (browser name, OS name) pair, versions stripped."""
     return group_count(sources, "browser_name", "os_name", alias="logins")
+
+
+def failure_bursts_by_account(logins: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` accounts with most failed logins within one clock hour.
+
+    Per account: ``burst_hour`` (the start of its worst hour, the earliest on
+    ties), ``failed_in_hour`` and ``failed_logins`` in total.  Failures are
+    first counted per (account, hour) with a map-side partial step, so a
+    heavily attacked account is summed inside each task; logins without a
+    time belong to no hour but count in the total.
+    """
+    failed = logins.where(~_ok())
+    per_hour = failed.groupBy(
+        "user_id", F.date_trunc("hour", F.col("login_ts")).alias("hour_start")
+    ).agg(F.count("*").alias("failed"))
+    timed = F.col("hour_start").isNotNull()
+    # The worst hour: most failures, the earliest hour on ties; hours are
+    # compared only where a time is known.
+    order = F.when(timed, F.struct((-F.col("failed")).alias("f"), F.col("hour_start").alias("h")))
+    per_account = per_hour.groupBy("user_id").agg(
+        F.sum("failed").alias("failed_logins"),
+        F.min_by(F.when(timed, F.struct("failed", "hour_start")), order).alias("worst"))
+    ranked_accounts = per_account.select(
+        "user_id", F.col("worst.hour_start").alias("burst_hour"),
+        F.coalesce(F.col("worst.failed"), F.lit(0)).cast("bigint").alias("failed_in_hour"),
+        "failed_logins")
+    return (ranked_accounts.orderBy(F.col("failed_in_hour").desc(), F.col("user_id").asc())
+            .limit(k))

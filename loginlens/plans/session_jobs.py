@@ -77,6 +77,13 @@ def approx_top_countries(spark: SparkSession, folder: str) -> DataFrame:
                                       alias="login_count_estimate")
 
 
+def failure_bursts_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten accounts with most failed logins within one clock hour, with that
+    hour and their total failures: bursts point at password guessing against
+    one account even when its total looks ordinary."""
+    return reports.failure_bursts_by_account(inputs.raw_logins(spark, folder))
+
+
 # Round-trip quantiles reported per country.
 ROUND_TRIP_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
@@ -160,3 +167,18 @@ SELECT user_id, count(*) FILTER (WHERE NOT login_successful) AS failed_logins,
        count(*) FILTER (WHERE login_successful) AS successful_logins
 FROM login_attempts GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10
 """
+
+FAILURE_BURSTS_BY_ACCOUNT_SQL = """
+WITH per_hour AS (
+  SELECT user_id, date_trunc('hour', login_ts) AS hour_start, count(*) AS failed
+  FROM login_attempts WHERE NOT login_successful GROUP BY 1, 2),
+totals AS (SELECT user_id, CAST(sum(failed) AS BIGINT) AS failed_logins FROM per_hour GROUP BY 1),
+worst AS (
+  SELECT user_id, hour_start, failed,
+         row_number() OVER (PARTITION BY user_id ORDER BY failed DESC, hour_start) AS pick
+  FROM per_hour WHERE hour_start IS NOT NULL)
+SELECT t.user_id, w.hour_start AS burst_hour, coalesce(w.failed, 0) AS failed_in_hour,
+       t.failed_logins
+FROM totals t LEFT JOIN worst w ON w.user_id = t.user_id AND w.pick = 1
+ORDER BY failed_in_hour DESC, t.user_id LIMIT 10
+"""

@@ -32,6 +32,7 @@ CASES = [
     (session_jobs.logins_by_country_device, session_jobs.LOGINS_BY_COUNTRY_DEVICE_SQL),
     (session_jobs.hourly_attack_share, session_jobs.HOURLY_ATTACK_SHARE_SQL),
     (session_jobs.users_with_most_failures, session_jobs.USERS_WITH_MOST_FAILURES_SQL),
+    (session_jobs.failure_bursts_by_account, session_jobs.FAILURE_BURSTS_BY_ACCOUNT_SQL),
     (network_jobs.named_asn_details, network_jobs.NAMED_ASN_DETAILS_SQL),
     (network_jobs.enrich_with_asn, network_jobs.ENRICH_WITH_ASN_SQL),
     (network_jobs.top_orgs_by_logins, network_jobs.TOP_ORGS_BY_LOGINS_SQL),

@@ -162,3 +162,9 @@ def test_join_settings_come_from_the_session(spark, data_root):
     finally:
         spark.conf.unset(enrich.BROADCAST_ROWS_SETTING)
     assert "_salt" in plan
+
+
+def test_failure_bursts_count_untimed_failures_only_in_total(spark, edge):
+    import datetime as dt
+    rows = ordered(session_jobs.failure_bursts_by_account(spark, edge))
+    assert rows == [(1, dt.datetime(2020, 2, 29, 0, 0), 1, 2)]
