@@ -177,3 +177,13 @@ def test_prediction_laws(spark, data_root):
     actual = model_jobs.actual_takeovers_scored(spark, path)
     assert rows_of(actual.select("login_id")) == rows_of(labels.where("label = 1").select("login_id"))
     assert actual.columns == predictions.columns
+
+
+def test_random_split_is_disjoint_complete_and_repeatable(spark, data_root):
+    rows = inputs.classification(spark, folder(data_root, "odd")).coalesce(2)
+    train, test = model.random_split(rows)
+    again_train, _ = model.random_split(rows)
+    assert train.count() + test.count() == rows.count()
+    assert rows_of(train.unionAll(test)) == rows_of(rows)
+    assert rows_of(train) == rows_of(again_train)
+    assert 0.75 < train.count() / rows.count() < 0.85
