@@ -28,7 +28,7 @@ REGISTRY = [("AS64512", "Hosting", "h.example"), ("AS 64513", "Telco", "t1.examp
             ("64513", "Telco", "t2.example"), ("as64514", "Lower", "l.example"),
             ("AS64514", "", "e.example")]
 
-SETTINGS = settings(max_examples=8, deadline=None,
+SETTINGS = settings(max_examples=8, deadline=None, derandomize=True,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
