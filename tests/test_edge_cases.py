@@ -168,3 +168,16 @@ def test_failure_bursts_count_untimed_failures_only_in_total(spark, edge):
     import datetime as dt
     rows = ordered(session_jobs.failure_bursts_by_account(spark, edge))
     assert rows == [(1, dt.datetime(2020, 2, 29, 0, 0), 1, 2)]
+
+
+def test_aggregated_join_without_broadcast_gives_same_reports(spark, data_root):
+    from loginlens.operators import enrich, network_reports
+    from loginlens.plans import inputs
+    from tests.conftest import folder, rows_of
+    path = folder(data_root, "odd")
+    sources, named = inputs.sources(spark, path), inputs.named_registry(spark, path)
+    broadcast = enrich.org_activity(sources, named, ("os_name",))
+    shuffled = enrich.org_activity(sources, named, ("os_name",), broadcast_rows=0)
+    for report in (network_reports.top_orgs_by_logins, network_reports.attacks_by_os,
+                   network_reports.attack_rate_by_org):
+        assert rows_of(report(shuffled)) == rows_of(report(broadcast))
