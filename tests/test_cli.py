@@ -134,3 +134,21 @@ def test_full_run_from_spreadsheet_style_csv(spark, data_root):
     out = os.path.join(work, "out")
     assert cli.run(spark, ["full_run", logins_csv, asn_csv, out]) == 0
     assert len(os.listdir(os.path.join(out, "tables"))) == 9
+
+
+def test_registry_streams_need_and_use_the_registry(spark, data_root):
+    import pytest
+    base = folder(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="loginlens-cli-")
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    os.link(os.path.join(base, "login_attempts.parquet"), os.path.join(inbox, "a.parquet"))
+    args = ["stream", "attacks_by_os", inbox, os.path.join(work, "out"), os.path.join(work, "ckpt")]
+    with pytest.raises(SystemExit, match="needs --asn"):
+        cli.run(spark, args)
+    cli.run(spark, args + ["--asn", os.path.join(base, "asn_registry.parquet")])
+    from loginlens.streaming import jobs as streams
+    from loginlens.plans import network_jobs
+    from tests.conftest import rows_of
+    assert rows_of(streams.attacks_by_os_result(spark, os.path.join(work, "out"))) == rows_of(
+        network_jobs.attacks_by_os(spark, base))
