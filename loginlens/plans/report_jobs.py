@@ -50,6 +50,7 @@ def _export_all(reports: dict[str, DataFrame], output: str, concurrent_jobs: int
 
 def _read_exported(spark: SparkSession, files: dict[str, str], schemas: dict[str, T.StructType],
                    value_type: str) -> DataFrame:
+    """The cells of every exported report file, read back from the files themselves."""
     parts = [_long(name, read_single_csv(spark, path, schemas[name]).drop("line_no"), value_type)
              for name, path in files.items()]
     result = parts[0]
