@@ -152,3 +152,12 @@ def test_registry_streams_need_and_use_the_registry(spark, data_root):
     from tests.conftest import rows_of
     assert rows_of(streams.attacks_by_os_result(spark, os.path.join(work, "out"))) == rows_of(
         network_jobs.attacks_by_os(spark, base))
+
+
+def test_validate_prints_quarantine_reasons(spark, data_root, capsys):
+    base = folder(data_root, "odd")
+    out = os.path.join(tempfile.mkdtemp(prefix="loginlens-cli-"), "checked")
+    cli.run(spark, ["validate", os.path.join(base, "login_attempts.parquet"), out])
+    printed = capsys.readouterr().out
+    assert "reason" in printed and "count" in printed
+    assert os.path.isdir(os.path.join(out, "status=valid"))
