@@ -140,3 +140,12 @@ def test_csv_text_quotes_and_fraction_digits(spark):
     assert '"say ""hi"""' in text
     assert '"a,b"' in text and '"two\nlines"' in text
     assert "2020-02-29 01:02:03.123456" in text and "2020-02-29 01:02:03.000000" in text
+
+
+def test_exporting_again_replaces_the_report_file(spark):
+    out = tempfile.mkdtemp(prefix="loginlens-report-")
+    export_single_csv(spark.range(0, 5).withColumnRenamed("id", "n"), out, "again")
+    path = export_single_csv(spark.range(0, 2).withColumnRenamed("id", "n"), out, "again")
+    with open(path, encoding="utf-8") as fh:
+        assert fh.read().splitlines() == ["n", "0", "1"]
+    assert os.listdir(os.path.join(out, "tables")) == ["again.csv"]
