@@ -74,3 +74,15 @@ def test_round_trip_percentiles_are_close_in_rank(spark, data_root):
         for name, q in session_jobs.ROUND_TRIP_QUANTILES.items():
             rank = (values <= row[name]).mean()
             assert abs(rank - q) <= 0.02 + 1.0 / len(values), (row["country"], name)
+
+
+def test_quantiles_are_null_without_measurements(spark):
+    from loginlens.operators import sketches
+    # Made-up rows: group "a" has measurements, group "b" none.
+    rows = spark.createDataFrame([("a", 10), ("a", 20), ("a", 30), ("b", None), (None, 5)],
+                                 "country string, rtt int")
+    got = {r["country"]: r for r in sketches.approx_quantiles(
+        rows, "country", "rtt", {"p50": 0.5}).collect()}
+    assert (got["a"]["rows"], got["a"]["measured"], got["a"]["p50"]) == (3, 3, 20)
+    assert (got["b"]["rows"], got["b"]["measured"], got["b"]["p50"]) == (1, 0, None)
+    assert got[None]["p50"] == 5
