@@ -86,3 +86,14 @@ def test_quantiles_are_null_without_measurements(spark):
     assert (got["a"]["rows"], got["a"]["measured"], got["a"]["p50"]) == (3, 3, 20)
     assert (got["b"]["rows"], got["b"]["measured"], got["b"]["p50"]) == (1, 0, None)
     assert got[None]["p50"] == 5
+
+
+def test_null_competes_in_top_values(spark):
+    from loginlens.operators import sketches
+    # Made-up skew: null is the most frequent value, a third of the rows.
+    rows = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(None).cast("string"))
+         .otherwise((F.col("id") % 7).cast("string")).alias("country"))
+    got = [tuple(r) for r in sketches.approx_top_values(rows, "country", 3, alias="n").collect()]
+    assert got[0] == (None, 1000)
+    assert len(got) == 3
