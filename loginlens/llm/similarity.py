@@ -285,3 +285,14 @@ def near_duplicates(documents: DataFrame, doc_column: str = "doc_id", text_colum
         F.col("doc").alias(doc_column),
         F.when(F.col("node").isNull(), F.col("doc")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"))
+
+
+def drop_duplicates(documents: DataFrame, doc_column: str = "doc_id",
+                    text_column: str = "text") -> DataFrame:
+    """The documents with one of each near-duplicate class, that of the smallest id, with all columns.
+
+    Rows that share one id stay or go together.
+    """
+    copies = near_duplicates(documents, doc_column, text_column).where(
+        F.col(doc_column) != F.col("class_id")).select(F.col(doc_column).alias("_copy")).distinct()
+    return documents.join(copies.hint("shuffle_hash"), documents[doc_column] == F.col("_copy"), "left_anti")
