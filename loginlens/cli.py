@@ -12,7 +12,7 @@ Jobs:
   session_reports INPUT OUTPUT             four report files under OUTPUT/tables
   network_reports INPUT ASN OUTPUT         five report files under OUTPUT/tables
   takeover_model INPUT [--save MODEL]      train, evaluate and print five metrics
-  word_count INPUT                         print (word, count) pairs
+  word_count INPUT [--output PATH]         print (word, count) pairs, or write them
   full_run INPUT ASN OUTPUT [--parquet]    intermediate tables, nine reports, metrics
   stream JOB INPUT OUTPUT CHECKPOINT       run a streaming job (see below)
   query NAME FOLDER [--rows N | --output PATH]
@@ -78,7 +78,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--model", dest="model_path")
     stream.add_argument("--every", help="processing-time trigger, e.g. '1 minute'")
     stream.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
-    jobs.add_parser("word_count").add_argument("input_path")
+    word_count = jobs.add_parser("word_count")
+    word_count.add_argument("input_path")
+    word_count.add_argument("--output", help="write the counts there as CSV instead of printing them")
     query = jobs.add_parser("query")
     query.add_argument("name")
     query.add_argument("folder")
@@ -122,7 +124,7 @@ def run(spark, argv: list[str]) -> int:
 def _run(spark, args) -> int:
     from loginlens.operators import words
     from loginlens.plans import model_jobs, report_jobs, staging_jobs
-    from loginlens.sources import read_text_lines
+    from loginlens.sources import read_text_lines, write_csv_folder
 
     job = args.job
     if job == "health_check":
@@ -149,8 +151,12 @@ def _run(spark, args) -> int:
     elif job == "takeover_model":
         model_jobs.run_takeover_model(spark, args.input_path, args.model_path)
     elif job == "word_count":
-        for row in words.word_count(read_text_lines(spark, args.input_path)).toLocalIterator():
-            print(f"({row['word']},{row['n']})")
+        counts = words.word_count(read_text_lines(spark, args.input_path))
+        if args.output:
+            write_csv_folder(counts, args.output)
+        else:
+            for row in counts.toLocalIterator():
+                print(f"({row['word']},{row['n']})")
     elif job == "full_run":
         fmt = "parquet" if args.parquet else "csv"
         report_jobs.run_full(spark, args.input_path, args.asn_path, args.output_path,

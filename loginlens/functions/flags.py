@@ -6,10 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def flag_indicator(c: Column) -> Column:
-    """1 for true; 0 for false or null."""
-    return F.when(c, 1).otherwise(0)
-
 
 def label_of(c: Column) -> Column:
     """1 for true, 0 for false, null stays null (the classifier's label)."""

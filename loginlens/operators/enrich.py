@@ -32,6 +32,8 @@ from loginlens.operators.normalize import SOURCE_COLUMNS
 # override it with the setting below.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 BROADCAST_ROWS_SETTING = "loginlens.join.broadcastRows"
+# Most characters of text such a lookup may hold.
+MAX_BROADCAST_CHARS = 100_000_000
 
 ENRICHED_COLUMNS = SOURCE_COLUMNS + ("name", "domain")
 
@@ -47,14 +49,22 @@ def _setting(df: DataFrame, key: str, default: int) -> int:
 
 def fits_broadcast(lookup: DataFrame, broadcast_rows: int | None = None) -> bool:
     """Whether ``lookup`` holds at most ``broadcast_rows`` rows (default: the
-    session's ``loginlens.join.broadcastRows``, else a million).
+    session's ``loginlens.join.broadcastRows``, else a million) and at most
+    ``MAX_BROADCAST_CHARS`` characters of text.
 
     Counting runs one small job over the lookup table only; it is what makes
     a broadcast safe when the registry is larger than expected.
     """
     if broadcast_rows is None:
         broadcast_rows = _setting(lookup, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS)
-    return broadcast_rows > 0 and lookup.count() <= broadcast_rows
+    if broadcast_rows <= 0:
+        return False
+    chars = F.lit(0)
+    for name, kind in lookup.dtypes:
+        if kind == "string":
+            chars = chars + F.coalesce(F.length(name), F.lit(0))
+    size = lookup.agg(F.count("*").alias("rows"), F.coalesce(F.sum(chars), F.lit(0)).alias("chars")).first()
+    return size["rows"] <= broadcast_rows and size["chars"] <= MAX_BROADCAST_CHARS
 
 
 def bounded_broadcast(lookup: DataFrame, broadcast_rows: int | None = None) -> DataFrame:

@@ -42,11 +42,6 @@ SPLIT_BOUND = "cccccccd"
 
 DEFAULT_MAX_ITER = 200
 DEFAULT_TOL = 1e-10
-# Most partitions the weighted training rows are spread over.  Their number is
-# bounded by the distinct feature combinations, not by the logins, so a few
-# dozen tasks per iteration keep every core busy without per-task overhead
-# dominating each of the optimiser's passes.
-MAX_FIT_PARTITIONS = 64
 
 
 # --- category indexes ---------------------------------------------------------
@@ -197,16 +192,18 @@ def fit_takeover_model(train: DataFrame, indexer: StringIndexerModel,
 
     Rows are first merged into weighted distinct rows (already done when
     ``weight`` names their count column), kept in memory for the optimiser's
-    iterations and released afterwards.
+    iterations and released afterwards.  Adaptive execution sizes their
+    partitions by bytes.  A fit that has not converged after ``max_iter``
+    iterations is an error.
     """
-    spark = train.sparkSession
-    parts = max(1, min(spark.sparkContext.defaultParallelism, MAX_FIT_PARTITIONS))
     distinct = (weighted_rows(train) if weight is None
                 else train.select(*FEATURE_COLUMNS, "label", F.col(weight).alias("weight")))
-    weighted = assembler().transform(distinct).repartition(parts).persist()
+    weighted = assembler().transform(distinct).persist()
     try:
         require_both_classes(weighted, "weight")
         regression = logistic_regression(max_iter=max_iter, tol=tol, weight="weight").fit(weighted)
+        if regression.summary.totalIterations >= max_iter:
+            raise RuntimeError(f"the fit has not converged after {max_iter} iterations")
     finally:
         weighted.unpersist()
     return PipelineModel(stages=[indexer, assembler(), regression])

@@ -79,9 +79,9 @@ def attack_rate_by_org(activity: DataFrame) -> DataFrame:
 def unmatched_asn_logins(logins: DataFrame, named: DataFrame) -> DataFrame:
     """Login ASNs no parsed, named registry row covers, with their login counts.
 
-    The registry side is broadcast after its size is checked, so the anti
-    join is a filter inside each scan task and a hot ASN never moves as raw
-    rows; logins are then counted per ASN with a map-side partial step.
+    Logins are counted per ASN first, with a map-side partial step, so a hot
+    ASN never moves as raw rows; the counts are then joined to the registry,
+    which is broadcast after its size is checked.
     """
     per_asn = logins.groupBy("asn").agg(F.count("*").alias("logins"))
     covered = bounded_broadcast(registry_lookup(named, ()).distinct())

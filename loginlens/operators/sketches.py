@@ -54,7 +54,8 @@ def approx_top_values(df: DataFrame, column: str, k: int = 10,
     bucket = F.pmod(F.spark_partition_id(), F.lit(merge_buckets)).alias("_bucket")
     partial = df.groupBy(bucket).agg(
         F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch"))
-    summary = partial.agg(
+    # Grouped by a constant, an empty table gives no row instead of an invalid sketch.
+    summary = partial.groupBy(F.lit(1)).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {k})").alias("items"))
     return (summary.select(F.explode("items").alias("c"))
             .select(F.col("c.item").alias(column), F.col("c.count").cast("bigint").alias(alias))

@@ -36,17 +36,19 @@ def mark_invalid(logins: DataFrame) -> DataFrame:
 def dedupe_logins(logins: DataFrame) -> DataFrame:
     """One row per ``login_id``; a repeated delivery repeats every column.
 
-    The de-duplication is a hash aggregation on ``login_id`` with a map-side
-    partial step, so repeats inside one input split collapse before the
-    shuffle and no login is ever gathered in one task with unrelated ones.
+    Also works on a stream.  On a table, partition the rows by ``login_id``
+    first: they are then sorted once, after the shuffle.
     """
     return logins.dropDuplicates(["login_id"])
 
 
-def sample_logins(logins: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` (Bernoulli sampling).
+def sample_rows(rows: DataFrame, place: tuple[str, ...], fraction: float = 0.01,
+                seed: int = 42) -> DataFrame:
+    """Keep each row with probability ``fraction``, by a hash of its place and the seed.
 
-    For a given input and seed the sample is the same on every run; repeated
-    deliveries are separate rows and are drawn separately.
+    The columns ``place`` name the row's file and its number there, so the
+    sample is the same however the files are split, and equal rows are drawn
+    separately.
     """
-    return logins.sample(withReplacement=False, fraction=fraction, seed=seed)
+    steps = 1_000_000_000
+    return rows.where(F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(steps)) < int(fraction * steps))

@@ -76,6 +76,9 @@ def takeover_report(rows: DataFrame, save_to: str | None = None) -> DataFrame:
         "weighted_recall double")
 
 
+METRICS = ("auc", "accuracy", "f1", "weighted_precision", "weighted_recall")
+
+
 def run_takeover_model(spark: SparkSession, input_path: str,
                        model_path: str | None = None) -> DataFrame:
     """Train and evaluate from a raw login table, printing the five metrics;
@@ -83,11 +86,8 @@ def run_takeover_model(spark: SparkSession, input_path: str,
     rows = normalize.ml_preprocess(staging.clean_logins(read_login_attempts(spark, input_path)))
     report = takeover_report(rows, save_to=model_path)
     row = report.first()
-    print(f"AUC: {row['auc']}")
-    print(f"ACC: {row['accuracy']}")
-    print(f"F1: {row['f1']}")
-    print(f"Precision: {row['weighted_precision']}")
-    print(f"Recall: {row['weighted_recall']}")
+    for name in METRICS:
+        print(name, row[name])
     return report
 
 
@@ -192,10 +192,12 @@ def takeover_rate_model_attack_only(spark: SparkSession, folder: str) -> DataFra
     try:
         model.require_both_classes(weighted, "weight")
         fitted = model.logistic_regression(tol=1e-12, weight="weight").fit(weighted)
+        counts = weighted.groupBy("is_attack_ip").agg(
+            F.sum("weight").cast("bigint").alias("train_rows"),
+            (F.sum(F.col("weight") * F.col("label")) / F.sum("weight")).alias("takeover_rate")).collect()
     finally:
         weighted.unpersist()
-    groups = train.groupBy("is_attack_ip").agg(
-        F.count("*").alias("train_rows"), F.avg("label").alias("takeover_rate"))
+    groups = spark.createDataFrame(counts, "is_attack_ip boolean, train_rows bigint, takeover_rate double")
     return (fitted.transform(flag.transform(groups))
             .select("is_attack_ip", "train_rows", "takeover_rate",
                     vector_to_array("probability")[1].alias("probability")))
@@ -222,12 +224,6 @@ SELECT login_id, CASE WHEN substr(md5('42:' || CAST(login_id AS VARCHAR)), 1, 8)
 FROM login_attempts
 """
 
-TAKEOVER_RATE_MODEL_ATTACK_ONLY_KEYS_SQL = """
-SELECT is_attack_ip, count(*) AS train_rows, avg(CAST(is_account_takeover AS INT)) AS takeover_rate
-FROM login_attempts WHERE substr(md5('42:' || CAST(login_id AS VARCHAR)), 1, 8) < 'cccccccd'
-GROUP BY 1
-"""
-
 # Feature vectors: ASN, flags as 0/1, and the category indexes as plain numbers.
 ASSEMBLE_FEATURES_SQL = f"""
 SELECT l.login_id,

@@ -12,9 +12,12 @@ from loginlens.plans import inputs
 from loginlens.plans.sql import ENRICHED_SQL, NAMED_ASN_SQL, SOURCES_SQL, CLEAN_LOGINS_SQL
 
 
-def _activity(spark: SparkSession, folder: str, keys=()) -> DataFrame:
-    return enrich.org_activity(inputs.sources(spark, folder),
-                               inputs.named_registry(spark, folder), keys)
+def _activity(spark: SparkSession, folder: str, keys=(), flag: str | None = None) -> DataFrame:
+    """Counts per organisation, of the logins with ``flag`` if one is named."""
+    sources = inputs.sources(spark, folder)
+    if flag:
+        sources = sources.where(F.col(flag))
+    return enrich.org_activity(sources, inputs.named_registry(spark, folder), keys)
 
 
 def named_asn_details(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,17 +54,18 @@ def top_orgs_by_attacks(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_orgs_by_takeovers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten organisations with most account takeovers."""
-    return reports.top_orgs_by_takeovers(_activity(spark, folder))
+    return reports.top_orgs_by_takeovers(_activity(spark, folder, flag="is_account_takeover"))
 
 
 def takeovers_by_os(spark: SparkSession, folder: str) -> DataFrame:
     """Takeover rows per OS name over the enriched rows, largest first."""
-    return reports.takeovers_by_os(_activity(spark, folder, ("os_name",)))
+    return reports.takeovers_by_os(
+        _activity(spark, folder, ("os_name",), "is_account_takeover"))
 
 
 def attacks_by_os(spark: SparkSession, folder: str) -> DataFrame:
     """Attack-address login rows per OS name over the enriched rows, largest first."""
-    return reports.attacks_by_os(_activity(spark, folder, ("os_name",)))
+    return reports.attacks_by_os(_activity(spark, folder, ("os_name",), "is_attack_ip"))
 
 
 def attack_rate_by_org(spark: SparkSession, folder: str) -> DataFrame:

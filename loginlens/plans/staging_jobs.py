@@ -8,8 +8,6 @@ read back.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +23,7 @@ from loginlens.sources import (
     write_csv_folder, write_spread,
 )
 from loginlens.sources.tables import (
-    ASN_DETAILS_SCHEMA, CLASSIFICATION_SCHEMA, CSV_READ_OPTIONS, SESSION_SCHEMA, SOURCE_SCHEMA,
+    ASN_DETAILS_SCHEMA, CLASSIFICATION_SCHEMA, CSV_READ_OPTIONS, SESSION_SCHEMA, SOURCE_SCHEMA, cast_by_name,
 )
 
 SESSION_VIEW = "session"
@@ -107,15 +105,21 @@ def run_validate_logins(spark: SparkSession, input_path: str, output_path: str)
      .write.mode("overwrite").partitionBy("status").parquet(output_path))
 
 
+def _read_validated(spark: SparkSession, output_path: str) -> DataFrame:
+    """All rows of a ``run_validate_logins`` folder, which has no files for an empty table."""
+    schema = T.StructType([*LOGIN_ATTEMPTS_SCHEMA, T.StructField("status", T.StringType())])
+    return spark.read.schema(schema).parquet(output_path)
+
+
 def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:
     """Quarantined rows of a ``run_validate_logins`` folder: ``login_id`` and ``reason``."""
-    written = spark.read.parquet(output_path)
-    return (written.where(F.col("status") != "valid")
+    return (_read_validated(spark, output_path).where(F.col("status") != "valid")
             .select("login_id", F.col("status").alias("reason")))
 
 
 def read_valid(spark: SparkSession, output_path: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(output_path, "status=valid"))
+    """Valid rows of a ``run_validate_logins`` folder."""
+    return _read_validated(spark, output_path).where(F.col("status") == "valid").drop("status")
 
 
 # --- jobs over a folder of raw tables ---------------------------------------
@@ -139,12 +143,15 @@ def validate_logins(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_logins(spark: SparkSession, folder: str) -> DataFrame:
     """One row per login_id, repeated deliveries dropped."""
-    return staging.dedupe_logins(inputs.raw_logins(spark, folder))
+    return staging.dedupe_logins(inputs.raw_logins(spark, folder).repartition("login_id"))
 
 
 def sample_logins(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable Bernoulli sample of about 1% of the logins."""
-    return staging.sample_logins(inputs.raw_logins(spark, folder))
+    rows = spark.read.parquet(table_path(folder, inputs.LOGINS_TABLE))
+    placed = rows.select("*", F.col("_metadata.file_name").alias("_file"),
+                         F.col("_metadata.row_index").alias("_row"))
+    return cast_by_name(staging.sample_rows(placed, ("_file", "_row")), LOGIN_ATTEMPTS_SCHEMA)
 
 
 def export_logins_csv(spark: SparkSession, folder: str) -> DataFrame:

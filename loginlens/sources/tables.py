@@ -84,6 +84,11 @@ CSV_READ_OPTIONS = {
 }
 
 
+# Set to "false" in a session when no CSV field holds a line break: a large
+# file is then read by many tasks instead of one.
+MULTI_LINE_SETTING = "loginlens.csv.multiLine"
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return os.path.join(folder, f"{name}.parquet")
@@ -122,7 +127,8 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None,
           aliases: dict[str, str] | None = None) -> DataFrame:
     fmt = _format_of(path, fmt)
     if fmt == "csv":
-        raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+        raw = spark.read.options(**CSV_READ_OPTIONS).option(
+            "multiLine", spark.conf.get(MULTI_LINE_SETTING, "true")).csv(path)
     else:
         raw = spark.read.format(fmt).load(path)
     return cast_by_name(raw, schema, aliases)

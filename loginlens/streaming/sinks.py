@@ -26,7 +26,10 @@ DEFAULT_COMPACT_EVERY = 50
 
 
 def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of the ``<prefix>=<n>`` folders directly under ``path``."""
+    """Numbers ``n`` of the finished ``<prefix>=<n>`` folders directly under ``path``.
+
+    A folder is finished when its writer has left the ``_SUCCESS`` file.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -37,7 +40,7 @@ def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix + "="):
             value = name.split("=", 1)[1]
-            if value.isdigit():
+            if value.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 numbers.append(int(value))
     return sorted(numbers)
 
@@ -70,19 +73,21 @@ class UpsertLog:
             current.write.mode("overwrite").parquet(os.path.join(self._compacted, f"upto={batch_id}"))
 
     def _current_up_to(self, spark: SparkSession, last: int | None) -> DataFrame:
-        if not _numbered_folders(spark, self._log, "batch_id"):
+        batches = [b for b in _numbered_folders(spark, self._log, "batch_id") if last is None or b <= last]
+        if not batches:
             raise RuntimeError(f"no micro-batch has been written to {self.path} yet")
         snapshots = [s for s in _numbered_folders(spark, self._compacted, "upto")
                      if last is None or s < last]
-        log = spark.read.parquet(self._log)
-        if last is not None:
-            log = log.where(F.col("batch_id") <= last)
+        base = snapshots[-1] if snapshots else -1
+        parts = []
         if snapshots:
-            base = snapshots[-1]
-            snapshot = (spark.read.parquet(os.path.join(self._compacted, f"upto={base}"))
-                        .withColumn("batch_id", F.lit(base)))
-            log = snapshot.unionByName(log.where(F.col("batch_id") > base))
-        return _latest_per_key(log, self.keys)
+            parts.append(spark.read.parquet(os.path.join(self._compacted, f"upto={base}"))
+                         .withColumn("batch_id", F.lit(base)))
+        later = [os.path.join(self._log, f"batch_id={b}") for b in batches if b > base]
+        if later:
+            parts.append(spark.read.option("basePath", self._log).parquet(*later))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return _latest_per_key(rows, self.keys)
 
     def current(self, spark: SparkSession) -> DataFrame:
         return self._current_up_to(spark, None)

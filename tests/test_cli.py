@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from loginlens import cli
@@ -36,7 +37,7 @@ def test_takeover_model_prints_five_metrics(spark, data_root, capsys):
     src = os.path.join(folder(data_root, "sf0.01"), "login_attempts.parquet")
     cli.run(spark, ["takeover_model", src])
     lines = [l for l in capsys.readouterr().out.splitlines() if ": " in l]
-    assert [l.split(":")[0] for l in lines[-5:]] == ["AUC", "ACC", "F1", "Precision", "Recall"]
+    assert [l.split(" ")[0] for l in lines[-5:]] == ["auc", "accuracy", "f1", "weighted_precision", "weighted_recall"]
 
 
 def test_word_count_prints_pairs(spark, data_root, capsys):
@@ -51,10 +52,10 @@ def test_stream_resumes_from_checkpoint(spark, data_root):
     inbox = os.path.join(work, "inbox")
     os.makedirs(inbox)
     src = os.path.join(folder(data_root, "sf0.001"), "login_attempts.parquet")
-    os.link(src, os.path.join(inbox, "a.parquet"))
+    shutil.copyfile(src, os.path.join(inbox, "a.parquet"))
     args = ["stream", "logins_per_day", inbox, os.path.join(work, "out"), os.path.join(work, "ckpt")]
     cli.run(spark, args)
-    os.link(os.path.join(folder(data_root, "odd"), "login_attempts.parquet"),
+    shutil.copyfile(os.path.join(folder(data_root, "odd"), "login_attempts.parquet"),
             os.path.join(inbox, "b.parquet"))
     cli.run(spark, args)
     commits = os.listdir(os.path.join(work, "ckpt", "commits"))
@@ -68,7 +69,7 @@ def test_saved_model_scores_a_stream(spark, data_root, capsys):
     cli.run(spark, ["takeover_model", src, "--save", model_path])
     inbox = os.path.join(work, "inbox")
     os.makedirs(inbox)
-    os.link(src, os.path.join(inbox, "a.parquet"))
+    shutil.copyfile(src, os.path.join(inbox, "a.parquet"))
     cli.run(spark, ["stream", "takeover_scoring", inbox, os.path.join(work, "scores"),
                     os.path.join(work, "ckpt"), "--model", model_path])
     scores = spark.read.parquet(os.path.join(work, "scores"))
@@ -125,12 +126,12 @@ def test_full_run_from_spreadsheet_style_csv(spark, data_root):
         os.path.join(work, "logins_csv"))
     csv_file = [f for f in os.listdir(os.path.join(work, "logins_csv")) if f.endswith(".csv")][0]
     logins_csv = os.path.join(work, "logins.csv")
-    os.link(os.path.join(work, "logins_csv", csv_file), logins_csv)
+    shutil.copyfile(os.path.join(work, "logins_csv", csv_file), logins_csv)
     spark.read.parquet(os.path.join(base, "asn_registry.parquet")).coalesce(1).write.option(
         "header", True).csv(os.path.join(work, "asn_csv"))
     asn_file = [f for f in os.listdir(os.path.join(work, "asn_csv")) if f.endswith(".csv")][0]
     asn_csv = os.path.join(work, "asn.csv")
-    os.link(os.path.join(work, "asn_csv", asn_file), asn_csv)
+    shutil.copyfile(os.path.join(work, "asn_csv", asn_file), asn_csv)
     out = os.path.join(work, "out")
     assert cli.run(spark, ["full_run", logins_csv, asn_csv, out]) == 0
     assert len(os.listdir(os.path.join(out, "tables"))) == 9
@@ -142,7 +143,7 @@ def test_registry_streams_need_and_use_the_registry(spark, data_root):
     work = tempfile.mkdtemp(prefix="loginlens-cli-")
     inbox = os.path.join(work, "inbox")
     os.makedirs(inbox)
-    os.link(os.path.join(base, "login_attempts.parquet"), os.path.join(inbox, "a.parquet"))
+    shutil.copyfile(os.path.join(base, "login_attempts.parquet"), os.path.join(inbox, "a.parquet"))
     args = ["stream", "attacks_by_os", inbox, os.path.join(work, "out"), os.path.join(work, "ckpt")]
     with pytest.raises(SystemExit, match="needs --asn"):
         cli.run(spark, args)

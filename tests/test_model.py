@@ -187,3 +187,27 @@ def test_random_split_is_disjoint_complete_and_repeatable(spark, data_root):
     assert rows_of(train.unionAll(test)) == rows_of(rows)
     assert rows_of(train) == rows_of(again_train)
     assert 0.75 < train.count() / rows.count() < 0.85
+
+
+def test_fit_that_stops_at_its_limit_is_an_error(spark, data_root):
+    rows = model.with_label(inputs.classification(spark, folder(data_root, "sf0.001")))
+    indexer = model.indexer_from(model.category_index(rows))
+    with pytest.raises(RuntimeError, match="not converged after 1 iteration"):
+        model.fit_takeover_model(indexer.transform(rows), indexer, max_iter=1)
+
+
+def test_metric_queries_follow_from_the_predictions(spark, data_root):
+    path = folder(data_root, "sf0.01")
+    rows = [(r.label, int(r.prediction)) for r in model_jobs.logreg_predict(spark, path).collect()]
+    n = len(rows)
+    expected = dict.fromkeys(("accuracy", "f1", "weighted_precision", "weighted_recall"), 0.0)
+    expected["accuracy"] = sum(a == b for a, b in rows) / n
+    for c in (0, 1):
+        true, told = sum(a == c for a, _ in rows), sum(b == c for _, b in rows)
+        right = sum(a == b == c for a, b in rows)
+        expected["weighted_recall"] += right / n
+        expected["weighted_precision"] += true / n * (right / told if told else 0)
+        expected["f1"] += true / n * 2 * right / (true + told) if true + told else 0
+    for name, value in expected.items():
+        got = getattr(model_jobs, f"eval_{name}")(spark, path).first()[0]
+        assert got == pytest.approx(value, abs=1e-12), name

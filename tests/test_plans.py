@@ -95,3 +95,14 @@ def test_no_cross_join_or_python_anywhere(spark, data_root, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "PythonUDF"):
         assert forbidden not in plan
+
+
+def test_flags_reach_the_scan_and_deduplication_sorts_once(spark, data_root):
+    path = folder(data_root, "sf0.001")
+    for job, flag in ((network_jobs.top_orgs_by_takeovers, "is_account_takeover"),
+                      (network_jobs.takeovers_by_os, "is_account_takeover"),
+                      (network_jobs.attacks_by_os, "is_attack_ip")):
+        plan = job(spark, path)._jdf.queryExecution().executedPlan().toString()
+        assert f"EqualTo({flag},true)" in plan or f"IsNotNull({flag})" in plan
+    plan = staging_jobs.dedupe_logins(spark, path)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1

@@ -97,3 +97,9 @@ def test_null_competes_in_top_values(spark):
     got = [tuple(r) for r in sketches.approx_top_values(rows, "country", 3, alias="n").collect()]
     assert got[0] == (None, 1000)
     assert len(got) == 3
+
+
+def test_most_frequent_values_of_an_empty_table(spark):
+    from loginlens.operators import sketches
+    empty = spark.createDataFrame([], "country string")
+    assert sketches.approx_top_values(empty, "country").collect() == []

@@ -44,3 +44,27 @@ def test_validation_splits_every_row_once(spark, data_root):
     complete = raw.where(" AND ".join(f"{c} IS NOT NULL" for c in required))
     assert rows_of(valid) == rows_of(complete)
     assert quarantined.where(F.col("reason").isNull()).count() == 0
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, data_root):
+    path = folder(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    whole = rows_of(staging_jobs.sample_logins(spark, path))
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+        assert rows_of(staging_jobs.sample_logins(spark, path)) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_validation_of_empty_and_of_only_bad_rows(spark):
+    from loginlens.sources.tables import LOGIN_ATTEMPTS_SCHEMA
+    work = tempfile.mkdtemp(prefix="loginlens-valid-")
+    names = [f.name for f in LOGIN_ATTEMPTS_SCHEMA]
+    for name, rows in (("none", []), ("bad", [tuple([7] + [None] * (len(names) - 1))])):
+        source, out = os.path.join(work, name), os.path.join(work, name + "-out")
+        spark.createDataFrame(rows, LOGIN_ATTEMPTS_SCHEMA).write.parquet(source)
+        staging_jobs.run_validate_logins(spark, source, out)
+        assert [r.reason for r in staging_jobs.read_quarantine(spark, out).collect()] == ["login_ts"] * len(rows)
+        valid = staging_jobs.read_valid(spark, out)
+        assert valid.columns == names and valid.count() == 0

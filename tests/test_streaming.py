@@ -272,3 +272,17 @@ def test_finished_stream_releases_its_fixed_registry(spark, data_root):
     streams.run_to_end(query)
     assert query.id not in streams._HELD
     assert not held[0].storageLevel.useMemory
+
+
+def test_results_ignore_folders_that_are_still_being_written(spark, tmp_path):
+    from loginlens.streaming.sinks import SnapshotLog, UpsertLog
+    counts = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int").coalesce(1)
+    upserts = UpsertLog(str(tmp_path / "upserts"), ["k"], compact_every=2)
+    for batch in range(3):
+        upserts.write(counts.withColumn("n", counts.n + batch), batch)
+    reports = SnapshotLog(str(tmp_path / "reports"), lambda df: df)
+    reports.write(counts, 0)
+    for unfinished in ("upserts/log/batch_id=3", "upserts/compacted/upto=4", "reports/batch_id=1"):
+        (tmp_path / unfinished).mkdir(parents=True)
+    assert rows_of(upserts.current(spark)) == [("a", 3), ("b", 4)]
+    assert rows_of(reports.current(spark)) == [("a", 1), ("b", 2)]
