@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from loginlens.llm import words
 from loginlens.llm.workers import map_batches
@@ -117,16 +118,17 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, doc_column: str =
     item_type = benchmark.schema[item_column].dataType.simpleString()
     schema = (f"doc {doc_type}, item {item_type}, n_shingles bigint, n_shared bigint, "
               "containment double")
+    arrow_type = to_arrow_type(benchmark.schema[item_column].dataType)
     out = None
     for rows in _in_blocks(benchmark, item_column, item_text_column):
         shared = source.sparkSession.sparkContext.broadcast(
             ([r[0] for r in rows], ItemIndex([r[1] for r in rows])))
-        part = map_batches(source, _finder(shared, min_containment), schema)
+        part = map_batches(source, _finder(shared, min_containment, arrow_type), schema)
         out = part if out is None else out.unionByName(part)
     return out.withColumnsRenamed({"doc": doc_column, "item": item_column})
 
 
-def _finder(shared, least: float) -> Callable:
+def _finder(shared, least: float, item_type: pa.DataType) -> Callable:
     def find(batches):
         ids, index = shared.value
         for batch in batches:
@@ -136,7 +138,7 @@ def _finder(shared, least: float) -> Callable:
                     rows, items, counts = map(list, zip(*hits))
                     sizes = [len(index.sets[i]) for i in items]
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("doc").take(pa.array(rows)), pa.array([ids[i] for i in items]),
+                        [part.column("doc").take(pa.array(rows)), pa.array([ids[i] for i in items], item_type),
                          pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()),
                          pa.array([c / n for c, n in zip(counts, sizes)], pa.float64())],
                         ["doc", "item", "n_shingles", "n_shared", "containment"])
