@@ -138,9 +138,7 @@ def test_main_text():
             "<div class='comments'>reader</div></article><footer>f</footer><script>'</p>'</script>")
     assert main_text.page_blocks(page) == (["T", "x & y", "a bc"], True)
     assert main_text.page_blocks(None) == ([], True)
-    tokens = np.array([1, 2, 3, 4, 9, 7, 1, 2, 3, 4, 1, 2, 3, 4, 8])
-    pages = np.array([0] * 5 + [1] * 5 + [2] * 5)
-    assert main_text.repeated_tokens(tokens, pages, 4, 3).tolist() == [t < 5 for t in tokens]
+    assert main_text.without_places("a b\n\nc d e f g h i j", [1]) == "a\n\nj"
 
 
 def test_boilerplate_that_a_host_repeats_is_removed(spark):
@@ -151,6 +149,33 @@ def test_boilerplate_that_a_host_repeats_is_removed(spark):
     assert got == {i: prose(20 + i, 9) for i in range(4)} | {9: ""}
 
 
+def test_shared_runs_equal_brute_force(spark):
+    rng = random.Random(8)
+    parts = [prose(100 + i, 12) for i in range(6)]
+    rows = []
+    for i in range(40):
+        blocks = [" ".join(rng.choice([*parts, prose(200 + 50 * i + j, 5)]) for _ in range(2)) for j in range(4)]
+        rows.append((i, f"https://{'abc'[i % 3]}.example.com/{i}", "".join(f"<div>{b}</div>" for b in blocks), blocks))
+    size = main_text.SHARED_TOKENS
+    on_pages = {}
+    for i, url, _, blocks in rows:
+        tokens = " ".join(blocks).split()
+        for at in range(len(tokens) - size + 1):
+            on_pages.setdefault((i % 3, *tokens[at:at + size]), set()).add(i)
+    pages = spark.createDataFrame([r[:3] for r in rows], "page_id int, url string, html string")
+    got = {r.page_id: r.text for r in main_text.extract_text(pages).collect()}
+    for i, _, _, blocks in rows:
+        tokens = " ".join(blocks).split()
+        drop = {at + k for at in range(len(tokens) - size + 1) for k in range(size)
+                if len(on_pages[(i % 3, *tokens[at:at + size])]) >= main_text.SHARED_PAGES}
+        kept, at = [], 0
+        for block in blocks:
+            kept.append(" ".join(w for k, w in enumerate(block.split(), at) if k not in drop))
+            at += len(block.split())
+        assert got[i] == "\n\n".join(filter(None, kept))
+    assert main_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_quality_rules_count_as_plain_python_does(spark, documents, nothing, texts):
     lines = "a b c\nd e\na b c\n \n a b c\n#%x"
     df = documents.union(spark.createDataFrame([(50, lines, "", "", 0, ""), (51, "w " * 200, "", "", 0, "")], SCHEMA))
