@@ -25,6 +25,7 @@ from loginlens.sources import (
     export_single_csv, read_asn_registry, read_login_attempts, read_single_csv, table_path,
     write_csv_folder,
 )
+from loginlens.sources.tables import format_of
 
 SESSION_REPORTS = ("logins_per_minute", "logins_per_day", "top_countries", "device_usage_by_hour")
 NETWORK_REPORTS = ("top_orgs_by_logins", "top_orgs_by_attacks", "top_orgs_by_takeovers",
@@ -119,6 +120,15 @@ def _network_reports_to(sources: DataFrame, named: DataFrame, output_path: str)
     return _read_exported(sources.sparkSession, files, _schemas(reports), "bigint")
 
 
+def _columnar(rows: DataFrame, path: str) -> DataFrame:
+    """The rows read from ``path``; those of a CSV file are copied to Parquet first and read from there."""
+    if format_of(path) != "csv":
+        return rows
+    copy = job_folder(rows.sparkSession, "columnar_input")
+    rows.write.parquet(copy)
+    return rows.sparkSession.read.schema(rows.schema).parquet(copy)
+
+
 def run_full(spark: SparkSession, logins_path: str, asn_path: str, output_path: str,
              write_intermediates: bool = True, concurrent_jobs: int = 4,
              intermediate_format: str = "csv") -> DataFrame:
@@ -133,9 +143,10 @@ def run_full(spark: SparkSession, logins_path: str, asn_path: str, output_path:
     The parts do not depend on each other, so up to ``concurrent_jobs`` of
     them are submitted at once from separate threads; Spark schedules their
     tasks side by side, which keeps the cluster busy while any one part is
-    in a narrow stage.
+    in a narrow stage.  Each part reads the logins, so those in a CSV file are
+    parsed once, into Parquet.
     """
-    logins = staging.clean_logins(read_login_attempts(spark, logins_path))
+    logins = staging.clean_logins(_columnar(read_login_attempts(spark, logins_path), logins_path))
     sessions = normalize.normalize_session(logins)
     sources = normalize.normalize_source(logins)
     details = normalize.normalize_asn(read_asn_registry(spark, asn_path))

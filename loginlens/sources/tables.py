@@ -94,7 +94,8 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def _format_of(path: str, fmt: str | None) -> str:
+def format_of(path: str, fmt: str | None = None) -> str:
+    """The given format, or the one that the path's ending tells: ``csv`` or else ``parquet``."""
     if fmt:
         return fmt
     return "csv" if path.rstrip("/").lower().endswith(".csv") else "parquet"
@@ -125,7 +126,7 @@ def cast_by_name(df: DataFrame, schema: T.StructType,
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None,
           aliases: dict[str, str] | None = None) -> DataFrame:
-    fmt = _format_of(path, fmt)
+    fmt = format_of(path, fmt)
     if fmt == "csv":
         raw = spark.read.options(**CSV_READ_OPTIONS).option(
             "multiLine", spark.conf.get(MULTI_LINE_SETTING, "true")).csv(path)

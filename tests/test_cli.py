@@ -36,8 +36,9 @@ def test_repartition_and_normalize(spark, data_root):
 def test_takeover_model_prints_five_metrics(spark, data_root, capsys):
     src = os.path.join(folder(data_root, "sf0.01"), "login_attempts.parquet")
     cli.run(spark, ["takeover_model", src])
-    lines = [l for l in capsys.readouterr().out.splitlines() if ": " in l]
-    assert [l.split(" ")[0] for l in lines[-5:]] == ["auc", "accuracy", "f1", "weighted_precision", "weighted_recall"]
+    printed = [l.split(" ") for l in capsys.readouterr().out.splitlines()][-5:]
+    assert [p[0] for p in printed] == ["auc", "accuracy", "f1", "weighted_precision", "weighted_recall"]
+    assert all(0.5 < float(p[1]) <= 1 for p in printed)
 
 
 def test_word_count_prints_pairs(spark, data_root, capsys):
@@ -137,6 +138,29 @@ def test_full_run_from_spreadsheet_style_csv(spark, data_root):
     assert len(os.listdir(os.path.join(out, "tables"))) == 9
 
 
+def test_csv_input_is_parsed_once_and_by_many_tasks_if_allowed(spark):
+    from loginlens.plans.report_jobs import _columnar
+    from loginlens.sources.tables import MULTI_LINE_SETTING, read_text_lines
+    work = tempfile.mkdtemp(prefix="loginlens-cli-")
+    path = os.path.join(work, "lines.csv")
+    with open(path, "w") as file:
+        file.write("line_id,text\n" + "".join(f"{i},line number {i}\n" for i in range(20000)))
+    split_size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split_size)
+    try:
+        spark.conf.set(split_size, "50000")
+        assert read_text_lines(spark, path).rdd.getNumPartitions() == 1
+        spark.conf.set(MULTI_LINE_SETTING, "false")
+        lines = read_text_lines(spark, path)
+        assert lines.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set(split_size, before)
+        spark.conf.unset(MULTI_LINE_SETTING)
+    stored = _columnar(lines, path)
+    assert not any(f.endswith(".csv") for f in stored.inputFiles())
+    assert stored.schema == lines.schema and stored.exceptAll(lines).count() == 0 and stored.count() == 20000
+
+
 def test_registry_streams_need_and_use_the_registry(spark, data_root):
     import pytest
     base = folder(data_root, "sf0.001")
