@@ -17,7 +17,6 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 BUCKETS = 10_000
 MIN_RATIO = -0.035
-TARGET_DOCUMENTS = 5000
 
 FEW_REPEATS = 32
 
@@ -43,11 +42,11 @@ def _pair_buckets() -> Column:
 def likelihood_ratios(texts: DataFrame, targets: DataFrame) -> list[float]:
     """The log of each bucket's probability in the target over that in all texts.
 
-    ``texts`` has ``doc`` and ``words``; ``targets`` has at most
-    ``TARGET_DOCUMENTS`` ids in ``target``.  Both counts are smoothed by one.
+    ``texts`` has ``doc`` and ``words``; ``targets`` has distinct ids in
+    ``target``.  Both counts cover all documents and are smoothed by one.
     """
-    trusted = [r["target"] for r in targets.collect()]
-    flagged = texts.withColumn("trusted", F.coalesce(F.col("doc").isin(trusted), F.lit(False)))
+    flagged = texts.join(targets, F.col("doc") == F.col("target"), "left").select(
+        "words", F.col("target").isNotNull().alias("trusted"))
     grams = flagged.select("trusted", F.explode("words").alias("word")).select(
         "trusted", _bucket(F.col("word")).alias("bucket")).unionByName(
         flagged.select("trusted", F.explode(_pair_buckets()).alias("bucket")))
@@ -67,16 +66,14 @@ def judge_documents(documents: DataFrame, targets: DataFrame, doc_column: str =
                     text_column: str = "text", min_ratio: float = MIN_RATIO) -> DataFrame:
     """Counts, likelihood ratio and verdict for every document row.
 
-    ``targets`` lists the ids of trusted documents, of which those with the
-    ``TARGET_DOCUMENTS`` smallest hashes form the target.  Returns the id,
+    ``targets`` lists the ids of the trusted documents.  Returns the id,
     ``n_words``, ``word_chars``, ``n_symbols`` (of ``#*$%&|<>``),
     ``n_dup_lines`` (lines with a word that equal an earlier one),
     ``n_repeat_words`` (words inside three-word windows that occur again),
     ``base_failed``, ``ratio`` (null without words) and ``kept``.  A null text
     counts as empty and fails.
     """
-    chosen = (targets.select(F.col(doc_column).alias("target")).where("target is not null").distinct()
-              .orderBy(F.xxhash64("target"), "target").limit(TARGET_DOCUMENTS))
+    chosen = targets.select(F.col(doc_column).alias("target")).where("target is not null").distinct()
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = documents.select(F.col(doc_column).alias("doc"), text.alias("text"), _words(text).alias("words"))
     ratios = F.split(F.lit(",".join(map(repr, likelihood_ratios(texts, chosen)))), ",").cast("array<double>")
