@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loginlens.operators.enrich import bounded_broadcast
+
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 BUCKETS = 10_000
@@ -39,14 +41,15 @@ def _pair_buckets() -> Column:
     return F.transform("words", lambda w, i: _bucket(w, F.get(F.col("words"), i + 1)))
 
 
-def likelihood_ratios(texts: DataFrame, targets: DataFrame) -> list[float]:
+def likelihood_ratios(documents: DataFrame, targets: DataFrame) -> list[float]:
     """The log of each bucket's probability in the target over that in all texts.
 
-    ``texts`` has ``doc`` and ``words``; ``targets`` has distinct ids in
-    ``target``.  Both counts cover all documents and are smoothed by one.
+    ``documents`` has ``doc`` and ``text``; ``targets`` has distinct ids in
+    ``target``.  Both counts cover all documents and are smoothed by one.  The
+    ids are broadcast while they are few; otherwise the texts are shuffled once.
     """
-    flagged = texts.join(targets, F.col("doc") == F.col("target"), "left").select(
-        "words", F.col("target").isNotNull().alias("trusted"))
+    flagged = documents.join(bounded_broadcast(targets), F.col("doc") == F.col("target"), "left").select(
+        F.col("target").isNotNull().alias("trusted"), _words(F.col("text")).alias("words"))
     grams = flagged.select("trusted", F.explode("words").alias("word")).select(
         "trusted", _bucket(F.col("word")).alias("bucket")).unionByName(
         flagged.select("trusted", F.explode(_pair_buckets()).alias("bucket")))
@@ -75,8 +78,9 @@ def judge_documents(documents: DataFrame, targets: DataFrame, doc_column: str =
     """
     chosen = targets.select(F.col(doc_column).alias("target")).where("target is not null").distinct()
     text = F.coalesce(F.col(text_column), F.lit(""))
-    texts = documents.select(F.col(doc_column).alias("doc"), text.alias("text"), _words(text).alias("words"))
-    ratios = F.split(F.lit(",".join(map(repr, likelihood_ratios(texts, chosen)))), ",").cast("array<double>")
+    source = documents.select(F.col(doc_column).alias("doc"), text.alias("text"))
+    texts = source.withColumn("words", _words(F.col("text")))
+    ratios = F.split(F.lit(",".join(map(repr, likelihood_ratios(source, chosen)))), ",").cast("array<double>")
 
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.btrim(line, F.lit(_SPACE))) > 0)
     words = F.col("words")

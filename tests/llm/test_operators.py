@@ -13,6 +13,7 @@ from loginlens.llm import (
     contamination, cross_entropy, licences, main_text, pieces, pii, quality, quality_rules, similarity,
     token_files,
 )
+from loginlens.operators import enrich
 
 WORDS = [a + b for a in "the an of to re in st er".split() for b in "a ing ed ly or es on at is".split()]
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, class_id string"
@@ -189,6 +190,17 @@ def test_quality_rules_count_as_plain_python_does(spark, documents, nothing, tex
     assert quality_rules.judge_documents(nothing, documents.select("doc_id")).count() == 0
 
 
+def test_many_trusted_documents_give_the_same_ratios(spark, documents):
+    source, targets = documents.select(documents.doc_id.alias("doc"), "text"), spark.range(4).toDF("target")
+    broadcast = quality_rules.likelihood_ratios(source, targets)
+    spark.conf.set(enrich.BROADCAST_ROWS_SETTING, "0")
+    try:
+        assert quality_rules.likelihood_ratios(source, targets) == broadcast
+    finally:
+        spark.conf.unset(enrich.BROADCAST_ROWS_SETTING)
+    assert len(set(broadcast)) > 1
+
+
 def test_licence_lines(spark, nothing):
     df = spark.createDataFrame([(1, "text\nReleased under the MIT licence!\nReleased under the MIT License."),
                                 (2, None), (3, ""), (4, prose(1, 300))], "doc_id int, text string")
