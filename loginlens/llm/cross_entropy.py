@@ -4,182 +4,176 @@ Two bigram models with one vocabulary, one of trusted target documents and one
 of the whole corpus, give each token a loss; a document's score is the mean
 difference.  A text that reads like the target has a low score.
 
-The vocabulary holds the words, and each model the word pairs, whose share of
-all tokens reaches a threshold.  There can be no more than one over the
-threshold of either, which bounds the model that is sent to every task; the
-counts behind it cover all documents and are summed in the cluster.
+The models hold every word and every word pair, so they grow with the corpus
+and no machine has them whole.  Documents are dealt into chunks of limited size.
+Each chunk counts its own words and pairs, the counts are summed over all chunks,
+one range of hashes at a time, and the sums return to the chunks that have the
+words.  A frequent pair is therefore one entry a chunk, however often it occurs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginlens.llm import words
 from loginlens.llm.workers import map_batches
 
-WORD_SHARE = 1e-5
-PAIR_SHARE = 1e-6
 PAIR_WEIGHT = 0.7
-HELD_KEYS = 2_000_000
+CHUNK_TOKENS = 2_000_000
+HELD_WORDS = 2_000_000
 
+# Keys of what is counted: a word is its hash, and all tokens together are 0.
+_ALL = np.zeros(1, np.uint64)
+_START = np.uint64(0x5851F42D4C957F2D)
+_AS_CONTEXT, _FIRST, _SECOND = (np.uint64(x) for x in (
+    0x9FB21C651E98DF25, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
 
-class _Counts:
-    """Counts by key, summed as they come in."""
 
-    def __init__(self):
-        self.keys, self.values, self.held = [], [], 0
+def _distinct_words(batches):
+    """The distinct words of a partition; the word 0 has the number of its tokens."""
+    found, held, tokens = [], 0, 0
+    for batch in batches:
+        for part in words.slices(batch):
+            hashed, _ = words.word_hashes(part.column("text"))
+            tokens += len(hashed)
+            found.append(np.unique(hashed))
+            held += len(found[-1])
+            if held > HELD_WORDS:
+                found = [np.unique(np.concatenate(found))]
+                held = len(found[0]) // 2
+    keys = np.unique(np.concatenate([_ALL, *found]))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(keys.view(np.int64)), pa.array(np.where(keys == 0, tokens, 0))], ["word", "tokens"])
 
-    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
-        self.keys.append(keys)
-        self.values.append(values)
-        self.held += len(keys)
-        if self.held > HELD_KEYS and len(self.keys) > 1:
-            self.merge()
 
-    def merge(self) -> tuple[np.ndarray, np.ndarray]:
-        if not self.keys:
-            return np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
-        keys, values = np.concatenate(self.keys), np.concatenate(self.values)
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        self.keys, self.values = [keys[starts]], [np.add.reduceat(values[order], starts)]
-        self.held = len(starts) // 2
-        return self.keys[0], self.values[0]
+def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of every token's word, its context and the pair of both, and the offsets of the texts.
 
+    The context is the word before, or the beginning of the text.
+    """
+    now, offsets = words.word_hashes(texts)
+    before = np.concatenate([[_START], now[:-1]])[:len(now)]
+    before[offsets[:-1][np.diff(offsets) > 0]] = _START
+    return now, before * _AS_CONTEXT, before * _FIRST + now * _SECOND, offsets
 
-def _word_counts(batches):
-    """Occurrences of every word in a partition; the word 0 stands for all of them."""
-    counts = _Counts()
-    for batch in batches:
-        for part in words.slices(batch):
-            hashed, _ = words.word_hashes(part.column("text"))
-            keys, n = np.unique(hashed.view(np.int64), return_counts=True)
-            counts.add(keys, n[:, None])
-            counts.add(np.zeros(1, np.int64), np.array([[len(hashed)]]))
-    keys, n = counts.merge()
-    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.reshape(-1).astype(np.int64))], ["word", "n"])
-
-
-class Vocabulary:
-    """Word numbers; unknown words and the beginning of a text have the last two."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = np.sort(hashes)
-        self.unknown, self.start = len(hashes), len(hashes) + 1
-
-    def numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's number and the one before it, and the offsets of the texts."""
-        hashed, offsets = words.word_hashes(texts)
-        now = np.full(len(hashed), self.unknown)
-        if len(self.hashes):
-            hashed = hashed.view(np.int64)
-            place = np.minimum(np.searchsorted(self.hashes, hashed), len(self.hashes) - 1)
-            now = np.where(self.hashes[place] == hashed, place, self.unknown)
-        before = np.concatenate([[self.start], now[:-1]])[:len(now)]
-        before[offsets[:-1][np.diff(offsets) > 0]] = self.start
-        return now, before, offsets
-
-
-class LanguageModels:
-    """Losses of every token under the target and the background model."""
-
-    def __init__(self, vocabulary: Vocabulary, single: np.ndarray, pairs: np.ndarray,
-                 pair_counts: np.ndarray, context: np.ndarray):
-        size = vocabulary.start + 1
-        self.vocabulary = vocabulary
-        self.pairs = pairs
-        alone = (single + 1) / (single.sum(0) + size)
-        self.alone = -np.log((1 - PAIR_WEIGHT) * alone)
-        now, before = pairs % size, pairs // size
-        seen = PAIR_WEIGHT * pair_counts / np.maximum(context[before], 1)
-        self.together = -np.log(seen + (1 - PAIR_WEIGHT) * alone[now])
-
-    def losses(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        now, before, offsets = self.vocabulary.numbers(texts)
-        out = self.alone[now]
-        if len(self.pairs):
-            key = before * (self.vocabulary.start + 1) + now
-            place = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            known = self.pairs[place] == key
-            out[known] = self.together[place[known]]
-        return out, offsets
-
-
-def fit_models(documents: DataFrame, targets: DataFrame, doc_column: str = "doc_id",
-               text_column: str = "text", word_share: float = WORD_SHARE,
-               pair_share: float = PAIR_SHARE) -> LanguageModels:
-    """The two models; ``targets`` lists the ids of the documents that form the target."""
-    texts = documents.select(F.col(text_column).alias("text"))
-    top = (map_batches(texts, _word_counts, "word bigint, n bigint").groupBy("word")
-           .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word")
-           .limit(int(1 / word_share) + 1).toPandas())
-    total = int(top["n"][top["word"] == 0].sum())
-    top = top[(top["word"] != 0) & (top["n"] >= word_share * total)]
-    vocabulary = Vocabulary(top["word"].to_numpy(np.int64))
-    size = vocabulary.start + 1
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(batches):
-        """Pairs as before * size + now; single words as -1 - now, contexts as -1 - size - before."""
-        counts = _Counts()
-        for batch in batches:
-            for part in words.slices(batch):
-                now, before, offsets = shared.value.numbers(part.column("text"))
-                target = np.repeat(part.column("target").to_numpy(zero_copy_only=False), np.diff(offsets))
-                for keys in (before * size + now, -1 - now, -1 - size - before):
-                    found, place, n = np.unique(keys, return_inverse=True, return_counts=True)
-                    counts.add(found, np.stack(
-                        [np.bincount(place[target], minlength=len(found)), n], 1).astype(np.int64))
-        keys, n = counts.merge()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys), pa.array(np.ascontiguousarray(n[:, 0])), pa.array(np.ascontiguousarray(n[:, 1]))],
-            ["key", "target", "n"])
-
-    chosen = targets.select(F.col(doc_column).alias("chosen")).where("chosen is not null").distinct()
-    flagged = documents.join(chosen.hint("shuffle_hash"), F.col(doc_column) == F.col("chosen"), "left").select(
-        F.col(text_column).alias("text"), F.col("chosen").isNotNull().alias("target"))
-    counted = (map_batches(flagged, count, "key bigint, target bigint, n bigint").groupBy("key")
-               .agg(F.sum("target").alias("target"), F.sum("n").alias("n"))
-               .where((F.col("key") < 0) | (F.col("n") >= max(1.0, pair_share * total)))
-               .toPandas().sort_values("key"))
-    keys, n = counted["key"].to_numpy(np.int64), counted[["target", "n"]].to_numpy(np.float64)
-    single, context = np.zeros((size, 2)), np.zeros((size, 2))
-    alone = (keys < 0) & (keys >= -size)
-    single[-1 - keys[alone]] = n[alone]
-    context[-1 - size - keys[keys < -size]] = n[keys < -size]
-    return LanguageModels(vocabulary, single, keys[keys >= 0], n[keys >= 0], context)
+
+def _counted(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and their counts; empties ``parts`` to save memory."""
+    keys = np.concatenate([_ALL, *parts])
+    parts.clear()
+    keys.sort()
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], np.diff(starts, append=len(keys))
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit integers as their lowest bytes, then their second bytes and so on, which Spark compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind).reshape(-1)
+
+
+def _parts(texts: pa.Table):
+    for batch in texts.to_batches():
+        yield from words.slices(batch)
+
+
+def _count(texts: pa.Table, targets: pa.Table, ranges: int) -> pa.Table:
+    """How often a chunk has each of its words, contexts and pairs, in target and in all documents.
+
+    There is a row for each of the equal ``ranges`` of keys; its keys ascend and are written as differences.
+    """
+    every, trusted = [], []
+    for part in _parts(texts):
+        *kinds, offsets = _keys(part.column("text"))
+        target = pc.is_in(part.column("doc"), value_set=targets.column("doc").combine_chunks())
+        target = np.repeat(target.to_numpy(zero_copy_only=False), np.diff(offsets))
+        every += kinds
+        trusted += [keys[target] for keys in kinds]
+    tokens = [sum(map(len, x)) // 3 for x in (trusted, every)]  # each has three keys
+    (keys, n), (found, n_found) = _counted(every), _counted(trusted)
+    n_target = np.zeros(len(keys), np.int64)
+    n_target[np.searchsorted(keys, found)] = n_found
+    n_target[0], n[0] = tokens
+    edges = [0, *np.searchsorted(keys, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)), len(keys)]
+    chunk = texts.column("chunk")[0].as_py() if texts.num_rows else None
+    rows = [(chunk, i, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(n_target[a:b]), _pack(n[a:b]))
+            for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b and texts.num_rows]
+    return pa.table([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
+        (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))], ["chunk", "range", "keys", "target", "n"])
+
+
+def _sum_over_chunks(rows: pa.Table) -> pa.Table:
+    """The counts of one range of keys, summed over all chunks, in the order of each chunk's own keys."""
+    keys = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in rows.column("keys").to_pylist()]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    out = [rows.column("chunk"), rows.column("range")]
+    for name in "target", "n":
+        counts = np.concatenate([_unpack(c, np.int64) for c in rows.column(name).to_pylist()])
+        total = np.bincount(place, counts, len(distinct)).astype(np.int64)[place]
+        out.append(pa.array([_pack(c) for c in np.split(total, ends)], pa.binary()))
+    return pa.table(out, ["chunk", "range", "target", "n"])
 
 
 def score_documents(documents: DataFrame, targets: DataFrame, doc_column: str = "doc_id",
-                    text_column: str = "text", **options) -> DataFrame:
+                    text_column: str = "text", chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
     """Cross-entropies of every document row under both models, in nats a token.
 
-    Returns the id, ``n_tokens``, ``target_loss``, ``background_loss`` and
-    ``score``, the first loss less the second.  Null and empty texts have no
-    tokens and null losses.  Without a target document every score rests on
-    the smoothing alone.
+    ``targets`` lists the ids of the documents that form the target.  Returns
+    the id, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``, the
+    first loss less the second.  Null and empty texts have no tokens and null
+    losses.  Without a target document every score rests on the smoothing alone.
+    ``chunk_tokens`` is the usual size of a chunk and does not change the scores.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(
-        fit_models(documents, targets, doc_column, text_column, **options))
     id_type = documents.schema[doc_column].dataType.simpleString()
-
-    def run(batches):
-        for batch in batches:
-            for part in words.slices(batch):
-                losses, offsets = shared.value.losses(part.column("text"))
-                n = np.diff(offsets)
-                total = np.concatenate([np.zeros((1, 2)), np.cumsum(losses, 0)])
-                mean = (total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(n, 1)[:, None]
-                none = n == 0
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc"), pa.array(n), pa.array(mean[:, 0], mask=none),
-                     pa.array(mean[:, 1], mask=none), pa.array(mean[:, 0] - mean[:, 1], mask=none)],
-                    ["doc", "n_tokens", "target_loss", "background_loss", "score"])
-
-    source = documents.select(F.col(doc_column).alias("doc"), F.col(text_column).alias("text"))
-    return map_batches(source, run, f"doc {id_type}, n_tokens bigint, target_loss double, "
-                       "background_loss double, score double").withColumnRenamed("doc", doc_column)
+    size = map_batches(documents.select(F.col(text_column).alias("text")), _distinct_words,
+                       "word bigint, tokens bigint").groupBy("word").agg(F.sum("tokens").alias("tokens")).agg(
+        F.sum("tokens").alias("tokens"), F.count_if(F.col("word") != 0).alias("words")).first()
+    vocabulary, chunks = size.words, (size.tokens or 0) // chunk_tokens + 1
+    ranges = chunks // 2 + 1
+
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        keys, _ = _counted([k for part in _parts(texts) for k in _keys(part.column("text"))[:3]])
+        counts = counts.sort_by("range")
+        n = np.stack([np.concatenate([_unpack(c, np.int64) for c in counts.column(name).to_pylist()])
+                      for name in ("target", "n")], 1).astype(np.float64)
+        out = []
+        for part in _parts(texts):
+            now, context, pair, offsets = _keys(part.column("text"))
+            now, context, pair = (n[np.searchsorted(keys, k)] for k in (now, context, pair))
+            alone = (now + 1) / (n[0] + vocabulary)
+            losses = -np.log(PAIR_WEIGHT * pair / np.maximum(context, 1) + (1 - PAIR_WEIGHT) * alone)
+            sizes = np.diff(offsets)
+            total = np.concatenate([np.zeros((1, 2)), np.cumsum(losses, 0)])
+            mean = (total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(sizes, 1)[:, None]
+            none = sizes == 0
+            out.append(pa.RecordBatch.from_arrays(
+                [part.column("doc"), pa.array(sizes), pa.array(mean[:, 0], mask=none),
+                 pa.array(mean[:, 1], mask=none), pa.array(mean[:, 0] - mean[:, 1], mask=none)],
+                ["doc", "n_tokens", "target_loss", "background_loss", "score"]))
+        return pa.Table.from_batches(out)
+
+    def chunk(key):
+        return F.pmod(F.xxhash64(key), F.lit(chunks)).alias("chunk")
+
+    doc = F.col(doc_column)
+    texts = documents.select(
+        F.when(doc.isNull(), chunk(text_column)).otherwise(chunk(doc)).alias("chunk"),
+        doc.alias("doc"), F.col(text_column).alias("text"))
+    chosen = targets.select(doc.try_cast(id_type).alias("doc")).where("doc is not null").distinct().select(
+        chunk("doc"), "doc")
+    counts = texts.groupBy("chunk").cogroup(chosen.groupBy("chunk")).applyInArrow(
+        lambda texts, targets: _count(texts, targets, ranges),
+        "chunk bigint, range bigint, keys binary, target binary, n binary")
+    counts = counts.groupBy("range").applyInArrow(
+        _sum_over_chunks, "chunk bigint, range bigint, target binary, n binary")
+    return texts.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(
+        score, f"doc {id_type}, n_tokens bigint, target_loss double, background_loss double, score double"
+    ).withColumnRenamed("doc", doc_column)

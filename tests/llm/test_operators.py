@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -222,3 +224,31 @@ def test_classifier_and_language_models_tell_noise_from_prose(spark, nothing):
         df, labels.where("quality = 1").select("doc_id")).collect()}
     assert max(s for i, s in scores.items() if i < 100) < min(s for i, s in scores.items() if i >= 100)
     assert cross_entropy.score_documents(nothing, labels).count() == 0
+
+
+def test_language_models_hold_rare_words_of_a_large_corpus(spark):
+    texts = [*(prose(i, 40_000) for i in range(4)), "seldom seen wording", "seldom seen elsewhere", "", None]
+    counts = [Counter(), Counter()]  # of the target, the first and the fifth text, and of all
+    for i, text in enumerate(texts):
+        tokens = (text or "").split()
+        for model in counts[0 if i in (0, 4) else 1:]:
+            model.update(tokens)
+            model.update(zip([None, *tokens], tokens))
+            model.update(("before", w) for w in [None, *tokens][:len(tokens)])
+            model["tokens", ] += len(tokens)
+    size = len({w for t in texts for w in (t or "").split()})
+
+    def loss(model, before, now):
+        alone = (model[now] + 1) / (model["tokens", ] + size)
+        return -math.log(0.7 * model[before, now] / max(model["before", before], 1) + 0.3 * alone)
+
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    targets = spark.createDataFrame([(0,), (4,), (4,), (None,), (1 << 40,)], "doc_id bigint")
+    for options in {}, {"chunk_tokens": 50_000}:
+        rows = {r.doc_id: r for r in cross_entropy.score_documents(df, targets, **options).collect()}
+        assert len(rows) == len(texts) and rows[6].score is rows[7].score is None
+        for i, text in enumerate(texts[:6]):
+            tokens = text.split()
+            want = [sum(loss(m, *p) for p in zip([None, *tokens], tokens)) / len(tokens) for m in counts]
+            assert [rows[i].target_loss, rows[i].background_loss] == pytest.approx(want)
+            assert rows[i].n_tokens == len(tokens)
