@@ -1,9 +1,10 @@
 """Licence notices in texts, by the similarity of word pairs, in Spark's built-in functions.
 
-Each line of a text is compared with notice templates: both are lowered, stripped of punctuation and turned into
+Runs of words are compared with notice templates: both are lowered, stripped of punctuation and turned into
 sets of word pairs, and their similarity is the Dice coefficient of the sets.
-A text can reach the wanted similarity only with a template of similar size,
-so that sizes alone rule out most comparisons.
+A run may begin and end anywhere in a line and go on over line breaks, so that wrapped notices and those inside a
+paragraph are found.  It begins and ends with a pair of the template, and only where enough of the template's pairs
+stand close together are runs compared at all.
 """
 
 from __future__ import annotations
@@ -49,55 +50,93 @@ TEMPLATES = [
 ]
 
 
-def _normalised(text: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-
-
 def _let(value: Column, function: Callable[[Column], Column]) -> Column:
     """``function`` of a value that is computed once for each row."""
     return F.get(F.transform(F.array(value), function), F.lit(0))
 
 
 def _pairs(text: Column) -> Column:
-    """The distinct hashed word pairs of a text."""
-    return _let(F.split(_normalised(text), " "), lambda words: F.array_distinct(F.slice(
-        F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))), 1, F.size(words) - 1)))
+    """The hashed word pairs of a text in their order, and the line in which each begins."""
+    lines = F.transform(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " "), "\n"),
+                        lambda line: F.filter(F.split(line, " "), lambda word: word != ""))
+    return _let(lines, lambda lines: F.struct(
+        _let(F.flatten(lines), lambda words: F.slice(
+            F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))),
+            1, F.greatest(F.size(words) - 1, F.lit(0)))).alias("pairs"),
+        F.flatten(F.transform(lines, lambda line, i: F.array_repeat(i, F.size(line)))).alias("lines")))
+
+
+def _best_run(hits: Column, first: Column, size: Column, most: Column) -> Column:
+    """The most similar run that begins with the hit of number ``first``: dice, common pairs and last place."""
+    start = F.get(hits, first)["place"]
+
+    def runs(near):
+        def run(hit, i):
+            common = F.size(F.array_distinct(F.slice(near["pair"], 1, i + 1)))
+            # Pairs of the template that occur again count once.
+            length = hit["place"] - start + 1 - (i + 1 - common)
+            return F.struct((2 * common / (length + size)).alias("dice"), common.alias("common"),
+                            hit["place"].alias("end"))
+        return F.array_max(F.transform(near, run))
+
+    return _let(F.filter(F.slice(hits, first + 1, most), lambda hit: hit["place"] < start + most), runs)
+
+
+def _without_overlaps(runs: Column) -> Column:
+    """Of runs in the order of their places, the better one wherever one overlaps the last that was kept."""
+    def rank(run):
+        return F.struct(run["common"], run["dice"])
+
+    def add(kept, run):
+        last = F.element_at(kept, -1)
+        same = run["template"] == last["template"]
+        better = F.when(same, run["dice"] > last["dice"]).otherwise(
+            (rank(run) > rank(last)) | (rank(run) == rank(last)) & (run["licence"] < last["licence"]))
+        return (F.when(F.size(kept) == 0, F.array(run))
+                .when(F.get(kept, F.size(kept) - 1)["end"] < run["place"], F.concat(kept, F.array(run)))
+                .when(better, F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(run))).otherwise(kept))
+
+    return F.aggregate(runs, F.slice(runs, 1, 0), add)
 
 
 def licence_notices(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                     doc_column: str = "doc_id", text_column: str = "text",
                     min_dice: float = MIN_DICE) -> DataFrame:
-    """The licence notices in all texts: one row for each line that matches.
-
-    Returns the id, ``line`` (from 0), ``licence``, the identifier of the most
-    similar template, and ``dice``.  Equal similarities go to the
-    identifier that comes first.  Null and empty texts match nothing, and a row
-    that occurs again with the same id and text gives no second result.
+    """The licence notices in all texts: one row for each notice.
+
+    Returns the id, ``line`` (from 0), in which the notice begins, ``licence``,
+    the identifier of its template, and ``dice``.  Where templates match
+    overlapping words, the one with most word pairs in common counts, then the
+    most similar one, then the identifier that comes first.  Null and empty
+    texts match nothing, and a row that occurs again with the same id and text
+    gives no second result.
     """
     spark = documents.sparkSession
     known = spark.createDataFrame(
         [(i, name, text) for i, (name, text) in enumerate(templates)], "template int, licence string, text string")
-    known = known.select("template", "licence", _pairs(F.col("text")).alias("pairs")).select(
-        "template", "licence", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
+    known = known.select("template", "licence", _pairs(F.col("text"))["pairs"].alias("pairs"))
     # 2 min(a, b) / (a + b) bounds the similarity of sets with a and b pairs.
     ratio = (2 - min_dice) / min_dice
-    sizes = [r["size"] for r in known.select("size").distinct().collect()]
-    fits = F.array(*[F.lit(any(s <= n * ratio and n <= s * ratio for s in sizes))
-                     for n in range(int(max(sizes, default=0) * ratio) + 1)])
-
-    lines = documents.select(
-        F.col(doc_column).alias("doc"), F.xxhash64(text_column).alias("row"),
-        F.posexplode(F.split(text_column, "\n")).alias("line", "text"))
-    units = lines.select("doc", "row", "line", _let(_pairs(F.col("text")), lambda pairs: F.when(
-        F.get(fits, F.size(pairs)), pairs)).alias("pairs"))
-    shared = (units.select("doc", "row", "line", F.size("pairs").alias("n"), F.explode("pairs").alias("pair"))
-              .join(F.broadcast(known), "pair")
-              .where(F.col("n").between(F.col("size") / ratio, F.col("size") * ratio))
-              .groupBy("doc", "row", "line", "n", "template", "licence", "size")
-              .agg(F.count_distinct("pair").alias("common")))
-    dice = 2 * F.col("common") / (F.col("n") + F.col("size"))
-    return (shared.withColumn("dice", dice).where(F.col("dice") >= min_dice)
-            .groupBy("doc", "row", "line")
-            .agg(F.min(F.struct((-F.col("dice")).alias("d"), "licence")).alias("best"))
-            .select(F.col("doc").alias(doc_column), F.col("line").cast("bigint").alias("line"),
-                    "best.licence", (-F.col("best.d")).alias("dice")))
+    known = known.select(
+        "template", "licence", F.size(F.array_distinct("pairs")).alias("size"),
+        F.floor(F.size("pairs") * ratio).cast("int").alias("most"), F.explode(F.array_distinct("pairs")).alias("pair"))
+
+    found = documents.select(F.col(doc_column).alias("doc"), F.xxhash64(text_column).alias("row"),
+                             _pairs(F.col(text_column)).alias("found"))
+    hits = (found.select("doc", "row", "found.lines", F.posexplode("found.pairs").alias("place", "pair"))
+            .join(F.broadcast(known), "pair").withColumn("line", F.get("lines", F.col("place"))).drop("lines")
+            .groupBy("doc", "row", "template", "licence", "size", "most")
+            .agg(F.sort_array(F.collect_set(F.struct("place", "pair", "line"))).alias("hits")))
+    # A similar run has at least so many pairs of the template, at most so far apart.
+    least = F.ceil(F.col("size") / ratio).cast("int")
+    starts = hits.where(F.size("hits") >= least).withColumn("first", F.explode(F.filter(
+        F.sequence(F.lit(0), F.size("hits") - least), lambda i: F.get("hits", i + least - 1)["place"]
+        - F.get("hits", i)["place"] < F.col("most"))))
+    runs = starts.select(
+        "doc", "row", "template", "licence", F.get("hits", F.col("first")).alias("hit"),
+        _best_run(F.col("hits"), F.col("first"), F.col("size"), F.col("most")).alias("run")
+    ).where(F.col("run.dice") >= min_dice)
+    notices = runs.groupBy("doc", "row").agg(F.sort_array(F.collect_list(F.struct(
+        "hit.place", "run.end", "run.common", "run.dice", "template", "licence", "hit.line"))).alias("runs"))
+    return notices.select("doc", F.explode(_without_overlaps(F.col("runs"))).alias("run")).select(
+        F.col("doc").alias(doc_column), F.col("run.line").cast("bigint").alias("line"), "run.licence", "run.dice")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -252,3 +253,15 @@ def test_language_models_hold_rare_words_of_a_large_corpus(spark):
             want = [sum(loss(m, *p) for p in zip([None, *tokens], tokens)) / len(tokens) for m in counts]
             assert [rows[i].target_loss, rows[i].background_loss] == pytest.approx(want)
             assert rows[i].n_tokens == len(tokens)
+
+
+def test_licence_notices_over_line_breaks_and_inside_paragraphs(spark):
+    name = "MIT", "GPL-3.0", "BSD-3-Clause"
+    longest = {n: max((t for k, t in licences.TEMPLATES if k == n), key=len) for n in name}
+    rows = [(i, f"{prose(i, 30)}\n\n{textwrap.fill(longest[n], 80)}\n{prose(9, 30)}") for i, n in enumerate(name)]
+    rows += [(3, f"{prose(3, 20)}. Released under the MIT License. {prose(4, 20)}"),
+             (4, "Released under the MIT License.\nReleased under the MIT License."),
+             (5, "one word\n\nlicence"), (6, "word")]
+    got = licences.licence_notices(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.licence, r.dice) for r in got) == [
+        *((i, 2, n, 1.0) for i, n in enumerate(name)), (3, 0, "MIT", 1.0), (4, 0, "MIT", 1.0), (4, 1, "MIT", 1.0)]
