@@ -265,3 +265,19 @@ def test_licence_notices_over_line_breaks_and_inside_paragraphs(spark):
     got = licences.licence_notices(spark.createDataFrame(rows, "doc_id int, text string")).collect()
     assert sorted((r.doc_id, r.line, r.licence, r.dice) for r in got) == [
         *((i, 2, n, 1.0) for i, n in enumerate(name)), (3, 0, "MIT", 1.0), (4, 0, "MIT", 1.0), (4, 1, "MIT", 1.0)]
+
+
+@pytest.mark.parametrize("value, again, kind, parts", [
+    ("+1 (017) 555-7713", "(017) 555-7713", 3, ["017", "555-7713"]),
+    ("+1-017-555-7713", "555-7713", 3, ["555-7713"]),
+    ("ann.lee@mail.example.com", "ann.lee@mail", 0, ["ann.lee@mail"]),
+    ("10.20.30.40", "10.20.30.x", None, []),
+    ("10.20.30.40", "10.20.30", 1, ["10.20.30"]),
+])
+def test_shortened_repetitions_of_found_values(value, again, kind, parts):
+    # Invented numbers and addresses.
+    text = f"write to {value} today " + f"or {again} in 2024, room 017 " * 12
+    base, added = pii.find_spans(text, pii.START_WEIGHTS)
+    assert [text[s:e] for _, s, e in base] == [value]
+    assert [(k, text[s:e]) for k, s, e in added] == [(kind, p) for p in parts] * 12
+    assert pii.find_spans(f"or {again} in 2024", pii.START_WEIGHTS) == ([], [])
