@@ -92,14 +92,15 @@ def _parser() -> argparse.ArgumentParser:
 def find_job(name: str):
     """The job ``name(spark, folder)`` from the plan modules."""
     from loginlens.plans import (
-        model_jobs, network_jobs, report_jobs, session_jobs, staging_jobs, stream_jobs, word_jobs,
+        history_jobs, model_jobs, monitoring_jobs, network_jobs, report_jobs, session_jobs, staging_jobs,
+        stream_jobs, word_jobs,
     )
     candidates = {"session_reports": report_jobs.session_reports_job,
                   "network_reports": report_jobs.network_reports_job}
     if name in candidates:
         return candidates[name]
     for module in (session_jobs, network_jobs, staging_jobs, model_jobs, word_jobs,
-                   report_jobs, stream_jobs):
+                   report_jobs, stream_jobs, history_jobs, monitoring_jobs):
         job = getattr(module, name, None)
         if (callable(job) and not name.startswith("_")
                 and list(inspect.signature(job).parameters) == ["spark", "folder"]):

@@ -35,3 +35,10 @@ def minute_from_time_text(t: Column) -> Column:
 def day_of_year(d: Column) -> Column:
     """Day number 1-366 of a date; different years merge (2020-02-29 and 2021-03-01 are 60)."""
     return F.dayofyear(d)
+
+
+def micros_of(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 to a timestamp without time zone, whatever the session's zone."""
+    days, hours, minutes = (c.cast("bigint") for c in (F.unix_date(F.to_date(ts)), F.hour(ts), F.minute(ts)))
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return ((days * 24 + hours) * 60 + minutes) * 60_000_000 + (seconds * 1_000_000).cast("bigint")

@@ -187,14 +187,15 @@ def weighted_rows(rows: DataFrame, inputs=FEATURE_COLUMNS) -> DataFrame:
 
 def fit_takeover_model(train: DataFrame, indexer: StringIndexerModel,
                        max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL,
-                       weight: str | None = None) -> PipelineModel:
+                       weight: str | None = None, must_converge: bool = True) -> PipelineModel:
     """Fit on indexed training rows; returns indexes + assembler + regression.
 
     Rows are first merged into weighted distinct rows (already done when
     ``weight`` names their count column), kept in memory for the optimiser's
     iterations and released afterwards.  Adaptive execution sizes their
     partitions by bytes.  A fit that has not converged after ``max_iter``
-    iterations is an error.
+    iterations is an error, unless ``must_converge`` is false: rows that the
+    inputs separate completely have no finite best fit.
     """
     distinct = (weighted_rows(train) if weight is None
                 else train.select(*FEATURE_COLUMNS, "label", F.col(weight).alias("weight")))
@@ -202,7 +203,7 @@ def fit_takeover_model(train: DataFrame, indexer: StringIndexerModel,
     try:
         require_both_classes(weighted, "weight")
         regression = logistic_regression(max_iter=max_iter, tol=tol, weight="weight").fit(weighted)
-        if regression.summary.totalIterations >= max_iter:
+        if must_converge and regression.summary.totalIterations >= max_iter:
             raise RuntimeError(f"the fit has not converged after {max_iter} iterations")
     finally:
         weighted.unpersist()

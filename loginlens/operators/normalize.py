@@ -67,15 +67,15 @@ def asn_registry_unique(named: DataFrame) -> DataFrame:
             .select("asn", "best.name", "best.domain"))
 
 
-def ml_preprocess(logins: DataFrame) -> DataFrame:
+def ml_preprocess(logins: DataFrame, *more: str) -> DataFrame:
     """The five takeover predictors and the takeover flag of every login.
 
     A missing country or device becomes ``unknown``; flags and ASN are copied,
-    nulls included.
+    nulls included, and so are the columns named in ``more``.
     """
     return logins.select(
         "login_id",
         F.coalesce("country", F.lit(UNKNOWN_CATEGORY)).alias("country"),
         "asn",
         F.coalesce("device_type", F.lit(UNKNOWN_CATEGORY)).alias("device_type"),
-        "login_successful", "is_attack_ip", "is_account_takeover")
+        "login_successful", "is_attack_ip", "is_account_takeover", *more)

@@ -76,9 +76,6 @@ def takeover_report(rows: DataFrame, save_to: str | None = None) -> DataFrame:
         "weighted_recall double")
 
 
-METRICS = ("auc", "accuracy", "f1", "weighted_precision", "weighted_recall")
-
-
 def run_takeover_model(spark: SparkSession, input_path: str,
                        model_path: str | None = None) -> DataFrame:
     """Train and evaluate from a raw login table, printing the five metrics;

@@ -100,6 +100,13 @@ def stream_dedupe_logins(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def success_after_failures_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful logins with the account's failed logins of the hour before, as they stream in."""
+    out, ckpt = _paths(spark, "success_after_failures_stream")
+    streams.run_to_end(streams.start_success_after_failures(spark, _logins(folder), out, ckpt))
+    return spark.read.parquet(out)
+
+
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts kept up to date as text lines stream in."""
     out, ckpt = _paths(spark, "stream_word_count")
@@ -132,3 +139,11 @@ STREAM_ATTACKS_BY_OS_SQL = _network.ATTACKS_BY_OS_SQL
 STREAM_NORMALIZE_SESSIONS_SQL = _staging.NORMALIZE_SESSION_SQL
 STREAM_DEDUPE_LOGINS_SQL = _staging.DEDUPE_LOGINS_SQL
 STREAM_WORD_COUNT_SQL = _words.WORD_COUNT_SQL
+
+# All pairs of the whole table.
+SUCCESS_AFTER_FAILURES_SQL = """
+SELECT DISTINCT s.login_id, s.user_id, s.login_ts, s.ip_address, f.login_id AS failed_login_id,
+       f.login_ts AS failed_login_ts, f.ip_address AS failed_ip_address
+FROM login_attempts s JOIN login_attempts f ON s.user_id = f.user_id AND s.login_successful AND NOT f.login_successful
+     AND f.login_ts < s.login_ts AND f.login_ts >= s.login_ts - INTERVAL 1 HOUR
+"""

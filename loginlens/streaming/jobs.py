@@ -37,6 +37,16 @@ def _wall_clock(instant: str):
     return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH_NTZ})")
 
 
+def _event_time():
+    """The login's wall-clock time as the zoned timestamp that watermarks need.
+
+    It is read as UTC, whatever the session time zone, so windows follow
+    wall-clock hours even in zones with daylight saving or half-hour offsets;
+    times are turned back into wall-clock time the same way.
+    """
+    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH_NTZ}, login_ts)"))
+
+
 # Tables a running query keeps in memory (the fixed registry), by query id.
 _HELD: dict[str, list[DataFrame]] = {}
 
@@ -172,12 +182,7 @@ def start_hourly_org_attacks(spark, logins_path, registry_path, output, checkpoi
     window are not counted.  Rows without a time belong to no window.
     """
     logins = _clean_stream(spark, logins_path, max_files_per_trigger)
-    # Watermarks need a zoned timestamp.  The wall-clock time is read as UTC,
-    # whatever the session time zone, so windows follow wall-clock hours even
-    # in zones with daylight saving or half-hour offsets; the window bounds
-    # are turned back into wall-clock time the same way.
-    wall_micros = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH_NTZ}, login_ts)")
-    attacks = (logins.withColumn("event_ts", F.timestamp_micros(wall_micros))
+    attacks = (logins.withColumn("event_ts", _event_time())
                .withWatermark("event_ts", lateness).where(F.col("is_attack_ip"))
                .select("event_ts", "asn"))
     registry = _fixed_registry(spark, registry_path)
@@ -195,6 +200,34 @@ def hourly_org_attacks_result(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
+# --- logins that follow others ------------------------------------------------------
+
+def start_success_after_failures(spark, logins_path, output, checkpoint, trigger=None,
+                                 max_files_per_trigger=None, lateness: str = DEFAULT_LATENESS,
+                                 within: str = "1 hour") -> StreamingQuery:
+    """Append each successful login together with every failed one of its account ``within`` the time before.
+
+    Either login may arrive first; the pair is written when the second one
+    does, and once however often they are delivered.  A login is kept until the
+    watermark (latest time seen minus ``lateness``) has passed all that it can
+    pair with, so the state stays bounded.
+    """
+    def side(successful: bool, prefix: str) -> DataFrame:
+        logins = login_stream(spark, logins_path, max_files_per_trigger)
+        rows = logins.where(F.col("login_successful") == successful).where("login_ts is not null").select(
+            F.col("user_id").alias(f"{prefix}user_id"), _event_time().alias(f"{prefix}event_ts"),
+            *[F.col(c).alias(prefix + c) for c in ("login_id", "login_ts", "ip_address")])
+        # Copies have equal times, so what the watermark has passed needs no memory of its ids.
+        return rows.withWatermark(f"{prefix}event_ts", lateness).dropDuplicates(
+            [f"{prefix}login_id", f"{prefix}event_ts"])
+
+    pairs = side(True, "").join(side(False, "failed_"), F.expr(f"""
+        user_id = failed_user_id AND failed_event_ts < event_ts
+        AND failed_event_ts >= event_ts - INTERVAL {within}"""))
+    return _start(pairs.select("login_id", "user_id", "login_ts", "ip_address", "failed_login_id", "failed_login_ts",
+                               "failed_ip_address"), "append", checkpoint, trigger, path=output)
+
+
 # --- row-by-row jobs ----------------------------------------------------------------
 
 def start_normalize_sessions(spark, logins_path, output, checkpoint, trigger=None,

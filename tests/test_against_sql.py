@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from loginlens.plans import (
-    model_jobs, network_jobs, report_jobs, session_jobs, staging_jobs, stream_jobs, word_jobs,
+    history_jobs, model_jobs, monitoring_jobs, network_jobs, report_jobs, session_jobs, staging_jobs, stream_jobs, word_jobs,
 )
 from tests.conftest import assert_same, duck, folder
 
@@ -56,6 +56,12 @@ CASES = [
     (staging_jobs.export_report_csv, staging_jobs.EXPORT_REPORT_CSV_SQL),
     (report_jobs.session_reports_job, report_jobs.SESSION_REPORTS_SQL),
     (report_jobs.network_reports_job, report_jobs.NETWORK_REPORTS_SQL),
+    (history_jobs.login_risk_scores, history_jobs.LOGIN_RISK_SCORES_SQL),
+    (history_jobs.risk_threshold_tradeoff, history_jobs.RISK_THRESHOLD_TRADEOFF_SQL),
+    (history_jobs.takeover_lead_up, history_jobs.TAKEOVER_LEAD_UP_SQL),
+    (history_jobs.impossible_travel, history_jobs.IMPOSSIBLE_TRAVEL_SQL),
+    (monitoring_jobs.takeover_feature_drift, monitoring_jobs.TAKEOVER_FEATURE_DRIFT_SQL),
+    (monitoring_jobs.failure_rate_anomalies, monitoring_jobs.FAILURE_RATE_ANOMALIES_SQL),
 ]
 
 # Rows with a null flag cannot be assembled, so only complete tables are used.
@@ -71,6 +77,7 @@ STREAM_CASES = [
     (stream_jobs.stream_normalize_sessions, stream_jobs.STREAM_NORMALIZE_SESSIONS_SQL),
     (stream_jobs.stream_dedupe_logins, stream_jobs.STREAM_DEDUPE_LOGINS_SQL),
     (stream_jobs.stream_word_count, stream_jobs.STREAM_WORD_COUNT_SQL),
+    (stream_jobs.success_after_failures_stream, stream_jobs.SUCCESS_AFTER_FAILURES_SQL),
 ]
 
 
