@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loginlens.llm import (
-    contamination, cross_entropy, licences, main_text, pieces, pii, quality, quality_rules,
-    similarity, token_files,
+    alignment, contamination, cross_entropy, licences, main_text, pieces, pii, quality, quality_rules,
+    shuffled_shards, similarity, token_files,
 )
 from loginlens.sources.tables import table_path
 
@@ -77,3 +77,17 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain, with the share of the item's shingles found."""
     return contamination.find_passages(
         _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def shuffled_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """Each document's place in shards of equally many documents in random order, read back from them."""
+    text = F.coalesce("text", F.lit(""))
+    return shuffled_shards.write_shards(_table(spark, folder, "documents"), shards).select(
+        "doc_id", shuffled_shards.record_size(F.col("text")).alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers fit together in every document."""
+    return alignment.link_documents(alignment.align_documents(
+        _table(spark, folder, "documents"), alignment.read_vocabularies()))

@@ -7,7 +7,7 @@ size, so memory does not depend on the number of documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +61,20 @@ def slices(batch: pa.RecordBatch, column: str = "text",
         start = end
 
 
+def gathered(batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in batches whose texts take about ``max_bytes``, or a single row that takes more."""
+    held, size = [], 0
+    for batch in batches:
+        for part in slices(batch, column, max_bytes):
+            if held and size + part.column(column).nbytes > max_bytes:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+            held.append(part)
+            size += part.column(column).nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between consecutive offsets."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
