@@ -89,5 +89,4 @@ def shuffled_documents(spark: SparkSession, folder: str, shards: int = 8) -> Dat
 
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers fit together in every document."""
-    return alignment.link_documents(alignment.align_documents(
-        _table(spark, folder, "documents"), alignment.read_vocabularies()))
+    return alignment.link_documents(_table(spark, folder, "documents"), alignment.read_vocabularies())

@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from loginlens.llm import alignment
@@ -63,17 +64,32 @@ def test_links_equal_overlapping_byte_ranges(spark, chunk_bytes):
     rng = random.Random(1)
     texts = [" ".join(rng.choices(WORDS, k=rng.randrange(60))) for _ in range(80)] + [None, "", " ", "a ▁ b", "same", "same"]
     documents = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
-    aligned = alignment.align_documents(documents, alignment.read_vocabularies(), chunk_bytes=chunk_bytes)
-    got = {r.doc_id: tuple(r)[1:] for r in alignment.link_documents(aligned).collect()}
+    files = alignment.read_vocabularies()
+    got = {r.doc_id: tuple(r)[1:] for r in alignment.link_documents(documents, files, chunk_bytes=chunk_bytes).collect()}
     assert [got[i] for i in range(len(texts))] == by_hand(texts)
-    assert alignment.link_documents(alignment.align_documents(documents.limit(0), alignment.read_vocabularies())).collect() == []
+    for r in alignment.align_documents(documents, files).collect():
+        assert (len(r.first), len(r.second), r.cuts.count(3), len(r.cuts)) == got[r.doc_id][:4]
+        assert alignment.group_digest(*map(np.array, (r.first, r.second, r.cuts))) == got[r.doc_id][6]
+    assert alignment.link_documents(documents.limit(0), files).collect() == []
 
 
 def test_long_texts_are_encoded_in_parts_with_the_same_ids(monkeypatch):
-    first, second = alignment._pair(alignment.read_vocabularies())
     rng = random.Random(2)
     text = " ".join(rng.choices(WORDS, k=4000))
-    whole = [alignment._encode([text], side)[0].tolist() for side in (first, second)]
+    sides = alignment.encoders(alignment.read_vocabularies())
+    whole = [alignment.encode([text], side)[0].tolist() for side in sides]
     monkeypatch.setattr(alignment, "PART_CHARS", 50)
     assert len(alignment._text_parts(text)) > 20
-    assert [alignment._encode([text], side)[0].tolist() for side in (first, second)] == whole
+    assert [alignment.encode([text], side)[0].tolist() for side in sides] == whole
+
+
+def test_byte_level_ids_equal_those_of_the_tokenizer_library():
+    """Also with white space of every kind and in every combination."""
+    from tokenizers import Tokenizer
+    rng = random.Random(3)
+    spaces = [" ", " ", " ", "  ", "\n", "\t", "\r\n", "\xa0", "\u3000", "\x1c", "\x85", "\u2028"]
+    texts = ["".join(rng.choice(WORDS + spaces * 2) for _ in range(rng.randrange(1, 40))) for _ in range(5000)]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], alignment.FIRST_FILE))
+    tokenizer.encode_special_tokens = True
+    side = alignment.encoders(alignment.read_vocabularies())[0]
+    assert side.encode(texts) == [e.ids for e in tokenizer.encode_batch([" " + t for t in texts], add_special_tokens=False)]
