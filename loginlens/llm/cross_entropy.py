@@ -13,6 +13,8 @@ words.  A frequent pair is therefore one entry a chunk, however often it occurs.
 
 from __future__ import annotations
 
+import struct
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,7 +26,10 @@ from loginlens.llm.workers import map_batches
 
 PAIR_WEIGHT = 0.7
 CHUNK_TOKENS = 2_000_000
+RANGE_KEYS = 500_000
 HELD_WORDS = 2_000_000
+# Keys have so many bits more than their number needs, so that one in a million meets another.
+SPARE_BITS = 20
 
 # Keys of what is counted: a word is its hash, and all tokens together are 0.
 _ALL = np.zeros(1, np.uint64)
@@ -50,15 +55,24 @@ def _distinct_words(batches):
         [pa.array(keys.view(np.int64)), pa.array(np.where(keys == 0, tokens, 0))], ["word", "tokens"])
 
 
-def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The keys of every token's word, its context and the pair of both, and the offsets of the texts.
+def _before(now: np.ndarray, offsets: np.ndarray, start) -> np.ndarray:
+    """What stands for the word before each token; ``start`` stands for the beginning of a text."""
+    before = np.concatenate([np.array([start], now.dtype), now[:-1]])[:len(now)]
+    before[offsets[:-1][np.diff(offsets) > 0]] = start
+    return before
+
+
+def _pair_keys(now: np.ndarray, offsets: np.ndarray, bits: int) -> np.ndarray:
+    return (_before(now, offsets, _START) * _FIRST + now * _SECOND) >> np.uint64(64 - bits)
+
+
+def _keys(now: np.ndarray, offsets: np.ndarray, bits: int) -> list[np.ndarray]:
+    """The keys, of so many ``bits``, of every token's word, its context and the pair of both.
 
     The context is the word before, or the beginning of the text.
     """
-    now, offsets = words.word_hashes(texts)
-    before = np.concatenate([[_START], now[:-1]])[:len(now)]
-    before[offsets[:-1][np.diff(offsets) > 0]] = _START
-    return now, before * _AS_CONTEXT, before * _FIRST + now * _SECOND, offsets
+    shift = np.uint64(64 - bits)
+    return [now >> shift, (_before(now, offsets, _START) * _AS_CONTEXT) >> shift, _pair_keys(now, offsets, bits)]
 
 
 def _counted(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -71,12 +85,14 @@ def _counted(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """64-bit integers as their lowest bytes, then their second bytes and so on, which Spark compresses well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit integers as their lowest bytes, then their second bytes and so on, compressed after their size."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return struct.pack("<q", len(planes)) + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind).reshape(-1)
+    planes = pa.decompress(packed[8:], struct.unpack_from("<q", packed)[0], "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).reshape(-1)
 
 
 def _parts(texts: pa.Table):
@@ -84,14 +100,15 @@ def _parts(texts: pa.Table):
         yield from words.slices(batch)
 
 
-def _count(texts: pa.Table, targets: pa.Table, ranges: int) -> pa.Table:
+def _count(texts: pa.Table, targets: pa.Table, ranges: int, bits: int) -> pa.Table:
     """How often a chunk has each of its words, contexts and pairs, in target and in all documents.
 
     There is a row for each of the equal ``ranges`` of keys; its keys ascend and are written as differences.
     """
     every, trusted = [], []
     for part in _parts(texts):
-        *kinds, offsets = _keys(part.column("text"))
+        now, offsets = words.word_hashes(part.column("text"))
+        kinds = _keys(now, offsets, bits)
         target = pc.is_in(part.column("doc"), value_set=targets.column("doc").combine_chunks())
         target = np.repeat(target.to_numpy(zero_copy_only=False), np.diff(offsets))
         every += kinds
@@ -101,7 +118,7 @@ def _count(texts: pa.Table, targets: pa.Table, ranges: int) -> pa.Table:
     n_target = np.zeros(len(keys), np.int64)
     n_target[np.searchsorted(keys, found)] = n_found
     n_target[0], n[0] = tokens
-    edges = [0, *np.searchsorted(keys, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)), len(keys)]
+    edges = [0, *np.searchsorted(keys, np.array([(i << bits) // ranges for i in range(1, ranges)], np.uint64)), len(keys)]
     chunk = texts.column("chunk")[0].as_py() if texts.num_rows else None
     rows = [(chunk, i, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(n_target[a:b]), _pack(n[a:b]))
             for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b and texts.num_rows]
@@ -137,25 +154,35 @@ def score_documents(documents: DataFrame, targets: DataFrame, doc_column: str =
                        "word bigint, tokens bigint").groupBy("word").agg(F.sum("tokens").alias("tokens")).agg(
         F.sum("tokens").alias("tokens"), F.count_if(F.col("word") != 0).alias("words")).first()
     vocabulary, chunks = size.words, (size.tokens or 0) // chunk_tokens + 1
-    ranges = chunks // 2 + 1
+    ranges = (size.tokens or 0) // RANGE_KEYS + 1
+    bits = min(64, (3 * (size.tokens or 0)).bit_length() + SPARE_BITS)
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        keys, _ = _counted([k for part in _parts(texts) for k in _keys(part.column("text"))[:3]])
+        parts = [(part.column("doc"), *words.word_hashes(part.column("text"))) for part in _parts(texts)]
+        keys, _ = _counted([k for _, now, offsets in parts for k in _keys(now, offsets, bits)])
         counts = counts.sort_by("range")
         n = np.stack([np.concatenate([_unpack(c, np.int64) for c in counts.column(name).to_pylist()])
                       for name in ("target", "n")], 1).astype(np.float64)
+
+        # What depends on one word is found once for each; only pairs are looked up for every token.
+        known = np.unique(np.concatenate([np.array([_START]), *(now for _, now, _ in parts)]))
+        word, context = (np.searchsorted(keys, k >> np.uint64(64 - bits)) for k in (known, known * _AS_CONTEXT))
+        # A word that only ends texts is no context and is not asked for as one.
+        word, context = (n[np.minimum(places, len(n) - 1)] for places in (word, context))
+        alone = (1 - PAIR_WEIGHT) * (word + 1) / (n[0] + vocabulary)
+        share = PAIR_WEIGHT / np.maximum(context, 1)
+        start = np.searchsorted(known, _START)
         out = []
-        for part in _parts(texts):
-            now, context, pair, offsets = _keys(part.column("text"))
-            now, context, pair = (n[np.searchsorted(keys, k)] for k in (now, context, pair))
-            alone = (now + 1) / (n[0] + vocabulary)
-            losses = -np.log(PAIR_WEIGHT * pair / np.maximum(context, 1) + (1 - PAIR_WEIGHT) * alone)
+        for doc, now, offsets in parts:
+            place = np.searchsorted(known, now)
+            pair = n[np.searchsorted(keys, _pair_keys(now, offsets, bits))]
+            losses = -np.log(share[_before(place, offsets, start)] * pair + alone[place])
             sizes = np.diff(offsets)
             total = np.concatenate([np.zeros((1, 2)), np.cumsum(losses, 0)])
             mean = (total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(sizes, 1)[:, None]
             none = sizes == 0
             out.append(pa.RecordBatch.from_arrays(
-                [part.column("doc"), pa.array(sizes), pa.array(mean[:, 0], mask=none),
+                [doc, pa.array(sizes), pa.array(mean[:, 0], mask=none),
                  pa.array(mean[:, 1], mask=none), pa.array(mean[:, 0] - mean[:, 1], mask=none)],
                 ["doc", "n_tokens", "target_loss", "background_loss", "score"]))
         return pa.Table.from_batches(out)
@@ -170,7 +197,7 @@ def score_documents(documents: DataFrame, targets: DataFrame, doc_column: str =
     chosen = targets.select(doc.try_cast(id_type).alias("doc")).where("doc is not null").distinct().select(
         chunk("doc"), "doc")
     counts = texts.groupBy("chunk").cogroup(chosen.groupBy("chunk")).applyInArrow(
-        lambda texts, targets: _count(texts, targets, ranges),
+        lambda texts, targets: _count(texts, targets, ranges, bits),
         "chunk bigint, range bigint, keys binary, target binary, n binary")
     counts = counts.groupBy("range").applyInArrow(
         _sum_over_chunks, "chunk bigint, range bigint, target binary, n binary")
