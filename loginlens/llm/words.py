@@ -140,7 +140,7 @@ def ngram_hashes(words: np.ndarray, offsets: np.ndarray, n: int,
     sizes = np.diff(offsets)
     left = np.repeat(offsets[1:], sizes) - np.arange(total)
     grams = words * _STEP[0]
-    for j in range(1, n):
+    for j in range(1, min(n, total + 1)):
         grams[:total - j] += words[j:] * _STEP[j]
     keep = left >= n
     if short:

@@ -14,7 +14,7 @@ import pytest
 
 from loginlens.llm import (
     contamination, cross_entropy, licences, main_text, pieces, pii, quality, quality_rules, similarity,
-    token_files,
+    token_files, words,
 )
 from loginlens.operators import enrich
 
@@ -137,12 +137,33 @@ def test_token_files_give_every_token(documents, texts, nothing):
     assert token_files.read_token_files(token_files.write_token_files(nothing, definition), "bigint").count() == 0
 
 
+def test_texts_of_fewer_words_than_a_window():
+    for n_words in range(5):
+        hashes, before = words.ngram_hashes(*words.word_hashes(pa.array(["a " * n_words])), 5)
+        assert (len(hashes), before.tolist()) == (min(n_words, 1), [0, min(n_words, 1)])
+
+
 def test_main_text():
     page = ("<nav>menu</nav><article><h1>T</h1><p>x &amp; y<p>a <b>b</b>c<aside>no</aside>"
             "<div class='comments'>reader</div></article><footer>f</footer><script>'</p>'</script>")
-    assert main_text.page_blocks(page) == (["T", "x & y", "a bc"], True)
-    assert main_text.page_blocks(None) == ([], True)
-    assert main_text.without_places("a b\n\nc d e f g h i j", [1]) == "a\n\nj"
+    assert main_text.page_blocks(page) == (["T", "x & y", "a bc"], [False] * 3)
+    assert main_text.page_blocks(None) == ([], [])
+    assert main_text.without_places("a b\n\nc d e f g h i j", [True, True], [1]) == "a\n\nj"
+    assert main_text.without_places("a b\n\nc d", [False, True], [0]) == "a b"
+
+
+@pytest.mark.parametrize("page", [
+    "<form action='/'><div><article>{}</article></div></form>",
+    "<div class='has-sidebar'><article>{}</article><div class='sidebar'>no</div></div>",
+    "<article><div class='entry-header'><h1>One</h1></div><p>two three</p></article>",
+    "<article><header class='header'><h1>One</h1></header><section id='related-work'>two three</section></article>",
+    "<div class='elementor-widget'><main><p>One</p><p>two three</p></main></div><aside><article>no</article></aside>",
+    "<form><p>One</p><p>two three</p></form><div class='comments'><article class='comment'>no</article></div>",
+])
+def test_articles_survive_their_wrappers(spark, page):
+    page = page.format("<h1>One</h1><p>two three</p>")
+    pages = spark.createDataFrame([(i, "http://h.example.com/", page) for i in range(4)], "page_id int, url string, html string")
+    assert {r.text for r in main_text.extract_text(pages).collect()} == {"One\n\ntwo three"}
 
 
 def test_boilerplate_that_a_host_repeats_is_removed(spark):
@@ -153,6 +174,14 @@ def test_boilerplate_that_a_host_repeats_is_removed(spark):
     assert got == {i: prose(20 + i, 9) for i in range(4)} | {9: ""}
 
 
+def test_repeated_doubtful_blocks_go_and_unique_ones_stay(spark):
+    rows = [(i, "http://h.example.com/", f"<article><p>{prose(i, 9)}</p><div class='post-share'>Send this on</div></article>")
+            for i in range(4)] + [(4, "http://h.example.com/", "<article><p>a</p><div class='share-prices'>rose today</div></article>")]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r.page_id: r.text for r in main_text.extract_text(pages).collect()}
+    assert got == {i: prose(i, 9) for i in range(4)} | {4: "a\n\nrose today"}
+
+
 def test_shared_runs_equal_brute_force(spark):
     rng = random.Random(8)
     parts = [prose(100 + i, 12) for i in range(6)]
