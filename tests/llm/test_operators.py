@@ -286,7 +286,7 @@ def test_language_models_hold_rare_words_of_a_large_corpus(spark):
 
 def test_licence_notices_over_line_breaks_and_inside_paragraphs(spark):
     name = "MIT", "GPL-3.0", "BSD-3-Clause"
-    longest = {n: max((t for k, t in licences.TEMPLATES if k == n), key=len) for n in name}
+    longest = {n: max((t for k, _, t in licences.TEMPLATES if k == n), key=len) for n in name}
     rows = [(i, f"{prose(i, 30)}\n\n{textwrap.fill(longest[n], 80)}\n{prose(9, 30)}") for i, n in enumerate(name)]
     rows += [(3, f"{prose(3, 20)}. Released under the MIT License. {prose(4, 20)}"),
              (4, "Released under the MIT License.\nReleased under the MIT License."),
@@ -296,6 +296,50 @@ def test_licence_notices_over_line_breaks_and_inside_paragraphs(spark):
         *((i, 2, n, 1.0) for i, n in enumerate(name)), (3, 0, "MIT", 1.0), (4, 0, "MIT", 1.0), (4, 1, "MIT", 1.0)]
 
 
+def test_notices_name_their_own_licence(spark):
+    notices = [
+        ("This project is licensed under the terms of the ISC license.", ["ISC"]),
+        ("Licensed under CC BY-ND 4.0.", ["CC-BY-ND-4.0"]), ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+        ("Licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
+        ("Licensed under the Apache License, Version 1.1.", []),
+        ("This work is licensed under the GNU General Public License.", ["GPL"]),
+        ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+        ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", ["CC-BY-ND-4.0"])]
+    notices += [(text, [name]) for name, _, text in licences.TEMPLATES]
+    rows = [(i, f"{prose(i, 9)}. {text} {prose(i, 9)}", "x") for i, (text, _) in enumerate(notices)]
+    df = spark.createDataFrame(rows + rows, "doc_id int, text string, dice string")
+    got = {}
+    for r in licences.licence_notices(df).collect():
+        got.setdefault(r.doc_id, []).append(r.licence)
+    assert [got.get(i, []) for i in range(len(notices))] == [names for _, names in notices]
+
+
+def test_altered_notices_equal_a_direct_comparison(spark):
+    """The best of all runs of words, by the Dice coefficient of their pairs."""
+    def pairs(text):
+        found = re.sub(r"[^\w\n]+", " ", text.lower()).split()
+        return list(zip(found, found[1:]))
+
+    name, keys, notice = next(t for t in licences.TEMPLATES if t[0] == "ISC" and len(t[2]) > 99)
+    rng, rows, want = random.Random(4), [], {}
+    template, needed = set(pairs(notice)), {p for k in keys for p in pairs(k)}
+    for i in range(60):
+        altered = [w for w in notice.split() if rng.random() > i / 300]
+        for _ in range(i // 6):
+            altered.insert(rng.randrange(len(altered)), rng.choice(WORDS))
+        text = f"{prose(i, 20)} {' '.join(altered)} {prose(i + 90, 20)}"
+        found = pairs(text)
+        best = max((2 * len(run & template) / (len(run) + len(template)) for a in range(len(found)) if found[a] in template
+                    for b in range(a, len(found)) if found[b] in template
+                    for run in [set(found[a:b + 1])] if needed <= run), default=0)
+        rows.append((i, text))
+        if best >= licences.MIN_DICE:
+            want[i] = best
+    df = spark.createDataFrame(rows, "doc_id int, text string")
+    got = {r.doc_id: r.dice for r in licences.licence_notices(df, [(name, keys, notice)]).collect()}
+    assert 5 < len(want) < 55 and got == pytest.approx(want)
+
+
 @pytest.mark.parametrize("value, again, kind, parts", [
     ("+1 (017) 555-7713", "(017) 555-7713", 3, ["017", "555-7713"]),
     ("+1-017-555-7713", "555-7713", 3, ["555-7713"]),
