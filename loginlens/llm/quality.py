@@ -82,10 +82,11 @@ def _logit(p):
     return F.log(p / (1 - p))
 
 
-def _shrunk_rates(rows: DataFrame) -> DataFrame:
-    """The rate of good documents of every site and section, shrunk level by level.
+def with_section_rates(rows: DataFrame) -> DataFrame:
+    """Adds ``rate``: the part of good documents in a row's section, without the row itself, shrunk level by level.
 
-    The strength of each pull is that of a beta prior whose spread matches the
+    A section is pulled towards its site and a site towards all documents.  The
+    strength of each pull is that of a beta prior whose spread matches the
     spread of the rates found below it.
     """
     sections = rows.groupBy("site", "section").agg(
@@ -93,21 +94,25 @@ def _shrunk_rates(rows: DataFrame) -> DataFrame:
     sites = sections.groupBy("site").agg(F.sum("n").alias("site_n"), F.sum("k").alias("site_k"))
     total = sites.agg(F.sum("site_n"), F.sum("site_k")).first()
     if not total[0]:
-        return sections.select(F.col("site").alias("rated_site"), F.col("section").alias("rated_section"),
-                               F.lit(0.5).alias("rate"))
+        return rows.withColumn("rate", F.lit(0.5))
     overall = min(max(total[1] / total[0], 1e-6), 1 - 1e-6)
 
     def strength(groups, n, k, centre):
         spread = groups.agg(F.sum(n * (k / n - centre) ** 2) / F.sum(n)).first()[0] or 0.0
         return min(max(overall * (1 - overall) / max(spread, 1e-9) - 1, 1.0), 1e4)
 
-    a = strength(sites, F.col("site_n"), F.col("site_k"), F.lit(overall))
-    sites = sites.withColumn("site_rate", (F.col("site_k") + a * overall) / (F.col("site_n") + a))
-    sites = sites.withColumnRenamed("site", "whole_site")
-    both = sections.join(sites, F.col("site").eqNullSafe(F.col("whole_site")))
-    b = strength(both, F.col("n"), F.col("k"), F.col("site_rate"))
-    return both.select(F.col("site").alias("rated_site"), F.col("section").alias("rated_section"),
-                       ((F.col("k") + b * F.col("site_rate")) / (F.col("n") + b)).alias("rate"))
+    def shrunk(n, k, pull, centre):
+        return (k + pull * centre) / (n + pull)
+
+    n, k, site_n, site_k = map(F.col, ("n", "k", "site_n", "site_k"))
+    a = strength(sites, site_n, site_k, F.lit(overall))
+    both = sections.join(sites.withColumnRenamed("site", "whole_site"), F.col("site").eqNullSafe(F.col("whole_site")))
+    b = strength(both, n, k, shrunk(site_n, site_k, a, overall))
+    both = both.withColumnsRenamed({"site": "rated_site", "section": "rated_section"}).drop("whole_site")
+    good = F.col("good")
+    return rows.join(both, F.col("site").eqNullSafe(F.col("rated_site"))
+                     & F.col("section").eqNullSafe(F.col("rated_section"))).withColumn(
+        "rate", shrunk(n - 1, k - good, b, shrunk(site_n - 1, site_k - good, a, overall)))
 
 
 def score_documents(documents: DataFrame, labels: DataFrame, doc_column: str = "doc_id",
@@ -120,8 +125,10 @@ def score_documents(documents: DataFrame, labels: DataFrame, doc_column: str = "
     to at most ``train_rows`` labelled rows, those whose ids have the smallest
     hashes.  Returns the id, ``text_hash`` (which tells rows of one id apart),
     ``evidence`` (log-odds from the text alone), ``section_rate`` and ``score``,
-    the probability from both, and ``kept``.  Null sites and sections are groups
-    of their own.  Without both kinds of labels every document is kept.
+    the probability from both, and ``kept``.  ``site_column`` and ``section_column``
+    stand for the host and the path that a document comes from; name columns made from its
+    URL where there is one.  Null sites and sections are groups of their own.
+    Without both kinds of labels every document is kept.
     """
     checkpoint_root(documents.sparkSession)
     id_type = documents.schema[doc_column].dataType.simpleString()
@@ -141,7 +148,10 @@ def score_documents(documents: DataFrame, labels: DataFrame, doc_column: str = "
     rows = map_batches(source, measure, f"doc {id_type}, site string, section string, text_hash bigint, "
                        + ", ".join(f"{f} double" for f in FEATURES)).checkpoint()
     known = labels.select(F.col(doc_column).alias("doc"), F.col(label_column).cast("double").alias("y"))
-    train = (rows.join(known.where("y is not null"), "doc")
+    labelled = rows.join(known.where("y is not null"), "doc")
+    # Only about as many rows as are used reach the driver, however many have labels.
+    highest = min(6 * train_rows * 2**64 // (5 * max(labelled.count(), 1)), 2**64) - 2**63 - 1
+    train = (labelled.where(F.xxhash64("doc") <= highest)
              .orderBy(F.xxhash64("doc"), "text_hash", "y").limit(train_rows)
              .select("y", *FEATURES).toPandas().to_numpy(float))
     y = train[:, 0]
@@ -156,9 +166,7 @@ def score_documents(documents: DataFrame, labels: DataFrame, doc_column: str = "
         odds = odds + F.col(name) * weight
     rows = rows.select("doc", "site", "section", "text_hash", (odds - base).alias("evidence"),
                        (1 / (1 + F.exp(-odds))).alias("good"))
-    rates = _shrunk_rates(rows)
-    joined = rows.join(rates, F.col("site").eqNullSafe(F.col("rated_site"))
-                       & F.col("section").eqNullSafe(F.col("rated_section")))
+    joined = with_section_rates(rows)
     score = 1 / (1 + F.exp(-(F.col("evidence") + _logit(F.col("rate")))))
     return joined.select(F.col("doc").alias(doc_column), "text_hash", "evidence",
                          F.col("rate").alias("section_rate"), score.alias("score"),
