@@ -29,6 +29,8 @@ MIN_CONTAINMENT = 0.8
 HASH_FUNCTIONS = 24
 SIZE_RATIO = 1.5
 BLOCK_CHARS = 20_000_000
+# Items with fewer words than a shingle, but at least so many, are searched as they are.
+SHORT_WORDS = 3
 
 _FACTORS = words.mix(np.arange(1, HASH_FUNCTIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -37,7 +39,14 @@ class ItemIndex:
     """MinHash values of test items by size partition, with the items' shingles."""
 
     def __init__(self, texts: list[str | None]):
-        grams, offsets = words.shingles(pa.array(texts, pa.string()))
+        hashed, ends = words.word_hashes(pa.array(texts, pa.string()))
+        grams, offsets = words.ngram_hashes(hashed, ends, words.SHINGLE_WORDS)
+        # Short items by their number of words and their hash.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for n in range(SHORT_WORDS, words.SHINGLE_WORDS):
+            whole, before = words.ngram_hashes(hashed, ends, n, short=False)
+            for item in np.flatnonzero(np.diff(ends) == n).tolist():
+                self.short.setdefault(n, {}).setdefault(int(whole[before[item]]), []).append(item)
         self.sets = [np.unique(grams[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
         sizes = np.diff(offsets)
         self.partitions = []
@@ -84,10 +93,18 @@ class ItemIndex:
 
     def matches(self, texts: pa.Array, least: float) -> Iterator[tuple[int, int, int]]:
         """Verified (row, item, number of the item's shingles in the text)."""
-        grams, offsets = words.shingles(texts)
+        hashed, ends = words.word_hashes(texts)
+        short = {item for items in self.short.values() for same in items.values() for item in same}
+        for n, items in self.short.items():
+            found, before = words.ngram_hashes(hashed, ends, n, short=False)
+            places = np.flatnonzero(np.isin(found, np.array(list(items), np.uint64)))
+            rows = np.searchsorted(before, places, "right") - 1
+            for row, key in sorted(set(zip(rows.tolist(), found[places].tolist()))):
+                yield from ((row, item, 1) for item in items[key])
+        grams, offsets = words.ngram_hashes(hashed, ends, words.SHINGLE_WORDS)
         for row, item in self.candidates(grams, offsets).tolist():
             shared = int(np.isin(self.sets[item], grams[offsets[row]:offsets[row + 1]]).sum())
-            if shared >= least * len(self.sets[item]) - 1e-9:
+            if item not in short and shared >= least * len(self.sets[item]) - 1e-9:
                 yield row, item, shared
 
 
@@ -110,8 +127,9 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, doc_column: str =
     Returns the document's id, the item's id, ``n_shingles`` (distinct five-word
     shingles of the item), ``n_shared`` (those that the document holds) and
     ``containment``, their ratio.  Null and empty texts match nothing; repeated
-    rows each give their own result.  The benchmark is matched in blocks of
-    limited size, each against all documents.
+    rows each give their own result.  An item of three or four words is one shingle, found wherever these words
+    follow one another; one of one or two words only matches a text of just these words.  The benchmark is matched in
+    blocks of limited size, each against all documents.
     """
     source = documents.select(F.col(doc_column).alias("doc"), F.col(text_column).alias("text"))
     doc_type = source.schema["doc"].dataType.simpleString()
