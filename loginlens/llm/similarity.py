@@ -80,8 +80,8 @@ def _sketch(batches):
                 nodes, sketches = pa.array(keys, pa.int64()), pa.array(values, pa.binary())
             sizes = np.diff(words.text_bytes(part.column("text"))[1])
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc"), nodes, pa.array(sizes, pa.int64()), sketches],
-                ["doc", "node", "size", "sketch"])
+                [part.column("doc"), part.column("text_hash"), nodes, pa.array(sizes, pa.int64()), sketches],
+                ["doc", "text_hash", "node", "size", "sketch"])
 
 
 def _stars(nodes: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -251,12 +251,14 @@ def near_duplicates(documents: DataFrame, doc_column: str = "doc_id", text_colum
     spark = documents.sparkSession
     checkpoint_root(spark)
     doc_type = documents.schema[doc_column].dataType.simpleString()
-    source = documents.select(F.col(doc_column).alias("doc"), F.col(text_column).alias("text"))
-    rows = map_batches(source, _sketch, f"doc {doc_type}, node bigint, size bigint, sketch binary"
+    source = documents.select(F.col(doc_column).alias("doc"), F.xxhash64(text_column).alias("text_hash"),
+                              F.col(text_column).alias("text"))
+    rows = map_batches(source, _sketch, f"doc {doc_type}, text_hash bigint, node bigint, size bigint, sketch binary"
                        ).checkpoint()
     sets = rows.where("node is not null").groupBy("node").agg(
-        F.min("doc").alias("doc"), F.count("*").alias("copies"), F.max("size").alias("size"),
-        F.first("sketch").alias("sketch"))
+        F.min(F.struct(F.col("doc").isNull().alias("no_id"), "doc", "text_hash")).alias("row"),
+        F.count("*").alias("copies"), F.max("size").alias("size"), F.first("sketch").alias("sketch")).select(
+        "node", "row.doc", "row.text_hash", "copies", "size", "sketch")
     groups = connected_components(_candidates(sets, repeats_for(recall)))
     member = groups.unionByName(groups.select(F.col("leader").alias("node"), "leader").distinct())
     found = sets.drop("sketch").join(member, "node")
@@ -264,7 +266,9 @@ def near_duplicates(documents: DataFrame, doc_column: str = "doc_id", text_colum
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_CHARS)).alias("blocks"))
     found = found.join(blocks, "leader").withColumn(
         "block", F.pmod(F.xxhash64("node"), "blocks")).checkpoint()
-    texts = (source.join(found.hint("shuffle_hash"), source["doc"].eqNullSafe(found["doc"]))
+    # By id and text, so that rows with a null or repeated id meet only their own copies.
+    texts = (source.join(found.hint("shuffle_hash"), source["doc"].eqNullSafe(found["doc"])
+                         & (source["text_hash"] == found["text_hash"]))
              .select("leader", "block", "blocks", "node", "copies", "text"))
     paired = texts.select(
         "leader", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"),

@@ -314,6 +314,53 @@ def test_notices_name_their_own_licence(spark):
     assert [got.get(i, []) for i in range(len(notices))] == [names for _, names in notices]
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    rows = [(1, f"{prose(1, 900)} blue moon rising {prose(2, 900)}"), (2, "blue moon rising"), (3, "rising blue moon"),
+            (4, f"{prose(3, 50)} one two three four"), (5, "hello"), (6, "hello hello"), (7, None)]
+    items = [("a", "blue  moon\nrising"), ("b", "one two three four"), ("c", "hello"), ("d", "blue moon rising"), ("e", None)]
+    documents = spark.createDataFrame(rows, "doc_id int, text string")
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    got = sorted((r.doc_id, r.item_id, r.containment) for r in contamination.find_passages(documents, benchmark).collect())
+    assert got == [(1, "a", 1.0), (1, "d", 1.0), (2, "a", 1.0), (2, "d", 1.0), (4, "b", 1.0), (5, "c", 1.0)]
+    assert sorted(r.doc_id for r in contamination.drop_contaminated(documents, benchmark).collect()) == [3, 6, 7]
+
+
+def test_section_rates_leave_out_the_document_itself(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.choice("abc") if i % 9 else None, rng.choice("xy"), rng.random()) for i in range(80)] + [(80, "z", "x", 0.9)]
+    got = {r.doc: r.rate for r in quality.with_section_rates(
+        spark.createDataFrame(rows, "doc int, site string, section string, good double")).collect()}
+
+    def mean(values):
+        return sum(values) / len(values)
+
+    sites, sections = {}, {}
+    for _, site, section, good in rows:
+        sites.setdefault(site, []).append(good)
+        sections.setdefault((site, section), []).append(good)
+    overall = mean([r[3] for r in rows])
+
+    def pull(groups, centre):
+        spread = sum(len(v) * (mean(v) - centre(k)) ** 2 for k, v in groups.items()) / len(rows)
+        return min(max(overall * (1 - overall) / spread - 1, 1), 1e4)
+
+    a = pull(sites, lambda _: overall)
+    b = pull(sections, lambda k: (sum(sites[k[0]]) + a * overall) / (len(sites[k[0]]) + a))
+    for doc, site, section, good in rows:
+        of_site, of_section = sites[site], sections[site, section]
+        centre = (sum(of_site) - good + a * overall) / (len(of_site) - 1 + a)
+        assert got[doc] == pytest.approx((sum(of_section) - good + b * centre) / (len(of_section) - 1 + b))
+
+
+def test_fitting_walks_tokens_and_spans_once():
+    # Invented addresses.
+    text = " ".join(f"user{i}@mail.example.com 10.0.{i % 200}.1 room {i}" for i in range(3000))
+    places, spans = pii.candidate_tokens(text), pii.pattern_spans(text)
+    got = [(start, end, span) for _, start, end, span in pii._observed(places, spans)]
+    assert got[:600] == [(s, e, next((x for x in spans if x[1] < e and s < x[2]), None)) for _, s, e in places[:600]]
+    assert sum(span is None for *_, span in got) == 3000
+
+
 def test_altered_notices_equal_a_direct_comparison(spark):
     """The best of all runs of words, by the Dice coefficient of their pairs."""
     def pairs(text):
