@@ -221,3 +221,46 @@ def impossible_travel(logins: DataFrame) -> DataFrame:
         & (at - F.col("previous.at") < HOUR)).select(
         "login_id", "user_id", "login_ts", "country", F.col("previous.login_id").alias("previous_login_id"),
         F.col("previous.login_ts").alias("previous_login_ts"), F.col("previous.country").alias("previous_country"))
+
+
+# --- sessions of activity -------------------------------------------------------------
+
+# A session ends when so long a time passes without a login.
+SESSION_GAP = HOUR // 2
+
+
+def _joined(pieces: DataFrame, addresses: Column, *keys: str) -> DataFrame:
+    """Pieces of sessions put together wherever one begins within ``SESSION_GAP`` of the end of those before it."""
+    ordered = Window.partitionBy(*keys).orderBy("start", "end")
+    before = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("start") - before <= SESSION_GAP, 0).otherwise(1)
+    numbered = pieces.withColumn("begins", begins).withColumn("number", F.sum("begins").over(
+        ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "number").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("logins").alias("logins"),
+        F.sum("failed_logins").alias("failed_logins"), addresses.alias("addresses")).drop("number")
+
+
+def activity_sessions(logins: DataFrame) -> DataFrame:
+    """Each account's logins in sessions that end after 30 minutes without a login, one row for each session.
+
+    Logins without a time are left out.  Sessions are formed within each day
+    first; then those of an account, far fewer than its logins, are joined over midnight.
+    """
+    at = micros_of(F.col("login_ts"))
+    rows = logins.where("login_ts is not null").select(
+        "login_id", "user_id", "ip_address", at.alias("start"), at.alias("end"), _day(at).alias("day"),
+        F.lit(1).alias("logins"), F.when(F.col("login_successful"), 0).otherwise(1).alias("failed_logins"))
+    rows = rows.repartition("user_id", "day").dropDuplicates(["user_id", "day", "login_id"])
+    days = _joined(rows, F.collect_set("ip_address"), "user_id", "day")
+    sessions = _joined(days, F.array_distinct(F.flatten(F.collect_list("addresses"))), "user_id")
+    return as_sessions(sessions.withColumn("addresses", F.size("addresses")))
+
+
+def as_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions with their ends as timestamps instead of microseconds."""
+    def time(micros: str) -> Column:
+        return F.expr(f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+
+    return sessions.select("user_id", time("start").alias("session_start"), time("end").alias("session_end"),
+                           "logins", "failed_logins", F.col("addresses").cast("bigint").alias("addresses"))

@@ -31,6 +31,11 @@ def impossible_travel(spark: SparkSession, folder: str) -> DataFrame:
     return history.impossible_travel(inputs.raw_logins(spark, folder))
 
 
+def account_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's logins in sessions that end after 30 minutes without a login."""
+    return history.activity_sessions(inputs.raw_logins(spark, folder))
+
+
 # Each login once, with the traits that risk scores compare.
 LOGIN_TRAITS_SQL = f"""
 SELECT DISTINCT login_id, user_id, login_ts, login_successful, is_account_takeover, upper(country) AS country, asn,
@@ -103,3 +108,14 @@ FROM (SELECT *, lag(login_id) OVER w AS previous_login_id, lag(login_ts) OVER w
       WINDOW w AS (PARTITION BY user_id ORDER BY login_ts, login_id)) s
 WHERE previous_country <> country AND login_ts - previous_login_ts < INTERVAL 1 HOUR
 """
+
+ACCOUNT_ACTIVITY_SESSIONS_SQL = """
+WITH l AS (SELECT DISTINCT login_id, user_id, login_ts, ip_address, login_successful FROM login_attempts
+           WHERE login_ts IS NOT NULL),
+b AS (SELECT *, coalesce(login_ts - lag(login_ts) OVER w > INTERVAL 30 MINUTE, true) AS begins
+      FROM l WINDOW w AS (PARTITION BY user_id ORDER BY login_ts, login_id)),
+n AS (SELECT *, sum(CAST(begins AS INT)) OVER (PARTITION BY user_id ORDER BY login_ts, login_id) AS number FROM b)
+SELECT user_id, min(login_ts) AS session_start, max(login_ts) AS session_end, count(*) AS logins,
+       count(*) FILTER (WHERE NOT login_successful) AS failed_logins, count(DISTINCT ip_address) AS addresses
+FROM n GROUP BY user_id, number
+"""

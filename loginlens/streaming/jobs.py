@@ -14,13 +14,16 @@ login arriving days late still updates its minute, day or OS.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loginlens.operators import (
-    enrich, model, network_reports, normalize, session_reports, staging, words,
+    account_history, enrich, model, network_reports, normalize, session_reports, staging, words,
 )
 from loginlens.sources import read_asn_registry
 from loginlens.streaming.sinks import DEFAULT_COMPACT_EVERY, SnapshotLog, UpsertLog
@@ -228,6 +231,60 @@ def start_success_after_failures(spark, logins_path, output, checkpoint, trigger
                                "failed_ip_address"), "append", checkpoint, trigger, path=output)
 
 
+_SESSION = "user_id bigint, start bigint, end bigint, logins bigint, failed_logins bigint, addresses bigint"
+
+
+def _update_sessions(key, batches, state):
+    """Join an account's new logins to its open sessions; gives every session that has changed.
+
+    A session is start, end, logins, failed logins and addresses.  One that another has taken in is given
+    without logins.  Sessions that no login in time can reach any more are forgotten.
+    """
+    held = json.loads(state.get[0]) if state.exists else []
+    gap = account_history.SESSION_GAP
+    closed = state.getCurrentWatermarkMs() * 1000 - gap
+    new = [] if state.hasTimedOut else [
+        [at, at, 1, int(failed), [ip]] for batch in batches
+        for at, failed, ip in zip(batch["at"].tolist(), batch["failed"].tolist(), batch["ip_address"].tolist())]
+    joined: list[list] = []
+    for start, end, logins, failed, addresses in sorted(held + new):
+        last = joined[-1] if joined else None
+        if last and start - last[1] <= gap:
+            last[1:] = [max(end, last[1]), last[2] + logins, last[3] + failed, sorted({*last[4], *addresses})]
+        else:
+            joined.append([start, end, logins, failed, addresses])
+    open_ones = [s for s in joined if s[1] >= closed]
+    if open_ones:
+        state.update((json.dumps(open_ones),))
+        state.setTimeoutTimestamp(max(s[1] for s in open_ones) // 1000 + gap // 1000 + 1)
+    elif state.exists:
+        state.remove()
+    changed = [[*s[:4], len(s[4])] for s in joined if s not in held]
+    starts = {s[0] for s in joined}
+    changed += [[s[0], s[1], 0, 0, 0] for s in held if s[0] not in starts]
+    yield pd.DataFrame([[*key, *s] for s in changed],
+                       columns=["user_id", "start", "end", "logins", "failed_logins", "addresses"])
+
+
+def start_activity_sessions(spark, logins_path, output, checkpoint, trigger=None, max_files_per_trigger=None,
+                            lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
+    """Sessions of activity, as ``account_history.activity_sessions`` forms them, kept up to date as logins stream in.
+
+    Open sessions are in the result, and a late login can join two of them.  An account's sessions stay in
+    the state until the watermark (latest time seen minus ``lateness``) has passed them.
+    """
+    logins = login_stream(spark, logins_path, max_files_per_trigger).where("login_ts is not null").select(
+        "user_id", "login_id", "ip_address", (~F.col("login_successful")).alias("failed"), _event_time().alias("event_ts"))
+    once = logins.withWatermark("event_ts", lateness).dropDuplicates(["login_id", "event_ts"])
+    sessions = once.withColumn("at", F.unix_micros("event_ts")).groupBy("user_id").applyInPandasWithState(
+        _update_sessions, _SESSION, "sessions string", "append", "EventTimeTimeout")
+    return _start(sessions, "append", checkpoint, trigger, UpsertLog(output, ["user_id", "start"]).write)
+
+
+def activity_sessions_result(spark: SparkSession, output: str) -> DataFrame:
+    return account_history.as_sessions(UpsertLog(output, ["user_id", "start"]).current(spark).where("logins > 0"))
+
+
 # --- row-by-row jobs ----------------------------------------------------------------
 
 def start_normalize_sessions(spark, logins_path, output, checkpoint, trigger=None,

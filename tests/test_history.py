@@ -170,3 +170,27 @@ def test_pairs_survive_a_restart_and_come_once(spark):
         streams.run_to_end(streams.start_success_after_failures(spark, inbox, out, checkpoint))
     got = sorted((r.login_id, r.failed_login_id) for r in spark.read.parquet(out).collect())
     assert got == [(2, 1), (2, 7)]
+
+
+def test_streamed_sessions_equal_the_batch_after_a_restart_and_late_logins(spark, data_root):
+    base = job_folder(spark, "test_sessions")
+    inbox, out, checkpoint = (os.path.join(base, p) for p in ("inbox", "out", "checkpoint"))
+    first = [attempt(1, at()), attempt(2, at(minutes=30), ok=False), attempt(3, at(minutes=90), ip="b"),
+             attempt(4, at(minutes=120, microseconds=1)), attempt(5, at(), user=2), attempt(6, None)]
+    # The first of these joins two sessions; the others are a copy, an earlier beginning, and an account's next session.
+    late = [attempt(7, at(minutes=60), ip="c"), attempt(1, at()), attempt(8, at(minutes=-20), user=2), attempt(9, at(days=1))]
+    for rows in (first, late):
+        table(spark, rows).coalesce(1).write.mode("append").parquet(inbox)
+        streams.run_to_end(streams.start_activity_sessions(spark, inbox, out, checkpoint))
+    got = rows_of(streams.activity_sessions_result(spark, out))
+    assert got == rows_of(history.activity_sessions(table(spark, first + late)))
+    assert sorted(r[3:] for r in got) == [(1, 0, 1), (1, 0, 1), (2, 0, 1), (4, 1, 3)]
+
+
+def test_streamed_sessions_of_a_whole_table(spark, data_root):
+    source = os.path.join(folder(data_root, "odd"), "login_attempts.parquet")
+    base = job_folder(spark, "test_sessions")
+    out = os.path.join(base, "out")
+    streams.run_to_end(streams.start_activity_sessions(spark, source, out, os.path.join(base, "checkpoint")))
+    want = history.activity_sessions(inputs.raw_logins(spark, folder(data_root, "odd")))
+    assert rows_of(streams.activity_sessions_result(spark, out)) == rows_of(want)
