@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loginlens.operators import account_history as history
+from loginlens.operators import campaigns
 from loginlens.plans import inputs
 from loginlens.plans.sql import CLEAN_LOGINS_SQL
+from loginlens.session import job_folder
 
 
 def login_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +38,16 @@ def account_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return history.activity_sessions(inputs.raw_logins(spark, folder))
 
 
+def takeover_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Takeovers that share accounts or addresses within days, one row for each group of them.
+
+    Every takeover is first written with its campaign, for the investigation of single cases.
+    """
+    path = job_folder(spark, "takeover_campaigns")
+    campaigns.campaign_members(inputs.raw_logins(spark, folder)).write.parquet(path)
+    return campaigns.takeover_campaigns(spark.read.parquet(path))
+
+
 # Each login once, with the traits that risk scores compare.
 LOGIN_TRAITS_SQL = f"""
 SELECT DISTINCT login_id, user_id, login_ts, login_successful, is_account_takeover, upper(country) AS country, asn,
@@ -119,3 +131,18 @@ SELECT user_id, min(login_ts) AS session_start, max(login_ts) AS session_end, co
        count(*) FILTER (WHERE NOT login_successful) AS failed_logins, count(DISTINCT ip_address) AS addresses
 FROM n GROUP BY user_id, number
 """
+
+# Links are followed until no campaign has a lower login id to pass on.
+TAKEOVER_CAMPAIGNS_SQL = """
+WITH RECURSIVE t AS (
+    SELECT DISTINCT login_id, user_id, login_ts, nullif(lower(trim(ip_address)), '') AS address
+    FROM login_attempts WHERE is_account_takeover),
+links AS (
+    SELECT a.login_id AS a, b.login_id AS b FROM t a JOIN t b
+    ON (a.user_id = b.user_id OR a.address = b.address) AND abs(epoch_us(a.login_ts) - epoch_us(b.login_ts)) <= 604800000000),
+reached AS (SELECT login_id AS a, login_id AS b FROM t UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a),
+leaders AS (SELECT a AS login_id, min(b) AS campaign_id FROM reached GROUP BY a)
+SELECT campaign_id, count(*) AS takeovers, count(DISTINCT user_id) AS accounts, count(DISTINCT address) AS addresses,
+       min(login_ts) AS first_ts, max(login_ts) AS last_ts
+FROM t JOIN leaders USING (login_id) GROUP BY campaign_id
+"""

@@ -60,6 +60,7 @@ CASES = [
     (history_jobs.risk_threshold_tradeoff, history_jobs.RISK_THRESHOLD_TRADEOFF_SQL),
     (history_jobs.takeover_lead_up, history_jobs.TAKEOVER_LEAD_UP_SQL),
     (history_jobs.account_activity_sessions, history_jobs.ACCOUNT_ACTIVITY_SESSIONS_SQL),
+    (history_jobs.takeover_campaigns, history_jobs.TAKEOVER_CAMPAIGNS_SQL),
     (history_jobs.impossible_travel, history_jobs.IMPOSSIBLE_TRAVEL_SQL),
     (monitoring_jobs.takeover_feature_drift, monitoring_jobs.TAKEOVER_FEATURE_DRIFT_SQL),
     (monitoring_jobs.failure_rate_anomalies, monitoring_jobs.FAILURE_RATE_ANOMALIES_SQL),

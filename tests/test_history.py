@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loginlens.operators import account_history as history
-from loginlens.operators import model, monitoring, normalize, staging
+from loginlens.operators import campaigns, model, monitoring, normalize, staging
 from loginlens.plans import inputs, monitoring_jobs
 from loginlens.session import job_folder
 from loginlens.sources.tables import LOGIN_ATTEMPTS_SCHEMA
@@ -172,6 +172,19 @@ def test_pairs_survive_a_restart_and_come_once(spark):
     assert got == [(2, 1), (2, 7)]
 
 
+def test_campaigns_follow_accounts_and_addresses(spark):
+    rows = [attempt(9, at(), taken=True, user=1, ip="A"), attempt(3, at(days=7), taken=True, user=1, ip="b"),
+            attempt(5, at(days=14), taken=True, user=2, ip=" B "), attempt(5, at(days=14), taken=True, user=2, ip=" B "),
+            attempt(6, at(days=21, microseconds=1), taken=True, user=2, ip="c"), attempt(7, None, taken=True, user=2, ip="c"),
+            attempt(8, at(days=14), taken=True, user=4, ip=" "), attempt(2, at(days=14), taken=True, user=5, ip=""),
+            attempt(1, at(), user=1, ip="a")]
+    members = campaigns.campaign_members(table(spark, rows))
+    assert {r.login_id: r.campaign_id for r in members.collect()} == {9: 3, 3: 3, 5: 3, 6: 6, 7: 7, 8: 8, 2: 2}
+    got = {r.campaign_id: tuple(r)[1:4] for r in campaigns.takeover_campaigns(members).collect()}
+    assert got[3] == (3, 2, 2) and got[8] == (1, 1, 0)
+    assert campaigns.campaign_members(table(spark, [])).collect() == []
+
+
 def test_streamed_sessions_equal_the_batch_after_a_restart_and_late_logins(spark, data_root):
     base = job_folder(spark, "test_sessions")
     inbox, out, checkpoint = (os.path.join(base, p) for p in ("inbox", "out", "checkpoint"))
