@@ -16,6 +16,7 @@ import os
 import re
 import struct
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 FILE_TOKENS = 4_000_000
 RANK_BITS = 512
+KEPT_STEMS = 300_000
 
 _MAGIC = b"DACT"
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
@@ -149,17 +151,27 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.letters = byte_letters()
         self.words = Segments(self._encode_word)
-
-    def _encode_word(self, word: str) -> list[int]:
+        self.stems: dict[str, array] = {}
+
+    def _encode_part(self, part: str) -> array:
+        """The ids of letters or marks alone, kept because they come back with other marks and in other case."""
+        ids = self.stems.get(part)
+        if ids is None:
+            if len(self.stems) >= KEPT_STEMS:
+                self.stems.clear()
+            letters = part if part.isascii() else "".join(map(self.letters.__getitem__, part.encode()))
+            ids = array("i", [t.id for t in self.model.tokenize(letters)])
+            if len(part) <= 64:
+                self.stems[part] = ids
+        return ids
+
+    def _encode_word(self, word: str) -> list[int] | array:
         plain = self._PLAIN.match(word)
         if not plain:
             return self.tokenizer.encode(word, add_special_tokens=False).ids if word else []
         letters, marks = plain.groups()
-        letters = letters.lower()
-        if not letters.isascii():
-            letters = "".join(map(self.letters.__getitem__, letters.encode()))
-        ids = [t.id for t in self.model.tokenize(letters)]
-        return ids + [t.id for t in self.model.tokenize(marks)] if marks else ids
+        ids = self._encode_part(letters.lower())
+        return ids + self._encode_part(marks) if marks else ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as 32-bit little-endian integers."""
