@@ -6,18 +6,21 @@ text encodes to just that pair.  With weight 0 for a compatible pair and minus
 infinity for any other, encoding is a search for the best path in the max-plus
 algebra.
 
-No piece crosses the start of a word, so a text falls into segments with a
-single boundary state.  Short segments are searched from left to right.  Long
-ones are cut into chunks: each chunk yields the transfer matrix between the
-pieces that can lie across its two ends, the matrices are combined
-associatively into the states at all cuts, and each chunk is then traced back
-on its own.  Vocabularies are read from a model file; nothing is trained.
+Giant documents are cut into chunks that go to different tasks.  Each chunk
+yields the transfer matrix between the pieces that can lie across its two ends.
+The matrices are combined in pairs, and pairs of pairs, into one for the whole
+text; on the way back down, each product names the piece at the cut in its
+middle.  Between two known pieces every chunk is then traced by itself, again
+in tasks of its own.  All other documents are one chunk.
+
+Vocabularies are read from a model file; nothing is trained.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -26,18 +29,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginlens.llm import words
-from loginlens.llm.workers import map_batches
+from loginlens.llm.workers import map_batches, runs
+from loginlens.session import checkpoint_root
 
 MODEL_FILE = "piece_bpe_32k.model"
-CHUNK_CHARS = 1024
+GIANT_CHARS = 1 << 16
+CHUNK_CHARS = 1 << 14
 CACHED_SEGMENTS = 400_000
 SPACE = "▁"
 
+# No piece crosses the start of a word or a line break.
 _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+_GATE = re.compile(f"(?<=[^{SPACE}]){SPACE}|\n")
+_START, _UNKNOWN = -1, -2
 
 
 class Segments(dict):
-    """Encoded segments as 32-bit little-endian ids.
+    """Encoded segments as 32-bit ids.
 
     When it is half full, the entries move to an older generation, which
     replaces the one before; what is still in use comes back from there.
@@ -50,7 +58,7 @@ class Segments(dict):
     def __missing__(self, segment: str) -> bytes:
         value = self.older.get(segment)
         if value is None:
-            value = np.array(self.encode(segment), "<i4").tobytes()
+            value = array("i", self.encode(segment)).tobytes()
         if len(segment) <= 64:
             if len(self) >= self.half:
                 self.older = dict(self)
@@ -104,7 +112,8 @@ class PieceCodec:
         self.by_beginning = Beginnings(self.ids)
         self.characters = {p for p in self.ids if len(p) == 1}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.segments = Segments(self.encode_segment)
+        self.segments = Segments(self.encode_segment, CACHED_SEGMENTS // 8)
+        self.plain_words = Segments(self._encode_word)
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether the text of two pieces encodes to just these two."""
@@ -132,8 +141,6 @@ class PieceCodec:
         return out + self._best_path(segment[start:])
 
     def _best_path(self, text: str) -> list[int]:
-        if len(text) > 2 * CHUNK_CHARS:
-            return self._scan_chunks(text)
         # There is one feasible path; long pieces first, it is found almost without turning back.
         ids, beginnings, pairs, size_of = self.ids, self.by_beginning, self.pairs, self.size_of
         path, dead, at, before, end = [], set(), 0, -1, len(text)
@@ -159,69 +166,78 @@ class PieceCodec:
                 before = path[-1] if path else -1
         return path
 
-    def _states(self, text: str, cut: int) -> list[tuple[int, int]]:
-        """Pieces (start, id) that begin before a cut and reach it or cross it."""
+    def _pieces_at(self, text: str, start: int) -> list[tuple[int, int, int]]:
+        """The pieces (start, end, id) that can begin at a place; an unknown character is one by itself."""
+        if text[start] not in self.ids:
+            return [(start, start + 1, _UNKNOWN)]
+        return [(start, start + n, self.ids[text[start:start + n]]) for n in self.by_beginning[text[start:start + 3]]
+                if start + n <= len(text) and text[start:start + n] in self.ids]
+
+    def states(self, text: str, cut: int) -> list[tuple[int, int, int]]:
+        """The pieces that begin before a cut and reach it or cross it."""
         if cut == 0:
-            return [(0, -1)]
-        return [(s, self.ids[text[s:e]]) for s in range(max(0, cut - self.longest), cut)
-                for e in range(cut, min(len(text), s + self.longest) + 1) if text[s:e] in self.ids]
-
-    def _walk(self, text: str, states: list[tuple[int, int]], cut: int, end: int):
-        """For each piece that begins in a chunk: the entry states that lead to it, and its predecessors."""
-        ending: dict[int, list[tuple[int, int]]] = {}
-        reached: dict[tuple[int, int], int] = {}
-        before: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        for i, (start, piece) in enumerate(states):
-            reached[start, piece] = 1 << i
-            ending.setdefault(start + len(self.text_of.get(piece, "")), []).append((start, piece))
+            return [(0, 0, _START)]
+        return [p for start in range(max(0, cut - self.longest), cut)
+                for p in self._pieces_at(text, start) if p[1] >= cut]
+
+    def _reach(self, text: str, states: list[tuple[int, int, int]], cut: int,
+               end: int) -> dict[tuple[int, int, int], int]:
+        """For each piece that begins between two places, the states that lead to it, as bits."""
+        reached = {state: 1 << i for i, state in enumerate(states)}
+        ending: dict[int, list[tuple[int, int, int]]] = {}
+        for state in states:
+            ending.setdefault(state[1], []).append(state)
         for start in range(cut, end):
-            for stop in range(start + 1, min(len(text), start + self.longest) + 1):
-                piece = self.ids.get(text[start:stop])
-                if piece is None:
-                    continue
-                fits = [s for s in ending.get(start, ()) if s[1] < 0 or self.compatible(s[1], piece)]
-                if fits:
-                    node = (start, piece)
-                    before[node] = fits
-                    mask = 0
-                    for s in fits:
-                        mask |= reached[s]
-                    reached[node] = mask
-                    ending.setdefault(stop, []).append(node)
-        return reached, before
-
-    def _scan_chunks(self, text: str) -> list[int]:
-        cuts = [*range(0, len(text) - self.longest, CHUNK_CHARS), len(text)]
-        states = [self._states(text, c) for c in cuts]
-        matrices = []
-        for k in range(len(cuts) - 1):
-            reached, _ = self._walk(text, states[k], cuts[k], cuts[k + 1])
-            matrices.append(np.array([[reached.get(s, 0) >> i & 1 for s in states[k + 1]]
-                                      for i in range(len(states[k]))], np.float32))
-        # A path exists where a product is positive; products may be grouped in any way.
-        ahead, behind = [np.ones(1, np.float32)], [np.array(
-            [s + len(self.text_of[p]) == len(text) for s, p in states[-1]], np.float32)]
-        for matrix in matrices:
-            ahead.append(np.minimum(ahead[-1] @ matrix, 1))
-        for matrix in reversed(matrices):
-            behind.append(np.minimum(matrix @ behind[-1], 1))
-        chosen = [s[int((a * b).argmax())] for s, a, b in zip(states, ahead, reversed(behind))]
-        out: list[int] = []
-        for k in range(len(cuts) - 1):
-            _, before = self._walk(text, [chosen[k]], cuts[k], cuts[k + 1])
-            path, node = [], chosen[k + 1]
-            while node != chosen[k]:
-                path.append(node[1])
-                node = before[node][0]
-            out += path[::-1]
-        return out
+            before = ending.pop(start, None)
+            for piece in self._pieces_at(text, start) if before else ():
+                bits = 0
+                for last in before:
+                    if last[2] < 0 or piece[2] < 0 or self.compatible(last[2], piece[2]):
+                        bits |= reached[last]
+                if bits:
+                    reached[piece] = bits
+                    ending.setdefault(piece[1], []).append(piece)
+        return reached
+
+    def transfer(self, text: str, cut: int, end: int) -> np.ndarray:
+        """Which states at a chunk's first cut lead to which states at its second one.
+
+        ``text`` is the chunk with the characters around it that its states cover.
+        All paths meet where a word starts, so only the chunk's broken words matter.
+        """
+        entries, exits = self.states(text, cut), self.states(text, end)
+        gates = [m.start() for m in _GATE.finditer(text, cut, end)]
+        if not gates:
+            reached = self._reach(text, entries, cut, end)
+            return np.array([[reached.get(s, 0) >> i & 1 for s in exits] for i in range(len(entries))], bool)
+        first, last = gates[0], gates[-1]
+        into = 0
+        for piece, bits in self._reach(text, entries, cut, first).items():
+            into |= bits if piece[1] == first else 0
+        onward = self._reach(text, [(last, last, _START)], last, end)
+        return np.outer([into >> i & 1 for i in range(len(entries))], [s in onward for s in exits]).astype(bool)
+
+    def trace(self, text: str, cut: int, end: int, entry: int, leave: int) -> np.ndarray:
+        """The ids of the pieces that begin in a chunk, given the numbers of its states at both cuts."""
+        return self._encode_marked(text[self.states(text, cut)[entry][1]:self.states(text, end)[leave][1]])
+
+    def _encode_marked(self, marked: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.segments.__getitem__, _SEGMENT.findall(marked))), "<i4")
+
+    def _encode_word(self, word: str) -> list[int]:
+        if word[0] == "\n":
+            return [self.byte_ids[10], *self.encode_segment(word[1:])]
+        return self.encode_segment(SPACE + word)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text, as the model's own library gives them."""
         if not text:
             return np.zeros(0, "<i4")
-        marked = SPACE + text.replace(" ", SPACE)
-        return np.frombuffer(b"".join(map(self.segments.__getitem__, _SEGMENT.findall(marked))), "<i4")
+        spaced = text.replace("\n", " \n")
+        if "  " in spaced or spaced[0] == " " or spaced[-1] == " " or SPACE in spaced:
+            return self._encode_marked(SPACE + text.replace(" ", SPACE))
+        # Single spaces only: each word stands for itself, with the line break before it, if any.
+        return np.frombuffer(b"".join(map(self.plain_words.__getitem__, spaced.split(" "))), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids."""
@@ -247,10 +263,86 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_documents(documents: DataFrame, model: bytes, doc_column: str = "doc_id",
-                     text_column: str = "text") -> DataFrame:
-    """The id of every document row and ``ids``, its token ids; null and empty texts have none."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def states_on_path(matrices: list[np.ndarray]) -> list[int]:
+    """The number of the state at every cut, on the one path that leads through all chunks."""
+    levels = [matrices]
+    while len(levels[-1]) > 1:
+        level = levels[-1]
+        levels.append([a @ b for a, b in zip(level[::2], level[1::2])] + level[len(level) & ~1:])
+    states = [0, int(levels[-1][0][0].argmax())]
+    for level in levels[-2::-1]:
+        finer = states[:1]
+        for i, (entry, leave) in enumerate(zip(states[:-1], states[1:])):
+            if 2 * i + 1 < len(level):
+                finer.append(int((level[2 * i][entry] & level[2 * i + 1][:, leave]).argmax()))
+            finer.append(leave)
+        states = finer
+    return states
+
+
+def _encode_giants(giants: DataFrame, shared, id_type: str, chunk_chars: int) -> DataFrame:
+    """The ids of giant texts, from rows of ``row``, a unique number, ``doc`` and ``text``."""
+    def cut(batches):
+        around = _codec(shared.value).longest
+        for batch in batches:
+            for row, doc, text in zip(*(batch.column(c) for c in ("row", "doc", "text"))):
+                marked = SPACE + text.as_py()
+                for chunk, start in enumerate(range(0, len(marked), chunk_chars)):
+                    left, end = max(0, start - around), min(len(marked), start + chunk_chars)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([row.as_py()], pa.int64()), pa.array([chunk], pa.int64()),
+                         pa.array([doc.as_py()], batch.column("doc").type),
+                         pa.array([marked[left:end + around].replace(" ", SPACE)], pa.string()),
+                         pa.array([start - left], pa.int32()), pa.array([end - left], pa.int32())],
+                        ["row", "chunk", "doc", "text", "cut", "end"])
+
+    def transfer(batches):
+        codec = _codec(shared.value)
+        for batch in batches:
+            found = [codec.transfer(r["text"], r["cut"], r["end"]) for r in batch.to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("chunk"), pa.array([len(m) for m in found], pa.int32()),
+                 pa.array([m.tobytes() for m in found], pa.binary())], ["row", "chunk", "entries", "matrix"])
+
+    def combine(batches):
+        for document in runs(batches, 1):
+            states = states_on_path([
+                np.frombuffer(m.as_py(), bool).reshape(n.as_py(), -1)
+                for m, n in zip(document.column("matrix"), document.column("entries"))])
+            yield pa.RecordBatch.from_arrays(
+                [document.column("row"), document.column("chunk"), pa.array(states[:-1], pa.int32()),
+                 pa.array(states[1:], pa.int32())], ["row", "chunk", "entry", "leave"])
+
+    def trace(batches):
+        codec = _codec(shared.value)
+        for batch in batches:
+            found = [codec.trace(r["text"], r["cut"], r["end"], r["entry"], r["leave"]) for r in batch.to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("chunk"), batch.column("doc"),
+                 pa.array(found, pa.list_(pa.int32()))], ["row", "chunk", "doc", "ids"])
+
+    chunks = map_batches(giants, cut, f"row bigint, chunk bigint, doc {id_type}, text string, cut int, end int")
+    matrices = map_batches(chunks.drop("doc").repartition("row", "chunk"), transfer,
+                           "row bigint, chunk bigint, entries int, matrix binary")
+    states = map_batches(matrices.repartition("row").sortWithinPartitions("row", "chunk"), combine,
+                         "row bigint, chunk bigint, entry int, leave int")
+    traced = map_batches(chunks.join(states.hint("shuffle_hash"), ["row", "chunk"]), trace,
+                         f"row bigint, chunk bigint, doc {id_type}, ids array<int>")
+    return traced.groupBy("row", "doc").agg(
+        F.flatten(F.array_sort(F.collect_list(F.struct("chunk", "ids")))["ids"]).alias("ids")).select("doc", "ids")
+
+
+def encode_documents(documents: DataFrame, model: bytes, doc_column: str = "doc_id", text_column: str = "text",
+                     giant_chars: int = GIANT_CHARS, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """The id of every document row and ``ids``, its token ids; null and empty texts have none.
+
+    Repeated rows and rows with a null id each give a row of their own.  Texts
+    of more than ``giant_chars`` characters are encoded in chunks of
+    ``chunk_chars``, which must exceed the longest piece of the vocabulary.
+    """
+    spark = documents.sparkSession
+    checkpoint_root(spark)
+    shared = spark.sparkContext.broadcast(model)
     id_type = documents.schema[doc_column].dataType.simpleString()
 
     def run(batches):
@@ -263,7 +355,12 @@ def encode_documents(documents: DataFrame, model: bytes, doc_column: str = "doc_
                 yield pa.RecordBatch.from_arrays([part.column("doc"), ids], ["doc", "ids"])
 
     source = documents.select(F.col(doc_column).alias("doc"), F.col(text_column).alias("text"))
-    return map_batches(source, run, f"doc {id_type}, ids array<int>").withColumnRenamed("doc", doc_column)
+    is_giant = F.coalesce(F.length("text"), F.lit(0)) > giant_chars
+    # Stored before it is cut, so that a repeated task finds the same row numbers.
+    giants = source.where(is_giant).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    encoded = map_batches(source.where(~is_giant), run, f"doc {id_type}, ids array<int>").unionByName(
+        _encode_giants(giants, shared, id_type, chunk_chars))
+    return encoded.withColumnRenamed("doc", doc_column)
 
 
 def decode_documents(encoded: DataFrame, model: bytes, doc_column: str = "doc_id") -> DataFrame:
