@@ -12,6 +12,7 @@ tokens, the documents' offsets, their ids as an Arrow stream, and the levels.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -35,6 +36,7 @@ FILE_TOKENS = 4_000_000
 RANK_BITS = 512
 
 _MAGIC = b"DACT"
+_WORD_END = b"\xff"
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 
 
@@ -136,18 +138,34 @@ class WordEncoder:
     """A ``tokenizers`` encoder that keeps the ids of words it has seen.
 
     For vocabularies whose pre-tokenizer never joins words across white space
-    and which lower the case.  Plain words go straight to the library's model.
+    and which lower the case.  Plain words are merged by ``tiktoken``, which is
+    faster.  It merges by the tokens' ids, so these must rise in the order of
+    the definition's merges.  The end of a word is written as the byte FF,
+    which no text holds.
     """
 
     _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)\Z")
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.model = self.tokenizer.model
-        self.letters = byte_letters()
+        model = json.loads(definition)["model"]
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the tokens' ids don't rise in the order of the merges")
+        suffix = model["end_of_word_suffix"]
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        byte_of = {letter: byte for byte, letter in byte_letters().items()}
+        ranks = {}
+        for token, i in model["vocab"].items():
+            if token not in special:
+                body = token.removesuffix(suffix)
+                ranks[bytes(map(byte_of.__getitem__, body)) + (b"" if body == token else _WORD_END)] = i
+        self.encoding = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+        self.merge = self.encoding._core_bpe.encode_single_piece
         self.words = Segments(self._encode_word)
 
     def _encode_word(self, word: str) -> list[int]:
@@ -155,11 +173,8 @@ class WordEncoder:
         if not plain:
             return self.tokenizer.encode(word, add_special_tokens=False).ids if word else []
         letters, marks = plain.groups()
-        letters = letters.lower()
-        if not letters.isascii():
-            letters = "".join(map(self.letters.__getitem__, letters.encode()))
-        ids = [t.id for t in self.model.tokenize(letters)]
-        return ids + [t.id for t in self.model.tokenize(marks)] if marks else ids
+        ids = self.merge(letters.lower().encode() + _WORD_END)
+        return ids + self.merge(marks.encode() + _WORD_END) if marks else ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as 32-bit little-endian integers."""
