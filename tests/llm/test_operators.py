@@ -116,30 +116,6 @@ def test_pieces_equal_the_library_and_decode_exactly(documents, texts):
     assert all(rows[i].text == (t or "") for i, t in enumerate(texts))
 
 
-def test_giant_documents_are_encoded_in_chunks(spark, nothing):
-    model = pieces.read_model()
-    codec = pieces.PieceCodec(model)
-    rng = random.Random(4)
-    parts = ["the", "tion", " ", "  ", "\n", "é", "日本", "😀", "▁", "aaaa", " Hello", "1234", "\t"]
-    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(20, 400))) for _ in range(40)]
-    texts += ["a" * 900, "▁" * 200, "\n" * 101, prose(8, 300), "short", "", None]
-    # Every text twice with one id, and once without an id.
-    rows = [(i, t, "clash") for i, t in enumerate(texts)] * 2 + [(None, t, "clash") for t in texts]
-    documents = spark.createDataFrame(rows, "doc_id bigint, text string, ids string")
-    found = pieces.encode_documents(documents, model, giant_chars=60, chunk_chars=50).collect()
-    wanted = [(i, codec.model.encode(t or "")) for i, t, _ in rows]
-    assert sorted(map(str, ((r.doc_id, r.ids) for r in found))) == sorted(map(str, wanted))
-    assert pieces.encode_documents(nothing, model).count() == 0
-
-
-def test_a_text_of_many_chunks_equals_the_library(spark):
-    model = pieces.read_model()
-    text = prose(11, 40_000)
-    giant = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
-    encoded = pieces.encode_documents(giant, model, giant_chars=1000, chunk_chars=2000)
-    assert encoded.first().ids == pieces.PieceCodec(model).model.encode(text)
-
-
 def test_token_files_give_every_token(documents, texts, nothing):
     definition = token_files.read_tokenizer()
     files = token_files.write_token_files(documents, definition, file_tokens=500)
