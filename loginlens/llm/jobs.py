@@ -22,7 +22,7 @@ def _good_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document: counts by kind, a digest of the pattern spans, all spans."""
+    """Personal data in every document: counts by kind and a digest of the pattern spans, all spans."""
     return pii.span_digest(pii.personal_data(_table(spark, folder, "documents")))
 
 

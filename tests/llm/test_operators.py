@@ -98,7 +98,8 @@ def test_distant_repetition_takes_its_label(spark, nothing):
     assert pii.find_spans("order 45509978107208 only", pii.START_WEIGHTS) == ([], [])
     df = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id int, text string")
     rows = {r.doc_id: r for r in pii.span_digest(pii.personal_data(df)).collect()}
-    assert rows[1].n_card == 2 and rows[2].spans == rows[3].spans == ""
+    assert rows[1].n_card == 1 and rows[2].spans == rows[3].spans == ""
+    assert rows[1].spans == ",".join(f"card:{s}:{e}" for _, s, e in base + added)
     clean = {r.doc_id: r.text for r in pii.redact(df).collect()}
     assert card not in clean[1] and clean[1].count("<card>") == 2 and clean[2] is None
     assert pii.personal_data(nothing).count() == 0
