@@ -19,8 +19,9 @@ from loginlens.session import checkpoint_root
 
 # What a login is compared by.
 TRAITS = ("country", "asn", "device_type", "browser_name", "os_name")
-# Accounts with more logins than this are cut by day.
-BUSY_LOGINS = 1_000_000
+# A task gets about so many logins, however many there are in all; accounts with more are cut by day.
+TASK_LOGINS = 250_000
+BUSY_LOGINS = TASK_LOGINS
 
 HOUR = 3_600_000_000
 DAY = 24 * HOUR
@@ -36,6 +37,12 @@ def _day(at: Column) -> Column:
 
 # --- unusual logins -------------------------------------------------------------
 
+def _dealt(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Rows with each account's piece in one task, in so many tasks that none has to sort much more than ``TASK_LOGINS``."""
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // 10_000 + 1)
+    return rows.repartition(max(tasks, -(-n_rows // TASK_LOGINS)), "user_id", "piece")
+
+
 def login_traits(logins: DataFrame, busy_logins: int = BUSY_LOGINS) -> DataFrame:
     """One row per login of cleaned logins: its time, traits and flags, next to its account's others.
 
@@ -52,7 +59,7 @@ def login_traits(logins: DataFrame, busy_logins: int = BUSY_LOGINS) -> DataFrame
     # There can't be more busy accounts than logins divided by the bound.
     rows = rows.join(F.broadcast(busy), "user_id", "left").withColumn(
         "piece", F.when(F.col("busy"), _day(F.col("at")))).drop("busy")
-    return rows.repartition("user_id", "piece").dropDuplicates(["user_id", "piece", "login_id"]).checkpoint()
+    return _dealt(rows, logins.count()).dropDuplicates(["user_id", "piece", "login_id"]).checkpoint()
 
 
 def _values(*more: Column) -> Column:
@@ -88,11 +95,11 @@ def risk_scores(rows: DataFrame) -> DataFrame:
     """
     shares = rows.select(_values().alias("v")).groupBy("v").agg(F.count("*").alias("n")).select("v.*", "n")
     shares = bounded_broadcast(shares.checkpoint())
-    total = float(max(rows.count(), 1))
+    total = rows.count()
 
     own = F.when(F.col("login_successful") & F.col("at").isNotNull(), 1).otherwise(0).cast("bigint")
-    walk = rows.withColumn("weight", own).withColumn("sums", F.lit(None).cast("string")).unionByName(
-        _earlier_pieces(rows), allowMissingColumns=True)
+    walk = _dealt(rows.withColumn("weight", own).withColumn("sums", F.lit(None).cast("string")).unionByName(
+        _earlier_pieces(rows), allowMissingColumns=True), total)
 
     def earlier(trait: str) -> Column:
         keys = [trait] if trait else []
@@ -108,7 +115,7 @@ def risk_scores(rows: DataFrame) -> DataFrame:
     n, risk = F.col("history_logins"), F.lit(0.0)
     for trait in TRAITS:
         share = shares.where(F.col("trait") == trait).select(
-            F.col("value").alias("same"), (F.col("n") / total).alias(f"{trait}_share"))
+            F.col("value").alias("same"), (F.col("n") / float(max(total, 1))).alias(f"{trait}_share"))
         scored = scored.join(share, F.col(trait).eqNullSafe(F.col("same"))).drop("same")
         g = F.col(f"{trait}_share")
         risk = risk + F.ln(g * (n + 1) / (F.col(f"{trait}_before") + g))

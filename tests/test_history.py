@@ -55,6 +55,15 @@ def test_accounts_cut_by_day_have_the_same_risk(spark, data_root):
     assert rows_of(history.risk_scores(cut)) == whole
 
 
+def test_more_logins_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(history, "TASK_LOGINS", 50)
+    rows = [attempt(i, at(minutes=i), country="NU"[i % 2], user=i // 5) for i in range(1000)]
+    traits = history.login_traits(table(spark, rows))
+    assert traits.rdd.getNumPartitions() == 20
+    tasks = history.risk_scores(traits).withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert tasks.agg(F.max("count")).first()[0] <= 150
+
+
 def test_thresholds_without_logins_are_filled(spark):
     scores = spark.createDataFrame([(-1.5, False), (2.0, True), (2.5, False)], "risk double, is_account_takeover boolean")
     got = [tuple(r) for r in history.threshold_tradeoff(scores).collect()]
