@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loginlens.functions import clean_text, micros_of, strip_version
-from loginlens.operators.enrich import bounded_broadcast
+from loginlens.operators.enrich import fits_broadcast, salted_left_join
 from loginlens.session import checkpoint_root
 
 # What a login is compared by.
@@ -66,6 +66,11 @@ def _values(*more: Column) -> Column:
     return F.explode(F.array(*more, *[F.struct(F.lit(t).alias("trait"), F.col(t).alias("value")) for t in TRAITS]))
 
 
+def _present(value: Column) -> Column:
+    """Text that is equal for equal values and for missing ones, and never null."""
+    return F.coalesce(F.concat(F.lit("="), value), F.lit(""))
+
+
 def _earlier_pieces(rows: DataFrame) -> DataFrame:
     """For busy accounts, the successful logins of all earlier days by trait value, as one row before each day.
 
@@ -94,7 +99,8 @@ def risk_scores(rows: DataFrame) -> DataFrame:
     history and belongs to nobody's.
     """
     shares = rows.select(_values().alias("v")).groupBy("v").agg(F.count("*").alias("n")).select("v.*", "n")
-    shares = bounded_broadcast(shares.checkpoint())
+    shares = shares.checkpoint()
+    few_values = fits_broadcast(shares)
     total = rows.count()
 
     own = F.when(F.col("login_successful") & F.col("at").isNotNull(), 1).otherwise(0).cast("bigint")
@@ -115,8 +121,12 @@ def risk_scores(rows: DataFrame) -> DataFrame:
     n, risk = F.col("history_logins"), F.lit(0.0)
     for trait in TRAITS:
         share = shares.where(F.col("trait") == trait).select(
-            F.col("value").alias("same"), (F.col("n") / float(max(total, 1))).alias(f"{trait}_share"))
-        scored = scored.join(share, F.col(trait).eqNullSafe(F.col("same"))).drop("same")
+            _present(F.col("value")).alias("same"), (F.col("n") / float(max(total, 1))).alias(f"{trait}_share"))
+        scored = scored.withColumn("same", _present(F.col(trait)))
+        if few_values or fits_broadcast(share):
+            scored = scored.join(F.broadcast(share), "same").drop("same")
+        else:
+            scored = salted_left_join(scored, share, "same").drop("same")
         g = F.col(f"{trait}_share")
         risk = risk + F.ln(g * (n + 1) / (F.col(f"{trait}_before") + g))
     return scored.select("login_id", "user_id", "history_logins", risk.alias("risk"), "is_account_takeover")

@@ -64,6 +64,14 @@ def test_more_logins_go_to_more_tasks(spark, monkeypatch):
     assert tasks.agg(F.max("count")).first()[0] <= 150
 
 
+def test_traits_with_too_many_values_to_broadcast_have_the_same_risk(spark, monkeypatch):
+    rows = [attempt(i, at(minutes=i), country=[None, "", "US", "NO"][i % 4], user=i % 7, asn=i % 50) for i in range(200)]
+    traits = history.login_traits(staging.clean_logins(table(spark, rows)))
+    broadcast = rows_of(history.risk_scores(traits))
+    monkeypatch.setattr(history, "fits_broadcast", lambda shares: shares.count() <= 3)
+    assert rows_of(history.risk_scores(traits)) == broadcast and len(broadcast) == 200
+
+
 def test_thresholds_without_logins_are_filled(spark):
     scores = spark.createDataFrame([(-1.5, False), (2.0, True), (2.5, False)], "risk double, is_account_takeover boolean")
     got = [tuple(r) for r in history.threshold_tradeoff(scores).collect()]
