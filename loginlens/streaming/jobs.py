@@ -213,8 +213,13 @@ def start_success_after_failures(spark, logins_path, output, checkpoint, trigger
     Either login may arrive first; the pair is written when the second one
     does, and once however often they are delivered.  A login is kept until the
     watermark (latest time seen minus ``lateness``) has passed all that it can
-    pair with, so the state stays bounded.
+    pair with, so the state stays bounded.  Logins meet by account and by spans
+    of time as long as ``within``, so that a login is not compared with all of a
+    busy account: a failed one waits in every span that it can pair with.
     """
+    def span(time: str) -> str:
+        return f"unix_micros({time}) div unix_micros(timestamp_micros(0) + INTERVAL {within})"
+
     def side(successful: bool, prefix: str) -> DataFrame:
         logins = login_stream(spark, logins_path, max_files_per_trigger)
         rows = logins.where(F.col("login_successful") == successful).where("login_ts is not null").select(
@@ -224,8 +229,11 @@ def start_success_after_failures(spark, logins_path, output, checkpoint, trigger
         return rows.withWatermark(f"{prefix}event_ts", lateness).dropDuplicates(
             [f"{prefix}login_id", f"{prefix}event_ts"])
 
-    pairs = side(True, "").join(side(False, "failed_"), F.expr(f"""
-        user_id = failed_user_id AND failed_event_ts < event_ts
+    successes = side(True, "").withColumn("span", F.expr(span("event_ts")))
+    failures = side(False, "failed_").withColumn("failed_span", F.explode(F.expr(
+        f"sequence({span('failed_event_ts')}, {span(f'(failed_event_ts + INTERVAL {within})')})")))
+    pairs = successes.join(failures, F.expr(f"""
+        user_id = failed_user_id AND span = failed_span AND failed_event_ts < event_ts
         AND failed_event_ts >= event_ts - INTERVAL {within}"""))
     return _start(pairs.select("login_id", "user_id", "login_ts", "ip_address", "failed_login_id", "failed_login_ts",
                                "failed_ip_address"), "append", checkpoint, trigger, path=output)

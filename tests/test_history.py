@@ -7,6 +7,7 @@ import ipaddress
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -189,6 +190,22 @@ def test_pairs_survive_a_restart_and_come_once(spark):
     assert got == [(2, 1), (2, 7)]
 
 
+def test_pairs_of_a_busy_account_meet_by_time(spark, capsys):
+    rng = random.Random(5)
+    rows = [attempt(i, at(minutes=rng.randrange(0, 900, 15)), ok=i % 3 > 0) for i in range(200)]
+    base = job_folder(spark, "test_busy_pairs")
+    inbox, out, checkpoint = (os.path.join(base, p) for p in ("inbox", "out", "checkpoint"))
+    table(spark, rows).write.parquet(inbox)
+    query = streams.start_success_after_failures(spark, inbox, out, checkpoint)
+    streams.run_to_end(query)
+    logins = table(spark, rows).collect()
+    assert sorted((r.login_id, r.failed_login_id) for r in spark.read.parquet(out).collect()) == sorted(
+        (a.login_id, b.login_id) for a in logins for b in logins if a.login_successful and not b.login_successful
+        and dt.timedelta() < a.login_ts - b.login_ts <= dt.timedelta(hours=1))
+    query.explain()
+    assert re.search(r"SymmetricHashJoin \[user_id#\d+L?, span#", capsys.readouterr().out)
+
+
 def test_campaigns_follow_accounts_and_addresses(spark):
     rows = [attempt(9, at(), taken=True, user=1, ip="A"), attempt(3, at(days=7), taken=True, user=1, ip="b"),
             attempt(5, at(days=14), taken=True, user=2, ip=" B "), attempt(5, at(days=14), taken=True, user=2, ip=" B "),
