@@ -23,6 +23,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,18 +88,19 @@ class PieceCodec:
 
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.ids: dict[str, int] = {}
-        self.bytes_of: list[bytes] = []
+        bytes_of: list[bytes] = []
         self.byte_ids = [0] * 256
         for i in range(self.model.get_piece_size()):
             piece = self.model.id_to_piece(i)
             if self.model.is_byte(i):
                 self.byte_ids[int(piece[3:5], 16)] = i
-                self.bytes_of.append(bytes([int(piece[3:5], 16)]))
+                bytes_of.append(bytes([int(piece[3:5], 16)]))
             elif self.model.is_control(i) or self.model.is_unknown(i):
-                self.bytes_of.append(b"")
+                bytes_of.append(b"")
             else:
                 self.ids[piece] = i
-                self.bytes_of.append(piece.replace(SPACE, " ").encode())
+                bytes_of.append(piece.replace(SPACE, " ").encode())
+        self.bytes_of = pa.array(bytes_of, pa.binary())
         self.text_of = {i: p for p, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
         self.size_of = {i: len(p) for p, i in self.ids.items()}
@@ -226,8 +228,25 @@ class PieceCodec:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids."""
-        text = b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text[1:] if text.startswith(" ") else text
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
+
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of sequences of ids; null stays null.
+
+        The bytes of all ids, taken in one go, follow one another as the texts do.
+        """
+        taken = self.bytes_of.take(ids.flatten())
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        starts = np.frombuffer(taken.buffers()[1], np.int32)[np.cumsum([0, *lengths])] if len(taken) else np.zeros(
+            len(ids) + 1, np.int32)
+        data = taken.buffers()[2] or pa.py_buffer(b"")
+        texts = pa.StringArray.from_buffers(len(ids), pa.py_buffer(starts), data)
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:  # bytes that are no UTF-8
+            texts = pa.array([t.decode("utf-8", "replace") for t in texts.cast(pa.binary()).to_pylist()], pa.string())
+        texts = pc.replace_substring_regex(texts, "^ ", "", max_replacements=1)
+        return pc.if_else(ids.is_valid(), texts, None)
 
 
 _codecs: dict[int, PieceCodec] = {}
@@ -281,8 +300,7 @@ def decode_documents(encoded: DataFrame, model: bytes, doc_column: str = "doc_id
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = [codec.decode(i.values.to_numpy()) if i.is_valid else None for i in part.column("ids")]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                yield pa.RecordBatch.from_arrays([*part.columns, codec.decode_all(part.column("ids"))],
                                                  ["doc", "ids", "text"])
 
     return map_batches(encoded.select(F.col(doc_column).alias("doc"), "ids"), run, schema

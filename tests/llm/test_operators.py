@@ -117,6 +117,15 @@ def test_pieces_equal_the_library_and_decode_exactly(documents, texts):
     assert all(rows[i].text == (t or "") for i, t in enumerate(texts))
 
 
+def test_pieces_of_many_texts_decode_as_one_by_one():
+    codec = pieces.PieceCodec(pieces.read_model())
+    broken = [codec.byte_ids[0xE9], codec.ids["a"]]  # made up for the test: a byte that begins no character
+    ids = [[], None, codec.encode(" é  x").tolist(), broken, [0], [1, codec.ids[pieces.SPACE + "a"]]]
+    got = codec.decode_all(pa.array([[5], *ids], pa.list_(pa.int32())).slice(1)).to_pylist()
+    assert got == ["", None, " é  x", "\ufffda", "", "a"]
+    assert codec.decode_all(pa.array([None, []], pa.list_(pa.int32()))).to_pylist() == [None, ""]
+
+
 def test_token_files_give_every_token(documents, texts, nothing):
     definition = token_files.read_tokenizer()
     files = token_files.write_token_files(documents, definition, file_tokens=500)
