@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import struct
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -34,9 +34,10 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 FILE_TOKENS = 4_000_000
 RANK_BITS = 512
+SLICE_BYTES = 1 << 23
 
 _MAGIC = b"DACT"
-_WORD_END = b"\xff"
+_WORD_END = b"\0"
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 
 
@@ -135,16 +136,16 @@ def byte_letters() -> dict[int, str]:
 
 
 class WordEncoder:
-    """A ``tokenizers`` encoder that keeps the ids of words it has seen.
+    """A ``tokenizers`` encoder that merges every distinct word of many texts once.
 
     For vocabularies whose pre-tokenizer never joins words across white space
     and which lower the case.  Plain words are merged by ``tiktoken``, which is
-    faster.  It merges by the tokens' ids, so these must rise in the order of
-    the definition's merges.  The end of a word is written as the byte FF,
-    which no text holds.
+    faster, all in one call.  It merges by the tokens' ids, so these must rise
+    in the order of the definition's merges.  The end of a word is written as a
+    zero byte, which no plain word holds.
     """
 
-    _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)\Z")
+    _PLAIN = r"^([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)$"
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -163,22 +164,42 @@ class WordEncoder:
         for token, i in model["vocab"].items():
             if token not in special:
                 body = token.removesuffix(suffix)
-                ranks[bytes(map(byte_of.__getitem__, body)) + (b"" if body == token else _WORD_END)] = i
-        self.encoding = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
-        self.merge = self.encoding._core_bpe.encode_single_piece
-        self.words = Segments(self._encode_word)
-
-    def _encode_word(self, word: str) -> list[int]:
-        plain = self._PLAIN.match(word)
-        if not plain:
-            return self.tokenizer.encode(word, add_special_tokens=False).ids if word else []
-        letters, marks = plain.groups()
-        ids = self.merge(letters.lower().encode() + _WORD_END)
-        return ids + self.merge(marks.encode() + _WORD_END) if marks else ids
+                data = bytes(map(byte_of.__getitem__, body))
+                if len(data) == 1 or 0 not in data:
+                    ranks[data + (b"" if body == token else _WORD_END)] = i
+        self.encoding = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.ends_word = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends_word[[i for data, i in ranks.items() if data.endswith(_WORD_END)]] = True
+        self.other_words = Segments(lambda w: self.tokenizer.encode(w, add_special_tokens=False).ids if w else [])
+
+    def _merge_plain(self, plain: pa.Array) -> pa.Array:
+        """The ids of plain words: those of the letters, then those of the marks."""
+        end = _WORD_END.decode()
+        marked = pc.replace_substring_regex(pc.utf8_lower(plain), self._PLAIN, rf"\1{end}\2{end}")
+        ids = self.encoding.encode_to_numpy(words.text_bytes(marked)[0].tobytes().decode(), disallowed_special=())
+        parts = 2 - pc.ends_with(marked, 2 * end).to_numpy(zero_copy_only=False)
+        ends = np.flatnonzero(self.ends_word[ids])[np.cumsum(parts) - 1] + 1
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(plain), [
+            None, pa.py_buffer(4 * np.concatenate([[0], ends])), pa.py_buffer(ids.astype("<u4"))])
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of every text as 32-bit little-endian integers; a null text has none."""
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        found = split.flatten().dictionary_encode()
+        plain = pc.match_substring_regex(found.dictionary, self._PLAIN)
+        others = found.dictionary.filter(pc.invert(plain)).to_pylist()
+        ids = pa.array([self.other_words[w] for w in others], pa.large_binary())
+        if len(others) < len(plain):
+            ids = pa.concat_arrays([ids, self._merge_plain(found.dictionary.filter(plain))])
+        place = np.argsort(np.argsort(plain.to_numpy(zero_copy_only=False), kind="stable"))
+        ids = ids.take(pa.array(place[found.indices.to_numpy()]))
+        data = (ids.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+        cuts = np.frombuffer(ids.buffers()[1], np.int64)[split.offsets.to_numpy()].tolist()
+        return [data[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
     def encode(self, text: str | None) -> bytes:
-        """The ids of a text as 32-bit little-endian integers."""
-        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+        """The ids of one text."""
+        return self.encode_all(pa.array([text], pa.string()))[0]
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -236,8 +257,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str | None =
                 "n_tokens": pa.array([tokens], pa.int64()), "first": pa.array([first], pa.int64())})
 
         for batch in batches:
-            for part in words.slices(batch):
-                codes = [encoder.encode(t) + end for t in part.column("text").to_pylist()]
+            for part in words.slices(batch, max_bytes=SLICE_BYTES):
+                codes = [ids + end for ids in encoder.encode_all(part.column("text"))]
                 docs.append(part.column("doc"))
                 found += codes
                 tokens += sum(map(len, codes)) // 4

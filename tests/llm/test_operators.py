@@ -147,6 +147,19 @@ def test_token_files_give_every_token(documents, texts, nothing):
     assert token_files.read_token_files(token_files.write_token_files(nothing, definition), "bigint").count() == 0
 
 
+def test_many_texts_are_encoded_together():
+    encoder = token_files.WordEncoder(token_files.read_tokenizer())
+    texts = ["not part of the slice", "The end. the END... l'été", None, "", "été? 12 été?\n\nthe", "x\0y", "日本 Ünï|| the"]
+    merged = []
+    merge_plain = encoder._merge_plain
+    encoder._merge_plain = lambda plain: merged.extend(plain.to_pylist()) or merge_plain(plain)
+    found = encoder.encode_all(pa.array(texts).slice(1))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+        encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts[1:]]
+    assert sorted(merged) == sorted({"The", "end.", "the", "END...", "été?", "Ünï||"})
+    assert encoder.encode_all(pa.array([], pa.string())) == []
+
+
 def test_texts_of_fewer_words_than_a_window():
     for n_words in range(5):
         hashes, before = words.ngram_hashes(*words.word_hashes(pa.array(["a " * n_words])), 5)
