@@ -17,7 +17,6 @@ on its own.  Vocabularies are read from a model file; nothing is trained.
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Callable
 
@@ -33,10 +32,10 @@ from loginlens.llm.workers import map_batches
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK_CHARS = 1024
 CACHED_SEGMENTS = 400_000
+BEGINNING = 4
+KEPT_BEGINNINGS = 200_000
 SPACE = "▁"
 
-_SEGMENT = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-
 
 class Segments(dict):
     """Encoded segments as 32-bit little-endian ids.
@@ -62,22 +61,25 @@ class Segments(dict):
 
 
 class Beginnings(dict):
-    """Lengths of the pieces that can begin with three given characters, longest first."""
+    """The pieces that can begin with ``BEGINNING`` given characters, or with fewer at a text's end, longest first.
+
+    Each is its length and its id, or None for lengths that only the characters after these decide.
+    """
 
     def __init__(self, ids: dict[str, int]):
         super().__init__()
-        self.ids = ids
+        self.sized = {piece: (len(piece), i) for piece, i in ids.items()}
         self.longer: dict[str, set[int]] = {}
         for piece in ids:
-            if len(piece) > 2:
-                self.longer.setdefault(piece[:3], set()).add(len(piece))
+            if len(piece) > BEGINNING:
+                self.longer.setdefault(piece[:BEGINNING], set()).add(len(piece))
 
-    def __missing__(self, beginning: str) -> tuple[int, ...]:
-        sizes = sorted(self.longer.get(beginning, ()), reverse=True)
-        sizes += [n for n in (2, 1) if len(beginning) >= n and beginning[:n] in self.ids]
-        if len(self) < 1_000_000:
-            self[beginning] = tuple(sizes)
-        return tuple(sizes)
+    def __missing__(self, beginning: str) -> tuple[tuple[int, int | None], ...]:
+        found = [(n, None) for n in sorted(self.longer.get(beginning, ()), reverse=True)]
+        found += [self.sized[beginning[:n]] for n in range(len(beginning), 0, -1) if beginning[:n] in self.sized]
+        if len(self) < KEPT_BEGINNINGS:
+            self[beginning] = tuple(found)
+        return tuple(found)
 
 
 class PieceCodec:
@@ -140,20 +142,25 @@ class PieceCodec:
         # There is one feasible path; long pieces first, it is found almost without turning back.
         ids, beginnings, pairs, size_of = self.ids, self.by_beginning, self.pairs, self.size_of
         path, dead, at, before, end = [], set(), 0, -1, len(text)
-        options = [iter(beginnings[text[:3]])] if text else []
+        options = [iter(beginnings[text[:BEGINNING]])] if text else []
         while at < end:
-            for size in options[-1]:
+            for size, piece in options[-1]:
                 stop = at + size
-                piece = ids.get(text[at:stop])
-                if piece is None or stop > end or (at, piece) in dead:
+                if piece is None:
+                    piece = ids.get(text[at:stop])
+                    if piece is None or stop > end:
+                        continue
+                if dead and (at, piece) in dead:
                     continue
-                if before < 0 or (pairs[before, piece] if (before, piece) in pairs
-                                  else self.compatible(before, piece)):
-                    path.append(piece)
-                    at, before = stop, piece
-                    if at < end:
-                        options.append(iter(beginnings[text[at:at + 3]]))
-                    break
+                if before >= 0:
+                    fits = pairs.get((before, piece))
+                    if not (self.compatible(before, piece) if fits is None else fits):
+                        continue
+                path.append(piece)
+                at, before = stop, piece
+                if at < end:
+                    options.append(iter(beginnings[text[at:at + BEGINNING]]))
+                break
             else:
                 options.pop()
                 before = path.pop()
@@ -221,10 +228,26 @@ class PieceCodec:
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text, as the model's own library gives them."""
-        if not text:
-            return np.zeros(0, "<i4")
-        marked = SPACE + text.replace(" ", SPACE)
-        return np.frombuffer(b"".join(map(self.segments.__getitem__, _SEGMENT.findall(marked))), "<i4")
+        return self.encode_all(pa.array([text], pa.string())).flatten().to_numpy()
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of every text; each distinct segment of them is looked up once."""
+        texts = pc.replace_substring(texts.fill_null(""), SPACE, " ")
+        marked = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+        data, rows = words.text_bytes(marked)
+        space, line = data == 0x20, data == 0x0A
+        first = space | line
+        first[1:] &= ~space[:-1] | line[1:]
+        first[1:] |= line[:-1]
+        first[rows[:-1][rows[:-1] < len(data)]] = True
+        cuts = np.flatnonzero(first)
+        segments = pa.LargeStringArray.from_buffers(
+            len(cuts), pa.py_buffer(np.append(cuts, len(data))), pa.py_buffer(data)).dictionary_encode()
+        distinct = pc.replace_substring(segments.dictionary, " ", SPACE).to_pylist()
+        ids = pa.array(map(self.segments.__getitem__, distinct), pa.large_binary()).take(segments.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(cuts, rows)] // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                        pa.array(np.frombuffer(ids.buffers()[2] or b"", "<i4")))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids."""
@@ -277,10 +300,8 @@ def encode_documents(documents: DataFrame, model: bytes, doc_column: str = "doc_
         codec = _codec(shared.value)
         for batch in batches:
             for part in words.slices(batch):
-                found = [codec.encode(t) for t in part.column("text").to_pylist()]
-                offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
-                yield pa.RecordBatch.from_arrays([part.column("doc"), ids], ["doc", "ids"])
+                yield pa.RecordBatch.from_arrays([part.column("doc"), codec.encode_all(part.column("text"))],
+                                                 ["doc", "ids"])
 
     source = documents.select(F.col(doc_column).alias("doc"), F.col(text_column).alias("text"))
     return map_batches(source, run, f"doc {id_type}, ids array<int>").withColumnRenamed("doc", doc_column)

@@ -126,6 +126,17 @@ def test_pieces_of_many_texts_decode_as_one_by_one():
     assert codec.decode_all(pa.array([None, []], pa.list_(pa.int32()))).to_pylist() == [None, ""]
 
 
+def test_piece_ids_of_many_texts_are_found_together():
+    codec = pieces.PieceCodec(pieces.read_model())
+    texts = ["not part of the slice", " the  end\n\n of the line ", None, "", " ", "\n", "the▁end of", "中 é\0 the\n"]
+    found = codec.encode_all(pa.array(texts).slice(1))
+    assert found.to_pylist() == [codec.model.encode(t or "") for t in texts[1:]]
+    assert codec.encode_all(pa.array([], pa.string())).to_pylist() == []
+    beginning = codec.by_beginning["tion"]
+    assert [size for size, _ in beginning] == sorted({n for n, _ in beginning}, reverse=True)
+    assert {i for _, i in beginning if i is not None} == {codec.ids[p] for p in ("t", "ti", "tio", "tion") if p in codec.ids}
+
+
 def test_token_files_give_every_token(documents, texts, nothing):
     definition = token_files.read_tokenizer()
     files = token_files.write_token_files(documents, definition, file_tokens=500)
