@@ -1,33 +1,40 @@
 """The main text of web pages, without the boilerplate that a site repeats.
 
-The markup decides what it can: text in menus, footers, sidebars and the like
-goes, and on a page with an ``article`` or ``main`` element only that
-element's text stays.  Where the markup leaves a doubt, as on pages without such
-an element or in a block of the class ``post-share``, the text is compared with
-the other pages of its host by a suffix array that is spread over the cluster:
-every token begins a suffix of its page, suffixes that begin with the same tokens
-are brought together, and a beginning that many pages share is boilerplate.
-What such runs cover goes, and the unique runs stay.
+The text of all pages of a host goes into suffix arrays, in which runs of words
+that many pages share are neighbours.  Such runs are boilerplate and go; the
+unique runs stay.  The markup then checks this: text in menus, footers,
+sidebars and the like goes though it may be unique, and on a page with an
+``article`` or ``main`` element only that element's text stays, with the
+passages that it shares with other articles.  So the shared runs decide where
+the markup leaves a doubt, as on pages without such an element or in a block of
+the class ``post-share``.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Callable
+from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loginlens.llm import words
-from loginlens.llm.workers import map_batches
+from loginlens.llm import suffixes, words
+from loginlens.llm.workers import map_batches, runs
 from loginlens.session import job_folder
 
 # Boilerplate is a run of so many tokens on so many different pages of a host, and on this share of them.
-SHARED_TOKENS = 8
+SHARED_TOKENS = suffixes.RUN_WORDS
 SHARED_PAGES = 3
 SHARED_PART = 0.05
+# A host with more HTML than this has several suffix arrays, each of about so much HTML.
+ARRAY_BYTES = 8 << 20
+# Up to so many shared runs of all hosts are sent to every task.
+BROADCAST_RUNS = 4_000_000
 
 _TAG = re.compile(r"<(?:!--.*?(?:--!?>|\Z)|[!?][^>]*+(?:>|\Z)|"
                   r"(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+[^>]*+)(?:>|\Z))", re.S)
@@ -148,38 +155,61 @@ def page_blocks(page: str | None) -> tuple[list[str], list[bool]]:
     return [b for b, _ in blocks], [doubt for _, doubt in blocks]
 
 
-def _parse(batches):
-    """The blocks of every page, which of them are in doubt, and the text of those."""
-    for batch in batches:
-        for part in words.slices(batch):
-            found = [page_blocks(t) for t in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("page"), part.column("url"), part.column("host"),
-                 pa.array(["\n\n".join(blocks) for blocks, _ in found], pa.string()),
-                 pa.array([doubts if any(doubts) else None for _, doubts in found], pa.list_(pa.bool_())),
-                 pa.array([" ".join(b for b, d in zip(*f) if d) or None for f in found], pa.string())],
-                ["page", "url", "host", "text", "doubts", "doubtful"])
+def _texts(pages: pa.Array) -> tuple[list[tuple[list[str], list[bool]]], list[pa.Array]]:
+    """The blocks of every page, and the page's text that is in no doubt and that is in doubt."""
+    found = [page_blocks(t) for t in pages.to_pylist()]
+    return found, [pa.array([" ".join(b for b, d in zip(*f) if d == doubt) for f in found], pa.string())
+                   for doubt in (False, True)]
 
 
-def _suffixes(batches):
-    """For every token with enough others after it: its place, and a hash of the tokens that begin there.
+def _word_rows(batches):
+    """The word ids of every page's text, once for each text that a task meets on a host.
 
-    A shorter text is one run.  ``first`` is 1 where the page has not begun a suffix with these tokens before, else 0.
+    Text in doubt has rows of its own, as it is compared with other such text.
+    ``page`` is a hash of the page's whole text.
     """
+    seen = set()
     for batch in batches:
-        for part in words.slices(batch, max_bytes=1 << 18):
-            begin, offsets = words.ngram_hashes(*words.word_hashes(part.column("text")), SHARED_TOKENS)
-            sizes = np.diff(offsets)
-            rows = np.repeat(np.arange(part.num_rows), sizes)
-            first = np.zeros(len(begin), np.int32)
-            order = np.lexsort((begin, rows))
-            new = (np.diff(begin[order], prepend=0) != 0) | (np.diff(rows[order], prepend=-1) != 0)
-            first[order[new]] = 1
-            yield pa.RecordBatch.from_arrays(
-                [part.column("row").take(pa.array(rows)), part.column("host").take(pa.array(rows)),
-                 pa.array(begin.view(np.int64)), pa.array((np.arange(len(begin)) - offsets[rows]).astype(np.int32)),
-                 pa.array(first)],
-                ["row", "host", "begin", "place", "first"])
+        for part in words.slices(batch):
+            found, texts = _texts(part.column("text"))
+            hosts = part.column("host").to_pylist()
+            pages = [int.from_bytes(blake2b("\n\n".join(f[0]).encode(), digest_size=8).digest(), "little", signed=True)
+                     for f in found]
+            new = []
+            for host, page, (_, doubts) in zip(hosts, pages, found):
+                key = hash((host, page, *doubts))
+                new.append(key not in seen)
+                seen.add(key)
+            for doubt, column in enumerate(texts):
+                ids, offsets = suffixes.word_ids(column)
+                ids = pa.Array.from_buffers(pa.binary(), len(column), [
+                    None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids)])
+                rows = np.flatnonzero(np.array(new) & (np.diff(offsets) > suffixes.GAP))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("host"), pa.array(np.full(len(column), doubt, np.int32)), part.column("arrays"),
+                     pa.array(pages, pa.int64()), ids], ["host", "doubt", "arrays", "page", "ids"]).take(pa.array(rows))
+
+
+def _runs_of_arrays(batches, report_rare=False):
+    """The runs that pages of one suffix array share, with the number of those pages; a null run has that of all pages.
+
+    Where a host has several arrays, each leaves out what less than a hundredth
+    of its pages share, unless rare runs are asked for.  ``missed`` is the
+    largest number of pages that a run can have here without being reported.
+    """
+    for group in runs(batches, 4):
+        ids, offsets = words.text_bytes(group.column("ids"))
+        ids, offsets = ids.view(np.uint32), offsets // 4
+        distinct, pages = np.unique(group.column("page").to_numpy(), return_inverse=True)
+        host, doubt, arrays = (group.column(c)[0].as_py() for c in ("host", "doubt", "arrays"))
+        least = SHARED_PAGES if arrays == 1 else 1 if report_rare else -(-len(distinct) // 100)
+        places, counts = suffixes.shared_runs(ids, offsets, pages, least)
+        found = suffixes.run_hashes(ids, places, host ^ doubt)
+        size = len(found) + 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(size, host)), pa.array(np.full(size, doubt, np.int32)),
+             pa.array([None, *found.tolist()], pa.int64()), pa.array([len(distinct), *counts.tolist()], pa.int64()),
+             pa.array(np.full(size, least - 1))], ["host", "doubt", "run", "pages", "missed"])
 
 
 def without_places(text: str, doubts: list[bool], places: list[int] | None) -> str:
@@ -198,11 +228,32 @@ def without_places(text: str, doubts: list[bool], places: list[int] | None) -> s
     return "\n\n".join(kept)
 
 
-def _remove_shared(batches):
+def _without_shared(batches):
+    """Every page's text without the shared runs, but with those that the markup knows to be the article's."""
     for batch in batches:
-        texts = map(without_places, *(batch.column(c).to_pylist() for c in ("text", "doubts", "places")))
-        yield pa.RecordBatch.from_arrays([batch.column("page"), batch.column("url"), pa.array(texts, pa.string())],
-                                         ["page", "url", "text"])
+        for part in words.slices(batch):
+            found, texts = _texts(part.column("text"))
+            hosts, one_each = np.unique(part.column("host").to_numpy(), return_index=True)
+            shared = np.sort(part.column("runs").take(pa.array(one_each)).flatten().to_numpy())
+            covered = []
+            for doubt, column in enumerate(texts):
+                ids, offsets = suffixes.word_ids(column)
+                starts = suffixes.run_starts(ids, offsets)
+                salt = part.column("host").to_numpy()[np.searchsorted(offsets, starts, "right") - 1] ^ doubt
+                covered.append((starts[_among(suffixes.run_hashes(ids, starts, salt), shared)], ids, offsets))
+            places, _, offsets = covered[1]
+            cuts = np.searchsorted(places, offsets)
+            result = [without_places("\n\n".join(blocks), doubts, (places[a:b] - start).tolist())
+                      for (blocks, doubts), a, b, start in zip(found, cuts, cuts[1:], offsets)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("page"), part.column("url"), pa.array(result, pa.string()),
+                 pa.array(suffixes.words_in_runs(*covered[0]))], ["page", "url", "text", "n_shared_words"])
+
+
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
 def _host(url: Column) -> Column:
@@ -213,43 +264,64 @@ def extract_text(pages: DataFrame, page_column: str = "page_id", url_column: str
                  html_column: str = "html") -> DataFrame:
     """The main text of every page row.
 
-    Returns the id, the URL, ``text``, its blocks joined by an empty line, and
-    ``n_chars``.  A null or empty page has an empty text.  Repeated rows and
-    copies of a page have the same text, and only one of them counts as a page
-    of its host.  Pages without a URL have one host.  The parsed pages are
-    written to the shared checkpoint folder, so that each is parsed once.
+    Returns the id, the URL, ``text``, its blocks joined by an empty line,
+    ``n_chars``, and ``n_shared_words``, the number of the text's words in runs
+    that many pages of the host have in their articles.  A null or empty page
+    has an empty text.  Repeated rows and copies of a page have the same text,
+    and only one of them counts as a page of its host.  Pages without a URL have
+    one host.
     """
-    spark = pages.sparkSession
     source = pages.select(F.col(page_column).alias("page"), F.col(url_column).alias("url"),
                           F.xxhash64(_host(F.col(url_column))).alias("host"), F.col(html_column).alias("text"))
-    page_type = source.schema["page"].dataType.simpleString()
-    url_type = source.schema["url"].dataType.simpleString()
-    path = job_folder(spark, "main_text")
-    map_batches(source, _parse, f"page {page_type}, url {url_type}, host bigint, text string, "
-                "doubts array<boolean>, doubtful string").write.parquet(path)
-    parsed = spark.read.parquet(path)
-    columns = "page", "url", "text"
-    result = parsed.where("doubtful is null").select(*columns)
-    other = parsed.where("doubtful is not null")
-    if not other.isEmpty():
-        result = result.unionByName(_without_boilerplate(other, f"page {page_type}, url {url_type}, text string"))
-    return result.select(F.col("page").alias(page_column), F.col("url").alias(url_column), "text",
-                         F.length("text").cast("bigint").alias("n_chars"))
-
-
-def _without_boilerplate(pages: DataFrame, schema: str) -> DataFrame:
-    """Pages without the doubtful runs that enough other pages of their host share.
-
-    The suffixes of a host's pages are shuffled by the tokens they begin with,
-    not by host, so that a host of any size is spread over all tasks.
+    types = {c: source.schema[c].dataType.simpleString() for c in ("page", "url")}
+    shared = _shared_runs(source)
+    n_runs = shared.agg(F.sum(F.size("runs"))).first()[0] or 0
+    if n_runs <= BROADCAST_RUNS:
+        shared = F.broadcast(shared)
+    return map_batches(source.join(shared, "host", "left"), _without_shared,
+                       f"page {types['page']}, url {types['url']}, text string, n_shared_words bigint").select(
+        F.col("page").alias(page_column), F.col("url").alias(url_column), "text",
+        F.length("text").cast("bigint").alias("n_chars"), "n_shared_words")
+
+
+def _shared_runs(pages: DataFrame) -> DataFrame:
+    """Hashes of the runs that enough pages of a host share, one row for each host that has any.
+
+    The pages of a large host are dealt to several suffix arrays by a hash of
+    their text, so that a host of any size is spread over all tasks.  Where runs
+    that some arrays left out could matter, the host's arrays report every run.
+    The runs are written to the shared checkpoint folder, so that they are found once.
     """
-    pages = pages.withColumn("row", F.xxhash64("host", "text"))
-    distinct = pages.select("row", "host", F.col("doubtful").alias("text")).dropDuplicates(["row"])
-    suffixes = map_batches(distinct, _suffixes, "row bigint, host bigint, begin bigint, place int, first int")
-    least = distinct.groupBy("host").agg(
-        F.greatest(F.lit(SHARED_PAGES), F.ceil(F.count("*") * SHARED_PART)).alias("least"))
-    shared = (suffixes.groupBy("host", "begin").agg(F.sum("first").alias("pages")).where(F.col("pages") >= SHARED_PAGES)
-              .join(least, "host").where("pages >= least").select("host", "begin"))
-    places = suffixes.join(shared, ["host", "begin"]).groupBy("row").agg(F.collect_list("place").alias("places"))
-    return map_batches(pages.join(places, "row", "left").select("page", "url", "text", "doubts", "places"),
-                       _remove_shared, schema)
+    spark = pages.sparkSession
+    large = (pages.groupBy("host").agg(F.ceil(F.sum(F.octet_length("text")) / ARRAY_BYTES).cast("int").alias("arrays"))
+             .where("arrays > 1"))
+    sized = pages.join(F.broadcast(large), "host", "left").select(
+        "host", F.coalesce("arrays", F.lit(1)).alias("arrays"), "text")
+    rows = map_batches(sized, _word_rows, "host bigint, doubt int, arrays int, page bigint, ids binary").select(
+        "host", "doubt", "arrays", F.pmod("page", "arrays").cast("int").alias("array"), "page", "ids")
+    path = job_folder(spark, "main_text")
+    _counted_runs(rows, _runs_of_arrays).write.parquet(f"{path}/counted")
+    counted = spark.read.parquet(f"{path}/counted")
+    unsure = counted.where("pages < least and pages + missed >= least").select("host", "doubt").distinct()
+    if not unsure.isEmpty():
+        again = _counted_runs(rows.join(F.broadcast(unsure), ["host", "doubt"]), partial(_runs_of_arrays, report_rare=True))
+        counted = counted.join(unsure, ["host", "doubt"], "left_anti").unionByName(again)
+    (counted.where("pages >= least").groupBy("host").agg(F.collect_list("run").alias("runs"))
+     .write.parquet(f"{path}/shared"))
+    return spark.read.parquet(f"{path}/shared")
+
+
+def _counted_runs(rows: DataFrame, function: Callable) -> DataFrame:
+    """On how many pages of a host each reported run is, on how many more it may be, and how many make it boilerplate."""
+    keys = "host", "doubt", "arrays", "array"
+    found = map_batches(rows.select(*keys, "page", "ids").repartition(*keys).sortWithinPartitions(*keys), function,
+                        "host bigint, doubt int, run bigint, pages bigint, missed bigint")
+    totals = found.groupBy("host", "doubt", "run").agg(F.sum("pages").alias("pages"), F.sum("missed").alias("missed"))
+    of_all = F.col("run").isNull()
+    return (totals.groupBy("host", "doubt").agg(
+        F.greatest(F.lit(SHARED_PAGES), F.ceil(F.max(F.when(of_all, F.col("pages"))) * SHARED_PART)).alias("least"),
+        F.max(F.when(of_all, F.col("missed"))).alias("all_missed"),
+        F.collect_list(F.when(~of_all, F.struct("run", "pages", "missed"))).alias("runs"))
+        .select("host", "doubt", "least", "all_missed", F.explode("runs").alias("found"))
+        .select("host", "doubt", "least", "found.run", "found.pages",
+                (F.col("all_missed") - F.col("found.missed")).alias("missed")))

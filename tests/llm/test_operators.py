@@ -7,13 +7,14 @@ import random
 import re
 import textwrap
 from collections import Counter
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from loginlens.llm import (
-    contamination, cross_entropy, licences, main_text, pieces, pii, quality, quality_rules, similarity,
+    contamination, cross_entropy, licences, main_text, pieces, pii, quality, quality_rules, similarity, suffixes,
     token_files, words,
 )
 from loginlens.operators import enrich
@@ -243,6 +244,52 @@ def test_shared_runs_equal_brute_force(spark):
     assert main_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_runs_that_articles_share_stay_and_are_counted(spark):
+    passage = prose(7, 12)
+    rows = [(i, "http://h.example.com/", f"<nav>menu</nav><article><p>{prose(i, 9)}</p><p>{passage if i < 4 else prose(60, 12)}</p></article>")
+            for i in range(5)]
+    pages = spark.createDataFrame([*rows, rows[4], rows[4], (9, None, None)], "page_id int, url string, html string")
+    got = {r.page_id: (r.text, r.n_shared_words) for r in main_text.extract_text(pages).collect()}
+    assert got == {i: (f"{prose(i, 9)}\n\n{passage}", 12) for i in range(4)} | {
+        4: (f"{prose(4, 9)}\n\n{prose(60, 12)}", 0), 9: ("", 0)}
+
+
+def test_a_host_with_several_suffix_arrays_has_the_same_shared_runs(spark, monkeypatch):
+    rng = random.Random(5)
+    parts = [prose(300 + i, 10) for i in range(30)]
+    pages = spark.createDataFrame(
+        [(i, f"http://{'ab'[i % 9 == 0]}.example.com/{i}", f"<{tag}><p>{prose(400 + i, 9)}</p><p>{rng.choice(parts)}</p></{tag}>")
+         for i in range(90) for tag in [rng.choice(["div", "article"])]], "page_id int, url string, html string")
+    whole = sorted(main_text.extract_text(pages).collect())
+    assert 0 < sum(r.n_shared_words > 0 for r in whole) < 90
+    monkeypatch.setattr(main_text, "ARRAY_BYTES", 2000)
+    monkeypatch.setattr(main_text, "BROADCAST_RUNS", 0)
+    assert sorted(main_text.extract_text(pages).collect()) == whole
+
+
+def test_runs_that_a_suffix_array_leaves_out_count_where_they_decide(spark, monkeypatch):
+    # Pages are dealt by a hash of their text: 24 with the passage to one array, a single one to the other.
+    passage, rows, wanted = prose(500, 10), [], {0: 24, 1: 1}
+    for i in range(500):
+        text = f"{i} {prose(1000 + i, 9)}"
+        array = int.from_bytes(blake2b(f"{text} {passage}".encode(), digest_size=8).digest(), "little") % 2
+        if wanted[array]:
+            wanted[array] -= 1
+            text += " " + passage
+        rows.append((i, "http://h.example.com/", f"<article>{text}</article>"))
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    monkeypatch.setattr(main_text, "ARRAY_BYTES", sum(len(r[2]) for r in rows) * 2 // 3)
+    assert Counter(r.n_shared_words for r in main_text.extract_text(pages).collect()) == {10: 25, 0: 475}
+
+
+def test_suffix_array_equals_sorted_suffixes():
+    rng = random.Random(3)
+    for n in (0, 1, 2, 50, 400):
+        for letters in (1, 2, 30):
+            ids = [rng.randrange(letters) for _ in range(n)]
+            assert suffixes.suffix_array(np.array(ids, np.uint32)).tolist() == sorted(range(n), key=lambda i: ids[i:])
+
+
 def test_quality_rules_count_as_plain_python_does(spark, documents, nothing, texts):
     lines = "a b c\nd e\na b c\n \n a b c\n#%x"
     df = documents.union(spark.createDataFrame([(50, lines, "", "", 0, ""), (51, "w " * 200, "", "", 0, "")], SCHEMA))
