failure_rate_anomalies: look up earlier weeks for busy hours only

Symptom: The query spilled to disk and shuffled several times its input, because every network's every hour was copied to the eight weeks after it and sorted into lists.
Evidence: Over 17 million logins (0.8 GB, 6 cores, 3 GB heap) tasks spilled 19.6 GB of memory, 4.3 GB on disk, and wrote 2154 MB of shuffle; 15.9 GB of the spill was in the two stages that handled the copies, the rest in dropping repeated logins.
Fix: Count the hours once, let only hours with enough failed logins join the same hour of the weeks before, and drop repeated logins in more tasks the more logins there are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 828 -> 262 s, shuffle 1.90 -> 0.50 GB, spill 1.37 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 33 -> 4 s, peak JVM execution memory of a task 302 -> 236 MB; at 6 GB of input CPU 2787 -> 819 s, shuffle 9.28 -> 3.19 GB, spill 7.60 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 84 -> 11 s, peak JVM execution memory of a task 570 -> 541 MB; with hot keys, at 1 GB of input CPU 734 -> 282 s, shuffle 1.66 -> 0.46 GB, spill 1.36 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 31 -> 6 s, peak JVM execution memory of a task 302 -> 236 MB.

@@ -37,10 +37,10 @@ def _day(at: Column) -> Column:
 
 # --- unusual logins -------------------------------------------------------------
 
-def _dealt(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Rows with each account's piece in one task, in so many tasks that none has to sort much more than ``TASK_LOGINS``."""
+def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Rows with those of equal ``keys`` in one task, in so many tasks that none has to hold much more than ``TASK_LOGINS``."""
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // 10_000 + 1)
-    return rows.repartition(max(tasks, -(-n_rows // TASK_LOGINS)), "user_id", "piece")
+    return rows.repartition(max(tasks, -(-n_rows // TASK_LOGINS)), *keys)
 
 
 def login_traits(logins: DataFrame, busy_logins: int = BUSY_LOGINS) -> DataFrame:
@@ -59,7 +59,7 @@ def login_traits(logins: DataFrame, busy_logins: int = BUSY_LOGINS) -> DataFrame
     # There can't be more busy accounts than logins divided by the bound.
     rows = rows.join(F.broadcast(busy), "user_id", "left").withColumn(
         "piece", F.when(F.col("busy"), _day(F.col("at")))).drop("busy")
-    return _dealt(rows, logins.count()).dropDuplicates(["user_id", "piece", "login_id"]).checkpoint()
+    return spread(rows, logins.count(), "user_id", "piece").dropDuplicates(["user_id", "piece", "login_id"]).checkpoint()
 
 
 def _values(*more: Column) -> Column:
@@ -104,8 +104,8 @@ def risk_scores(rows: DataFrame) -> DataFrame:
     total = rows.count()
 
     own = F.when(F.col("login_successful") & F.col("at").isNotNull(), 1).otherwise(0).cast("bigint")
-    walk = _dealt(rows.withColumn("weight", own).withColumn("sums", F.lit(None).cast("string")).unionByName(
-        _earlier_pieces(rows), allowMissingColumns=True), total)
+    walk = spread(rows.withColumn("weight", own).withColumn("sums", F.lit(None).cast("string")).unionByName(
+        _earlier_pieces(rows), allowMissingColumns=True), total, "user_id", "piece")
 
     def earlier(trait: str) -> Column:
         keys = [trait] if trait else []

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loginlens.functions import clean_text
 from loginlens.operators import model
+from loginlens.operators.account_history import spread
 from loginlens.operators.sketches import DEFAULT_LG_K, DEFAULT_MERGE_BUCKETS
 from loginlens.session import checkpoint_root
 
@@ -99,25 +100,32 @@ def failure_rate_anomalies(logins: DataFrame, weeks: int = 8, min_failed: int =
 
     The usual rate is the median of the same hour in the ``weeks`` weeks before,
     and 1.4826 times the median distance from it stands for its standard
-    deviation.  Each hour's rate is sent ahead to the weeks that it is a baseline
-    for, so hours meet in one aggregation of at most ``weeks`` + 1 rows each.
+    deviation.  Only hours with ``min_failed`` failed logins look up the hours
+    before them, so the many quiet hours stay where they were counted.
     """
-    failed = F.count_if(~F.col("login_successful"))
-    hours = (logins.where("login_ts is not null").select("login_id", "asn", "login_ts", "login_successful")
-             .dropDuplicates(["login_id"])
-             .groupBy("asn", F.date_trunc("hour", "login_ts").cast("timestamp_ntz").alias("hour"))
-             .agg(F.count("*").alias("logins"), failed.alias("failed_logins")))
-    ahead = hours.withColumn("failure_rate", F.col("failed_logins") / F.col("logins")).withColumn(
-        "week", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-    own = F.col("week") == 0
-    rates = ahead.groupBy("asn", (F.col("hour") + F.make_dt_interval(F.col("week") * 7)).alias("hour_start")).agg(
-        F.max(F.when(own, F.struct("logins", "failed_logins", "failure_rate"))).alias("now"),
-        F.collect_list(F.when(~own, F.col("failure_rate"))).alias("rates"))
-    rates = rates.where((F.col("now.failed_logins") >= min_failed) & (F.size("rates") >= min_weeks))
-    rates = rates.withColumn("usual_rate", _median(F.col("rates")))
+    rows = logins.where("login_ts is not null").select(
+        "login_id", "asn", F.date_trunc("hour", "login_ts").cast("timestamp_ntz").alias("hour"), "login_successful")
+    # Logins without a network are one of their own, in the join below too.
+    network = ("asn", "unknown")
+    # With the filter on the hour, both uses of the counts have the same plan, and Spark makes them once.
+    hours = (spread(rows, logins.count(), "login_id").dropDuplicates(["login_id"]).where("hour is not null")
+             .withColumn("unknown", F.col("asn").isNull()).fillna(0, "asn").groupBy(*network, "hour")
+             .agg(F.count("*").alias("logins"), F.count_if(~F.col("login_successful")).alias("failed_logins")))
+    earlier = hours.select(
+        *network, "hour", F.col("logins").alias("logins_then"), F.col("failed_logins").alias("failed_then"))
+    busy = hours.where(F.col("failed_logins") >= min_failed).withColumnRenamed("hour", "hour_start").withColumn(
+        "week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+    rates = (busy.withColumn("hour", F.col("hour_start") - F.make_dt_interval(F.col("week") * 7))
+             .join(earlier, [*network, "hour"]).groupBy(*network, "hour_start", "logins", "failed_logins")
+             .agg(F.collect_list(F.col("failed_then") / F.col("logins_then")).alias("rates"))
+             .where(F.size("rates") >= min_weeks))
+    rates = rates.withColumn("failure_rate", F.col("failed_logins") / F.col("logins")).withColumn(
+        "usual_rate", _median(F.col("rates")))
     rates = rates.withColumn("usual_deviation", _median(
         F.transform("rates", lambda rate: F.abs(rate - F.col("usual_rate")))))
-    return rates.select("asn", "hour_start", "now.*", "usual_rate", "usual_deviation").where(
+    return rates.select(
+        F.when(~F.col("unknown"), F.col("asn")).alias("asn"), "hour_start", "logins", "failed_logins", "failure_rate",
+        "usual_rate", "usual_deviation").where(
         F.col("failure_rate") > F.col("usual_rate") + deviations * 1.4826 * F.col("usual_deviation"))
 
 

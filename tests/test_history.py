@@ -137,6 +137,22 @@ def ranges_by_hand(addresses, share):
     return found
 
 
+def test_only_busy_hours_look_up_the_weeks_before(spark):
+    ids = iter(range(1000))
+    rows = [attempt(next(ids), at(weeks=week, minutes=i), ok=i > 0 or week % 2 > 0, asn=asn)
+            for asn in (1, None, 0) for week in range(5) for i in range(10)]
+    # The sixth week has too many failures, except in network 0; every login is delivered twice.
+    rows += [attempt(next(ids), at(weeks=5, minutes=i), ok=i >= (0 if asn == 0 else 6), asn=asn)
+             for asn in (1, None, 0) for i in range(10)]
+    hours = monitoring.failure_rate_anomalies(table(spark, 2 * rows + [attempt(2000, None, ok=False)]))
+    got = {r.asn: tuple(r)[1:] for r in hours.collect()}
+    week = (NOON + dt.timedelta(weeks=5), 10, 6, 0.6, 0.1, 0.0)
+    assert got == {1: week, None: week}
+    plan = hours._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # Quiet hours are gone before the weeks are multiplied, and both sides of the join read the same counts.
+    assert re.search(r"Generate explode.*?Filter [^\n]*>= 5\)", plan, re.S) and "ReusedExchange" in plan
+
+
 def test_address_ranges_equal_a_direct_count(spark):
     rng = random.Random(1)
     texts = ["10.%d.%d.%d" % (rng.choice([1, 1, 2, 3]), rng.choice([0, 0, 0, rng.randrange(99)]), rng.choice([7, rng.randrange(256)]))
