login_risk_scores: count histories in the shuffle that drops repeats

Symptom: The query shuffled more than twice what it reads.
Evidence: All logins were sent to their account's task twice: once to drop repeated deliveries, then again, from the checkpoint, to count each account's earlier logins. Over 17 million logins (0.8 GB) that was 918 and 855 of 1878 MB.
Fix: Count the histories in the tasks that drop the repeats and write the counts to the checkpoint. The sums of earlier days for busy accounts are spread alike, so they join without a further shuffle, and their branch is skipped when no account is busy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 684 -> 721 s, shuffle 1.83 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 623 -> 528 MB; at 6 GB of input CPU 2846 -> 2511 s, shuffle 11.00 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 841 -> 721 MB; with hot keys, at 1 GB of input CPU 906 -> 691 s, shuffle 1.88 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.62 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 673 -> 579 MB.

@@ -43,25 +43,6 @@ def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     return rows.repartition(max(tasks, -(-n_rows // TASK_LOGINS)), *keys)
 
 
-def login_traits(logins: DataFrame, busy_logins: int = BUSY_LOGINS) -> DataFrame:
-    """One row per login of cleaned logins: its time, traits and flags, next to its account's others.
-
-    ``piece`` is the day for accounts with more than ``busy_logins`` logins and
-    null for the others.  The rows are written to the checkpoint folder.
-    """
-    checkpoint_root(logins.sparkSession)
-    busy = logins.groupBy("user_id").count().where(F.col("count") > busy_logins).select(
-        "user_id", F.lit(True).alias("busy"))
-    rows = logins.select(
-        "login_id", "user_id", micros_of(F.col("login_ts")).alias("at"), "login_successful", "is_account_takeover",
-        _country().alias("country"), F.col("asn").cast("string").alias("asn"), "device_type",
-        strip_version("browser").alias("browser_name"), strip_version("os").alias("os_name"))
-    # There can't be more busy accounts than logins divided by the bound.
-    rows = rows.join(F.broadcast(busy), "user_id", "left").withColumn(
-        "piece", F.when(F.col("busy"), _day(F.col("at")))).drop("busy")
-    return spread(rows, logins.count(), "user_id", "piece").dropDuplicates(["user_id", "piece", "login_id"]).checkpoint()
-
-
 def _values(*more: Column) -> Column:
     return F.explode(F.array(*more, *[F.struct(F.lit(t).alias("trait"), F.col(t).alias("value")) for t in TRAITS]))
 
@@ -87,26 +68,11 @@ def _earlier_pieces(rows: DataFrame) -> DataFrame:
         F.sum("n").over(before).alias("weight")).where(F.col("weight") > 0)
 
 
-def risk_scores(rows: DataFrame) -> DataFrame:
-    """How unusual each login is for its account: ``login_traits`` in, one row per login out.
+def _history(rows: DataFrame) -> DataFrame:
+    """Adds ``history_logins``, the account's successful logins at earlier times, and for each trait how many had the same value.
 
-    ``history_logins``, n, is the number of the account's successful logins at
-    earlier times.  Every trait adds ln(g (n + 1) / (c + g)) to ``risk``: c of
-    the n logins have this login's value, and g is the value's share of all
-    logins.  A value that is new to the account but common elsewhere adds
-    most, one that the account always has lowers the risk, and without history
-    it is 0.  A missing value counts as a value.  A login without a time has no
-    history and belongs to nobody's.
+    Sums of earlier pieces count, and are left out of the result.
     """
-    shares = rows.select(_values().alias("v")).groupBy("v").agg(F.count("*").alias("n")).select("v.*", "n")
-    shares = shares.checkpoint()
-    few_values = fits_broadcast(shares)
-    total = rows.count()
-
-    own = F.when(F.col("login_successful") & F.col("at").isNotNull(), 1).otherwise(0).cast("bigint")
-    walk = spread(rows.withColumn("weight", own).withColumn("sums", F.lit(None).cast("string")).unionByName(
-        _earlier_pieces(rows), allowMissingColumns=True), total, "user_id", "piece")
-
     def earlier(trait: str) -> Column:
         keys = [trait] if trait else []
         frame = (Window.partitionBy("user_id", "piece", *keys).orderBy("at")
@@ -114,11 +80,64 @@ def risk_scores(rows: DataFrame) -> DataFrame:
         counted = F.when(F.col("sums").isNull() | (F.col("sums") == trait), F.col("weight"))
         return F.coalesce(F.sum(counted).over(frame), F.lit(0))
 
-    walk = walk.withColumn("history_logins", earlier(""))
+    rows = rows.withColumn("history_logins", earlier(""))
     for trait in TRAITS:
-        walk = walk.withColumn(f"{trait}_before", earlier(trait))
-    scored = walk.where(F.col("sums").isNull())
-    n, risk = F.col("history_logins"), F.lit(0.0)
+        rows = rows.withColumn(f"{trait}_before", earlier(trait))
+    return rows.where(F.col("sums").isNull())
+
+
+def login_traits(logins: DataFrame, busy_logins: int = BUSY_LOGINS) -> DataFrame:
+    """One row per login of cleaned logins: its traits, and how many of the account's earlier logins had them.
+
+    ``history_logins`` is the number of the account's successful logins at
+    earlier times, and ``country_before`` how many of them had this login's
+    country; so for every trait.  A missing value counts as a value.  A login
+    without a time has no history and belongs to nobody's.
+
+    ``piece`` is the day for accounts with more than ``busy_logins`` logins and
+    null for the others.  Repeated deliveries are dropped and the history is
+    counted in the same tasks, so the logins are shuffled once.  The rows are
+    written to the checkpoint folder.
+    """
+    checkpoint_root(logins.sparkSession)
+    busy = logins.groupBy("user_id").count().where(F.col("count") > busy_logins).select(
+        "user_id", F.lit(True).alias("busy")).checkpoint()
+    rows = logins.select(
+        "login_id", "user_id", micros_of(F.col("login_ts")).alias("at"), "login_successful", "is_account_takeover",
+        _country().alias("country"), F.col("asn").cast("string").alias("asn"), "device_type",
+        strip_version("browser").alias("browser_name"), strip_version("os").alias("os_name"))
+    # There can't be more busy accounts than logins divided by the bound.
+    rows = rows.join(F.broadcast(busy), "user_id", "left").withColumn(
+        "piece", F.when(F.col("busy"), _day(F.col("at"))))
+    total = logins.count()
+
+    def once(rows: DataFrame) -> DataFrame:
+        return spread(rows.drop("busy"), total, "user_id", "piece").dropDuplicates(["user_id", "piece", "login_id"])
+
+    own = F.when(F.col("login_successful") & F.col("at").isNotNull(), 1).otherwise(0).cast("bigint")
+    # Spread alike, the sums of earlier days meet their account's logins without another shuffle.
+    sums = spread(_earlier_pieces(once(rows.where("busy"))), total, "user_id", "piece")
+    walk = once(rows).withColumn("weight", own).withColumn("sums", F.lit(None).cast("string")).unionByName(
+        sums, allowMissingColumns=True)
+    return _history(walk).drop("at", "login_successful", "weight", "sums").checkpoint()
+
+
+def risk_scores(rows: DataFrame) -> DataFrame:
+    """How unusual each login is for its account: ``login_traits`` in, one row per login out.
+
+    With n ``history_logins``, every trait adds ln(g (n + 1) / (c + g)) to
+    ``risk``: c of the n logins have this login's value, and g is the value's
+    share of all logins.  A value that is new to the account but common elsewhere adds
+    most, one that the account always has lowers the risk, and without history
+    it is 0.
+    """
+    shares = rows.select(_values().alias("v")).groupBy("v").agg(F.count("*").alias("n")).select("v.*", "n")
+    shares = shares.checkpoint()
+    few_values = fits_broadcast(shares)
+    # Every login has one value of each trait.
+    total = shares.where(F.col("trait") == TRAITS[0]).agg(F.sum("n")).first()[0] or 0
+
+    scored, n, risk = rows, F.col("history_logins"), F.lit(0.0)
     for trait in TRAITS:
         share = shares.where(F.col("trait") == trait).select(
             _present(F.col("value")).alias("same"), (F.col("n") / float(max(total, 1))).alias(f"{trait}_share"))

@@ -65,6 +65,17 @@ def test_more_logins_go_to_more_tasks(spark, monkeypatch):
     assert tasks.agg(F.max("count")).first()[0] <= 150
 
 
+def test_scores_need_no_second_shuffle_by_account(spark):
+    rows = [attempt(i, at(hours=7 * i), country=[None, "US"][i % 2], user=[None, 1][i // 10]) for i in range(20)]
+    # Every login comes twice, and account 1 is cut by day; logins without an account share a history.
+    traits = history.login_traits(table(spark, 2 * rows), busy_logins=15)
+    assert traits.where("piece is not null").count() == 10
+    scores = history.risk_scores(traits)
+    assert "hashpartitioning(user_id" not in scores._jdf.queryExecution().executedPlan().toString()
+    assert {r.login_id: r.history_logins for r in scores.collect()} == {i: i % 10 for i in range(20)}
+    assert {r.login_id: r.country_before for r in traits.collect()} == {i: i % 10 // 2 for i in range(20)}
+
+
 def test_traits_with_too_many_values_to_broadcast_have_the_same_risk(spark, monkeypatch):
     rows = [attempt(i, at(minutes=i), country=[None, "", "US", "NO"][i % 4], user=i % 7, asn=i % 50) for i in range(200)]
     traits = history.login_traits(staging.clean_logins(table(spark, rows)))
