risk_threshold_tradeoff: shuffle networks as numbers, not as text

Symptom: The query shuffled more than it reads, nearly all of it in dealing the logins by account.
Evidence: Each login carried its network's number as text, which is wider and compresses worse than the number. Over 1.7 million logins dealing them wrote 92 of 100 MB.
Fix: Keep the number through the shuffle and the counting of histories, and turn it into text only where the shares of all traits are counted and joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 807 -> 776 s, shuffle 1.76 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 623 -> 528 MB; at 6 GB of input CPU 2971 -> 2963 s, shuffle 10.57 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 841 -> 721 MB; with hot keys, at 1 GB of input CPU 864 -> 836 s, shuffle 1.81 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.62 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 673 -> 579 MB.

@@ -44,12 +44,14 @@ def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
 
 
 def _values(*more: Column) -> Column:
-    return F.explode(F.array(*more, *[F.struct(F.lit(t).alias("trait"), F.col(t).alias("value")) for t in TRAITS]))
+    """One row for each trait, with its value as text."""
+    return F.explode(F.array(*more, *[
+        F.struct(F.lit(t).alias("trait"), F.col(t).cast("string").alias("value")) for t in TRAITS]))
 
 
 def _present(value: Column) -> Column:
     """Text that is equal for equal values and for missing ones, and never null."""
-    return F.coalesce(F.concat(F.lit("="), value), F.lit(""))
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
 
 
 def _earlier_pieces(rows: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def _earlier_pieces(rows: DataFrame) -> DataFrame:
     before = Window.partitionBy("user_id", "v").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     return totals.select(
         "user_id", "piece", (F.col("piece") * DAY - 1).alias("at"), F.col("v.trait").alias("sums"),
-        *[F.when(F.col("v.trait") == t, F.col("v.value")).alias(t) for t in TRAITS],
+        *[F.when(F.col("v.trait") == t, F.col("v.value")).cast(rows.schema[t].dataType).alias(t) for t in TRAITS],
         F.sum("n").over(before).alias("weight")).where(F.col("weight") > 0)
 
 
@@ -104,8 +106,8 @@ def login_traits(logins: DataFrame, busy_logins: int = BUSY_LOGINS) -> DataFrame
         "user_id", F.lit(True).alias("busy")).checkpoint()
     rows = logins.select(
         "login_id", "user_id", micros_of(F.col("login_ts")).alias("at"), "login_successful", "is_account_takeover",
-        _country().alias("country"), F.col("asn").cast("string").alias("asn"), "device_type",
-        strip_version("browser").alias("browser_name"), strip_version("os").alias("os_name"))
+        _country().alias("country"), "asn", "device_type", strip_version("browser").alias("browser_name"),
+        strip_version("os").alias("os_name"))
     # There can't be more busy accounts than logins divided by the bound.
     rows = rows.join(F.broadcast(busy), "user_id", "left").withColumn(
         "piece", F.when(F.col("busy"), _day(F.col("at"))))

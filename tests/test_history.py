@@ -76,6 +76,16 @@ def test_scores_need_no_second_shuffle_by_account(spark):
     assert {r.login_id: r.country_before for r in traits.collect()} == {i: i % 10 // 2 for i in range(20)}
 
 
+def test_networks_stay_numbers_until_their_shares_are_needed(spark):
+    rows = [attempt(i, at(hours=7 * i), asn=[None, 7][i % 2]) for i in range(20)]
+    whole, cut = (history.login_traits(table(spark, rows), busy_logins=n) for n in (99, 9))
+    for traits in (whole, cut):
+        assert dict(traits.dtypes)["asn"] == "bigint"
+        assert {r.login_id: (r.asn, r.asn_before) for r in traits.collect()} == {
+            i: ([None, 7][i % 2], i // 2) for i in range(20)}
+    assert rows_of(history.risk_scores(cut)) == rows_of(history.risk_scores(whole))
+
+
 def test_traits_with_too_many_values_to_broadcast_have_the_same_risk(spark, monkeypatch):
     rows = [attempt(i, at(minutes=i), country=[None, "", "US", "NO"][i % 4], user=i % 7, asn=i % 50) for i in range(200)]
     traits = history.login_traits(staging.clean_logins(table(spark, rows)))
